@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.plans import gold, silver
+from marketflow.plans import analyses as _an, gold, silver
 from marketflow.plans.warehouse import Warehouse
 from marketflow.sources.raw import read_raw
 from marketflow.sources.store import TableStore, work_root
@@ -126,3 +126,46 @@ def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_item_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse.from_parquet(spark, source_dir)
     return gold.order_item_quantities(w.fact)
+
+
+# ---------------------------------------------------------------------- analyses over the star
+
+def _on_warehouse(fn, name: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(Warehouse.from_parquet(spark, source_dir))
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+
+
+sales_by_category = _on_warehouse(_an.sales_by_category, "sales_by_category")
+executive_kpis = _on_warehouse(_an.executive_kpis, "executive_kpis")
+revenue_trend = _on_warehouse(_an.revenue_trend, "revenue_trend")
+category_revenue_vs_volume = _on_warehouse(_an.category_revenue_vs_volume, "category_revenue_vs_volume")
+category_avg_price = _on_warehouse(_an.category_avg_price, "category_avg_price")
+seller_revenue_by_place = _on_warehouse(_an.seller_revenue_by_place, "seller_revenue_by_place")
+top_seller_city = _on_warehouse(_an.top_seller_city, "top_seller_city")
+top_seller_city_by_state = _on_warehouse(_an.top_seller_city_by_state, "top_seller_city_by_state")
+logistics_by_month = _on_warehouse(_an.logistics_by_month, "logistics_by_month")
+delivery_time_by_state = _on_warehouse(_an.delivery_time_by_state, "delivery_time_by_state")
+punctuality_trend = _on_warehouse(_an.punctuality_trend, "punctuality_trend")
+estimate_accuracy = _on_warehouse(_an.estimate_accuracy, "estimate_accuracy")
+late_rate_top_categories = _on_warehouse(_an.late_rate_top_categories, "late_rate_top_categories")
+delivery_measures_by_flags = _on_warehouse(_an.delivery_measures_by_flags, "delivery_measures_by_flags")
+seller_state_flows = _on_warehouse(_an.seller_state_flows, "seller_state_flows")
+seller_scorecard = _on_warehouse(_an.seller_scorecard, "seller_scorecard")
+freight_by_distance = _on_warehouse(_an.freight_by_distance, "freight_by_distance")
+review_distribution = _on_warehouse(_an.review_distribution, "review_distribution")
+review_share_by_state = _on_warehouse(_an.review_share_by_state, "review_share_by_state")
+satisfaction_trend = _on_warehouse(_an.satisfaction_trend, "satisfaction_trend")
+delivery_vs_satisfaction = _on_warehouse(_an.delivery_vs_satisfaction, "delivery_vs_satisfaction")
+satisfaction_by_state = _on_warehouse(_an.satisfaction_by_state, "satisfaction_by_state")
+customer_measures_by_year = _on_warehouse(_an.customer_measures_by_year, "customer_measures_by_year")
+filtered_kpis = _on_warehouse(_an.filtered_kpis, "filtered_kpis")
+peak_revenue_days = _on_warehouse(_an.peak_revenue_days, "peak_revenue_days")
+running_revenue_ytd = _on_warehouse(_an.running_revenue_ytd, "running_revenue_ytd")
+category_monthly_growth = _on_warehouse(_an.category_monthly_growth, "category_monthly_growth")
+order_size_distribution = _on_warehouse(_an.order_size_distribution, "order_size_distribution")
