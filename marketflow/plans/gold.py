@@ -19,7 +19,9 @@ from marketflow.operators import dense_key, first_per_group, nulls_last
 CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2018, 12, 31)
 
-EPOCH = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 # Estimate-accuracy bands: (label, sort order, lowest days, highest days).
 # Days are estimate date minus delivery date; anything not in a band,
@@ -36,7 +38,7 @@ ACCURACY_FALLBACK = ("Much later", 5)
 def descending(c: Column | str, name: str) -> list[Column]:
     """Struct fields that sort a timestamp newest first, NULL last."""
     c = F.col(c) if isinstance(c, str) else c
-    return nulls_last(EPOCH - c, name)
+    return nulls_last(_epoch() - c, name)
 
 
 # --------------------------------------------------------------------------- dimensions
