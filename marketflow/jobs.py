@@ -13,7 +13,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.plans import analyses as _an, gold, silver
+from pyspark.sql import functions as F
+
+from marketflow.operators import sketches
+from marketflow.plans import analyses as _an, diagnostics, gold, insights as _in, quality, silver
 from marketflow.plans.warehouse import Warehouse
 from marketflow.sources.raw import read_raw
 from marketflow.sources.store import TableStore, work_root
@@ -110,8 +113,6 @@ def delivery_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the dimensions and the fact together and store them; the
     fact is stored partitioned by order month."""
-    from pyspark.sql import functions as F
-
     w = Warehouse.from_parquet(spark, source_dir)
     store = store_for(spark, source_dir)
     for name, df in w.gold_tables().items():
@@ -169,3 +170,132 @@ peak_revenue_days = _on_warehouse(_an.peak_revenue_days, "peak_revenue_days")
 running_revenue_ytd = _on_warehouse(_an.running_revenue_ytd, "running_revenue_ytd")
 category_monthly_growth = _on_warehouse(_an.category_monthly_growth, "category_monthly_growth")
 order_size_distribution = _on_warehouse(_an.order_size_distribution, "order_size_distribution")
+
+
+# ---------------------------------------------------------------------- quality
+
+def _report(w: Warehouse) -> DataFrame:
+    return quality.quality_report(w.fact, w.dim_customer, w.dim_seller, w.dim_product, w.dim_date,
+                                  w.dim_location, w.silver["order_items"])
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty data-quality checks on Gold and Silver items."""
+    return _report(Warehouse.from_parquet(spark, source_dir))
+
+
+def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Critical failures of the report; raises QualityGateError (50001)
+    with the whole report attached when there is any."""
+    report = _report(Warehouse.from_parquet(spark, source_dir)).cache()
+    try:
+        quality.gate(report)
+        return quality.failed_checks(report)
+    finally:
+        report.unpersist()
+
+
+# ---------------------------------------------------------------------- investigations
+
+def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.join_audit(Warehouse.from_parquet(spark, source_dir))
+
+
+def review_fanout_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.from_parquet(spark, source_dir)
+    return diagnostics.review_fanout_breakdown(w.silver["order_items"], w.silver["reviews"])
+
+
+def payment_gap_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.payment_gap_causes(Warehouse.from_parquet(spark, source_dir))
+
+
+def location_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.location_conflicts(read_raw(spark, source_dir, "geolocation"))
+
+
+def ambiguous_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.ambiguous_cities(read_raw(spark, source_dir, "geolocation"))
+
+
+def coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.from_parquet(spark, source_dir)
+    return diagnostics.coverage_gaps(w.silver["customers"], w.silver["sellers"], w.silver["geolocation"])
+
+
+def bad_coordinates_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.bad_coordinates_trace(Warehouse.from_parquet(spark, source_dir))
+
+
+# ---------------------------------------------------------------------- customers, payments, operations
+
+customer_rfm = _on_warehouse(_in.customer_rfm, "customer_rfm")
+cohort_retention = _on_warehouse(_in.cohort_retention, "cohort_retention")
+delivery_days_percentiles = _on_warehouse(_in.delivery_days_percentiles, "delivery_days_percentiles")
+
+
+def purchase_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.from_parquet(spark, source_dir)
+    return _in.purchase_sessions(w.silver["orders"], w.silver["customers"])
+
+
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.from_parquet(spark, source_dir)
+    return _in.payment_type_mix(w.silver["orders"], w.silver["payments"])
+
+
+def installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.from_parquet(spark, source_dir)
+    return _in.installment_profile(w.silver["payments"])
+
+
+def order_lifecycle_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.from_parquet(spark, source_dir)
+    return _in.order_lifecycle_durations(w.silver["orders"])
+
+
+def seller_handover_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.from_parquet(spark, source_dir)
+    return _in.seller_handover_compliance(w.silver["order_items"], w.silver["orders"])
+
+
+def review_comment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.from_parquet(spark, source_dir)
+    return _in.review_comment_profile(w.silver["reviews"])
+
+
+def category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse.from_parquet(spark, source_dir)
+    return _in.category_coverage(w.silver["products"], w.silver["product_category_translation"])
+
+
+# ---------------------------------------------------------------------- sketches
+
+def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of item delivery days per state,
+    from a mergeable quantile sketch (rank error well under 1%)."""
+    w = Warehouse.from_parquet(spark, source_dir)
+    rows = w.star("customer").where(F.col("DeliveryDays").isNotNull())
+    q = sketches.approx_quantiles("DeliveryDays", [0.5, 0.9, 0.99])
+    per = rows.groupBy(F.upper("CustomerState").alias("CustomerState")).agg(
+        F.count(F.lit(1)).alias("delivered_items"), q.alias("_q"))
+    return per.select("CustomerState", "delivered_items",
+                      *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["q50", "q90", "q99"])])
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buying persons per purchase month from HyperLogLog++
+    sketches (relative standard deviation 1%)."""
+    w = Warehouse.from_parquet(spark, source_dir)
+    persons = w.silver["customers"].select(F.col("customer_id").alias("CustomerId"), "customer_unique_id")
+    rows = (w.star("date").join(w.dim_customer.select("CustomerKey", "CustomerId"), "CustomerKey")
+            .join(persons, "CustomerId"))
+    return rows.groupBy("Year", "Month").agg(
+        sketches.approx_distinct("customer_unique_id").cast("double").alias("buyers"))
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with at least 1% of item rows, found with Misra-Gries
+    summaries and counted exactly."""
+    w = Warehouse.from_parquet(spark, source_dir)
+    return sketches.heavy_hitters(w.silver["order_items"], "product_id")
