@@ -9,3 +9,12 @@ driver.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python workers (pandas batch functions) are
+# shipped with the task by value, so executors need no installed copy of
+# this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

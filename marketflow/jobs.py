@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.operators import sketches
-from marketflow.plans import analyses as _an, diagnostics, gold, insights as _in, quality, silver
+from marketflow.plans import analyses as _an, diagnostics, gold, insights as _in, quality, refresh, silver
 from marketflow.plans.warehouse import Warehouse
-from marketflow.sources.raw import read_raw
-from marketflow.sources.store import TableStore, work_root
+from marketflow.sources.raw import read_raw, read_raw_tables
+from marketflow.sources.store import TableStore, new_run_dir, work_root
 
 log = logging.getLogger("marketflow")
 
@@ -299,3 +299,37 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     summaries and counted exactly."""
     w = Warehouse.from_parquet(spark, source_dir)
     return sketches.heavy_hitters(w.silver["order_items"], "product_id")
+
+
+# ---------------------------------------------------------------------- layers and refresh
+
+def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(sorted(counts.items()), "table_name string, rows bigint")
+
+
+def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the nine raw tables unchanged as Bronze; one row per load with
+    its row count."""
+    store = store_for(spark, source_dir)
+    return _counts_frame(spark, refresh.land_bronze(store, read_raw_tables(spark, source_dir)))
+
+
+def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land Bronze, build the nine Silver tables from it and store them;
+    one row per Silver table with its row count."""
+    store = store_for(spark, source_dir)
+    refresh.land_bronze(store, read_raw_tables(spark, source_dir))
+    return _counts_frame(spark, refresh.build_and_store_silver(store, refresh.read_bronze(store)))
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw to Bronze, Silver, staged Gold and the gate; publish the staged
+    Gold set only when every critical check passes."""
+    root = f"{store_for(spark, source_dir).root}/warehouse"
+    return refresh.refresh_warehouse(spark, read_raw_tables(spark, source_dir), root)
+
+
+def review_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export reviews as quoted multi-line CSV and read them back."""
+    path = new_run_dir(spark, "marketflow/csv") + "/order_reviews"
+    return diagnostics.csv_roundtrip(spark, read_raw(spark, source_dir, "order_reviews"), path, "review_score")

@@ -144,3 +144,29 @@ def bad_coordinates_trace(w: Warehouse, box=BRAZIL_BOX) -> DataFrame:
             F.when(inside_box(-F.col("latitude"), F.col("longitude"), box), 1).otherwise(0).alias("sign_flip_fixes"))
 
     return one(w.dim_customer, "customer", "Customer").unionByName(one(w.dim_seller, "seller", "Seller"))
+
+
+def csv_roundtrip(spark, df: DataFrame, path: str, group_col: str) -> DataFrame:
+    """Write ``df`` as quoted multi-line CSV to ``path``, read it back with
+    the same schema and compare.  Per value of ``group_col`` (NULL included):
+    rows in and rows out; ``same`` is 1 on every row when the two multisets
+    of full rows are equal.  Empty text and NULL count as the same value,
+    as CSV cannot tell them apart."""
+    from marketflow.sources.csv import read_csv, write_csv
+
+    write_csv(df, path)
+    back = read_csv(spark, path, df.schema)
+
+    def canon(x: DataFrame) -> DataFrame:
+        return x.select(*[F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)).alias(f.name)
+                          if f.dataType.typeName() == "string" else F.col(f.name) for f in df.schema.fields])
+
+    a, b = canon(df), canon(back)
+    diff = a.exceptAll(b).unionByName(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("_diff"))
+    counts_in = a.groupBy(group_col).agg(F.count(F.lit(1)).alias("rows_in"))
+    counts_out = b.groupBy(group_col).agg(F.count(F.lit(1)).alias("rows_out"))
+    per = counts_in.join(counts_out, counts_in[group_col].eqNullSafe(counts_out[group_col]), "full").select(
+        F.coalesce(counts_in[group_col], counts_out[group_col]).alias(group_col),
+        F.coalesce("rows_in", F.lit(0)).alias("rows_in"), F.coalesce("rows_out", F.lit(0)).alias("rows_out"))
+    return per.withColumn("_one", F.lit(1)).join(F.broadcast(diff.withColumn("_one", F.lit(1))), "_one").select(
+        group_col, "rows_in", "rows_out", F.when(F.col("_diff") == 0, 1).otherwise(0).alias("same"))

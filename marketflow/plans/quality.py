@@ -149,14 +149,19 @@ def failed_checks(report: DataFrame) -> DataFrame:
         "CheckName", F.col("ResultCount").cast("bigint").alias("ResultCount")).orderBy("CheckName")
 
 
-def gate(report: DataFrame) -> list[dict]:
-    """Raise :class:`QualityGateError` (code 50001) when a critical check
-    failed, naming each failure as 'Name (count)'; return the report rows
-    (at most twenty, collected once) when all pass."""
-    rows = [r.asDict() for r in report.collect()]
+def raise_on_failures(rows: list[dict]) -> None:
+    """Raise :class:`QualityGateError` (code 50001) naming each failed
+    critical check as 'Name (count)', in name order."""
     failed = sorted((r for r in rows if r["IsCritical"] == 1), key=lambda r: r["CheckName"])
     if failed:
         items = ", ".join(f"{r['CheckName']} ({int(r['ResultCount'])})" for r in failed)
         raise QualityGateError(
             f"Data Quality Check FAILED. {len(failed)} critical check(s) failed: {items}", rows)
+
+
+def gate(report: DataFrame) -> list[dict]:
+    """Collect the report (twenty rows) once and raise when a critical
+    check failed; return the rows when all pass."""
+    rows = [r.asDict() for r in report.collect()]
+    raise_on_failures(rows)
     return rows

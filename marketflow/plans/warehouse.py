@@ -21,10 +21,13 @@ class Warehouse:
     """Silver and Gold tables of one set of raw extracts."""
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame],
-                 calendar: tuple[dt.date, dt.date] = (gold.CALENDAR_START, gold.CALENDAR_END)):
+                 calendar: tuple[dt.date, dt.date] = (gold.CALENDAR_START, gold.CALENDAR_END),
+                 silver: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.raw = raw
         self.calendar = calendar
+        if silver is not None:
+            self.__dict__["silver"] = silver
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, base_dir: str, **kw) -> "Warehouse":
@@ -34,6 +37,7 @@ class Warehouse:
     # ------------------------------------------------------------------ Silver
     @cached_property
     def silver(self) -> dict[str, DataFrame]:
+        """Silver tables built from the raw tables (unless given)."""
         return silver.build_silver(self.raw)
 
     # ------------------------------------------------------------------ Gold

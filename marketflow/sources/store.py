@@ -63,6 +63,11 @@ class HadoopFS:
             return []
         return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)) if s.isDirectory())
 
+    def list_files(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)) if s.isFile())
+
     def write_text(self, p: str, text: str) -> None:
         out = self._fs(p).create(self._path(p), True)
         try:
