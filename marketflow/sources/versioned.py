@@ -1,94 +1,90 @@
-"""Tables with committed versions on a plain file system.
-
-Each commit writes a complete new version to ``<path>/v=<n>``; Spark's
-output committer writes ``_SUCCESS`` only after every task has committed, so
-a reader that takes the highest version with ``_SUCCESS`` never sees a
-partial write.  A version may also record the id of the stream batch that
-produced it, which lets a replayed batch be recognised and skipped.
-
-One writer per table is assumed (as for any table without a transaction
-log).  Merges rewrite the table; this keeps every version self-contained
-and lets readers keep reading an older version while a merge runs.
+"""Versioned tables on a plain file system.
+
+Each commit writes a complete new version to ``<path>/v=<n>[_b=<batch>]``:
+one sub-folder per part (a Silver table and the results derived from it,
+say), then an empty ``_COMMITTED`` marker.  Readers take the highest version
+that has the marker, so they never see a partial or half-applied commit,
+and several parts change together or not at all.  A version may record the
+id of the stream batch that produced it, so a batch replayed after a
+failure is recognised and skipped.
+
+One writer per table is assumed.  A commit rewrites the parts it changes;
+readers can keep reading an older version while a commit runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.operators import dedupe_smallest
 from marketflow.sources.store import HadoopFS
 
+MARKER = "_COMMITTED"
 
-class VersionedTable:
+
+class VersionedStore:
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.fmt = fmt
         self._fs = HadoopFS(spark)
 
-    def _versions(self) -> list[tuple[int, int]]:
+    def _committed(self) -> list[tuple[int, int, str]]:
         out = []
         for name in self._fs.list_dirs(self.path):
-            if not name.startswith("v="):
-                continue
-            if not self._fs.exists(f"{self.path}/{name}/_SUCCESS"):
-                continue
-            parts = dict(p.split("=", 1) for p in name.split("_") if "=" in p)
-            out.append((int(parts["v"]), int(parts.get("b", "-1"))))
+            if name.startswith("v=") and self._fs.exists(f"{self.path}/{name}/{MARKER}"):
+                parts = dict(p.split("=", 1) for p in name.split("_") if "=" in p)
+                out.append((int(parts["v"]), int(parts.get("b", "-1")), name))
         return sorted(out)
 
-    def _dir(self, version: int, batch: int) -> str:
-        return f"{self.path}/v={version:010d}" + (f"_b={batch:010d}" if batch >= 0 else "")
-
-    def current_version(self) -> int:
-        v = self._versions()
-        return v[-1][0] if v else 0
+    def latest(self) -> tuple[int, int, str] | None:
+        c = self._committed()
+        return c[-1] if c else None
 
     def last_batch(self) -> int:
-        v = self._versions()
-        return v[-1][1] if v else -1
+        """Highest stream batch id committed so far (-1 when none)."""
+        return max((b for _, b, _ in self._committed()), default=-1)
 
-    def read(self) -> DataFrame | None:
-        v = self._versions()
-        if not v:
+    def read(self, part: str = "data") -> DataFrame | None:
+        cur = self.latest()
+        if cur is None or not self._fs.exists(f"{self.path}/{cur[2]}/{part}"):
             return None
-        return self.spark.read.format(self.fmt).load(self._dir(*v[-1]))
-
-    def commit(self, df: DataFrame, batch: int = -1) -> None:
-        df.write.mode("overwrite").format(self.fmt).save(self._dir(self.current_version() + 1, batch))
-
-
-def merge_smallest(table: VersionedTable, incoming: DataFrame, keys: Sequence[str], batch: int = -1) -> None:
-    """Merge rows into the table by key: the stored row and the incoming
-    rows of each key compete under the smallest-row rule.  Merging the same
-    rows again changes nothing, and the order of merges does not matter."""
-    cur = table.read()
-    combined = incoming if cur is None else cur.unionByName(incoming.select(*cur.columns))
-    table.commit(dedupe_smallest(combined, keys), batch)
-
-
-def upsert_replace(table: VersionedTable, changed: DataFrame, keys: Sequence[str], batch: int = -1,
-                   drop_when: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Replace the stored rows of the keys in ``changed`` by its rows (one
-    per key).  Applying the same changes twice gives the same table."""
-    cur = table.read()
-    new = changed if cur is None else cur.join(changed.select(*keys), list(keys), "left_anti").unionByName(
-        changed.select(*cur.columns))
-    if drop_when is not None:
-        new = drop_when(new)
-    table.commit(new, batch)
-
-
-def skip_replayed(table: VersionedTable, batch: int) -> bool:
-    """True when ``batch`` was already committed to the table."""
-    return batch <= table.last_batch()
-
-
-def keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` with a non-NULL value in every key column."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.where(cond)
+        return self.spark.read.format(self.fmt).load(f"{self.path}/{cur[2]}/{part}")
+
+    def commit(self, parts: Mapping[str, DataFrame], batch: int = -1) -> None:
+        cur = self.latest()
+        version = (cur[0] if cur else 0) + 1
+        name = f"v={version:010d}" + (f"_b={batch:010d}" if batch >= 0 else "")
+        for part, df in parts.items():
+            df.write.mode("overwrite").format(self.fmt).save(f"{self.path}/{name}/{part}")
+        self._fs.write_text(f"{self.path}/{name}/{MARKER}", "")
+
+
+def merged_smallest(current: DataFrame | None, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored and incoming rows compete per key under the smallest-row
+    rule.  Merging the same rows again changes nothing, and the order of
+    merges does not matter."""
+    if current is None:
+        return dedupe_smallest(incoming, keys)
+    return dedupe_smallest(current.unionByName(incoming.select(*current.columns)), keys)
+
+
+def replaced(current: DataFrame | None, affected: DataFrame, recomputed: DataFrame,
+             keys: Sequence[str]) -> DataFrame:
+    """Stored rows outside ``affected`` keys, plus the recomputed rows for
+    them (an affected key with no recomputed row disappears)."""
+    if current is None:
+        return recomputed
+    return current.join(affected.select(*keys), list(keys), "left_anti").unionByName(
+        recomputed.select(*current.columns))
+
+
+def merge_into(store: VersionedStore, incoming: DataFrame, keys: Sequence[str], batch: int = -1) -> bool:
+    """Merge ``incoming`` into the store's single table; False when
+    ``batch`` was already applied."""
+    if 0 <= batch <= store.last_batch():
+        return False
+    store.commit({"data": merged_smallest(store.read(), incoming, keys)}, batch)
+    return True
