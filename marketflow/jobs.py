@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.operators import sketches
-from marketflow.plans import analyses as _an, diagnostics, gold, insights as _in, quality, refresh, silver
+from marketflow.plans import analyses as _an, diagnostics, geography, gold, insights as _in, quality, refresh, silver
 from marketflow.plans.warehouse import Warehouse
 from marketflow.sources.raw import read_raw, read_raw_tables
 from marketflow.sources.store import TableStore, new_run_dir, work_root
@@ -333,3 +333,15 @@ def review_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export reviews as quoted multi-line CSV and read them back."""
     path = new_run_dir(spark, "marketflow/csv") + "/order_reviews"
     return diagnostics.csv_roundtrip(spark, read_raw(spark, source_dir, "order_reviews"), path, "review_score")
+
+
+# ---------------------------------------------------------------------- geography
+
+def geolocation_robust_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zip, the resolved town's centre after trimming far rows."""
+    return geography.robust_centroids(read_raw(spark, source_dir, "geolocation"))
+
+
+def city_typo_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City spellings merged across single typos, with a canonical name."""
+    return geography.city_typo_merge(read_raw(spark, source_dir, "geolocation"))
