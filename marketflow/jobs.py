@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.operators import sketches
-from marketflow.plans import analyses as _an, diagnostics, geography, gold, insights as _in, quality, refresh, silver
+from marketflow.plans import analyses as _an, diagnostics, geography, gold, insights as _in, measures, models, quality, refresh, silver
 from marketflow.plans.warehouse import Warehouse
 from marketflow.sources.raw import read_raw, read_raw_tables
 from marketflow.sources.store import TableStore, new_run_dir, work_root
@@ -345,3 +345,43 @@ def geolocation_robust_centroids(spark: SparkSession, source_dir: str) -> DataFr
 def city_typo_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """City spellings merged across single typos, with a canonical name."""
     return geography.city_typo_merge(read_raw(spark, source_dir, "geolocation"))
+
+
+# ---------------------------------------------------------------------- models
+
+def _model_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{store_for(spark, source_dir).root}/models/{name}"
+
+
+def low_review_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that an order's review is low (1-2), for recent orders."""
+    return models.low_review_model(Warehouse.from_parquet(spark, source_dir),
+                                   _model_path(spark, source_dir, "low_review"))
+
+
+def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability, at purchase, that a delivered order arrives late."""
+    return models.late_delivery_model(Warehouse.from_parquet(spark, source_dir),
+                                      _model_path(spark, source_dir, "late_delivery"))
+
+
+def freight_value_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted freight per recent item."""
+    return models.freight_value_model(Warehouse.from_parquet(spark, source_dir),
+                                      _model_path(spark, source_dir, "freight_value"))
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five segments of persons by standardised recency, frequency and monetary value."""
+    return models.kmeans_segments(_in.customer_rfm(Warehouse.from_parquet(spark, source_dir)))
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's items sold per category from a linear trend."""
+    return models.category_demand_forecast(Warehouse.from_parquet(spark, source_dir))
+
+
+def measure_evaluator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every named measure per purchase year and product category."""
+    w = Warehouse.from_parquet(spark, source_dir)
+    return measures.evaluate(w.star("date", "product"), list(measures.MEASURES), by=["Year", "ProductCategory"])
