@@ -1,9 +1,12 @@
 """Runnable jobs: each takes a Spark session and the folder holding the raw
 extracts (``<folder>/<table>.parquet``) and returns a DataFrame.
 
-Jobs whose purpose is to produce a stored table write it to the shared work
-store (``spark.checkpoint.dir``), replacing the earlier version, log the row
-count gathered during the write, and return the stored table.
+Build jobs (Bronze, Silver, the dimensions, the fact, the refresh) plan
+their layer from the raw tables and write it to the shared work store
+(``spark.checkpoint.dir``), replacing the earlier version, log the row count
+gathered during the write, and return the stored table.  Analyses read the
+Silver and Gold tables of the input snapshot, which are built once per
+snapshot and then reused (see :mod:`marketflow.plans.snapshot`).
 """
 
 from __future__ import annotations
@@ -11,12 +14,12 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketflow.operators import sketches
-from marketflow.plans import analyses as _an, diagnostics, geography, gold, insights as _in, measures, models, quality, refresh, silver
+from marketflow.plans import analyses as _an
+from marketflow.plans import diagnostics, geography, gold, measures, models, quality, refresh, silver
+from marketflow.plans import insights as _in
 from marketflow.plans.warehouse import Warehouse
 from marketflow.sources.raw import read_raw, read_raw_tables
 from marketflow.sources.store import TableStore, new_run_dir, work_root
@@ -96,17 +99,17 @@ def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return gold.latest_review_per_order(w.silver["reviews"])
 
 
 def order_payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return gold.order_payment_summary(w.silver["payments"])
 
 
 def delivery_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return gold.delivery_features(w.silver["orders"])
 
 
@@ -115,17 +118,12 @@ def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     fact is stored partitioned by order month."""
     w = Warehouse.from_parquet(spark, source_dir)
     store = store_for(spark, source_dir)
-    for name, df in w.gold_tables().items():
-        if name != "FactOrderItems":
-            log.info("wrote gold.%s: %d rows", name, store.write(df, "gold", name))
-    fact = w.fact.withColumn("OrderMonth", (F.col("OrderDateKey") / 100).cast("int"))
-    log.info("wrote gold.FactOrderItems: %d rows",
-             store.write(fact, "gold", "FactOrderItems", partition_by=["OrderMonth"]))
+    refresh.build_and_store_gold(store, w)
     return store.read("gold", "FactOrderItems").select(*gold.FACT_COLUMNS)
 
 
 def order_item_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return gold.order_item_quantities(w.fact)
 
 
@@ -133,7 +131,7 @@ def order_item_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _on_warehouse(fn, name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(Warehouse.from_parquet(spark, source_dir))
+        return fn(Warehouse.snapshot(spark, source_dir))
 
     job.__name__ = name
     job.__doc__ = fn.__doc__
@@ -181,13 +179,13 @@ def _report(w: Warehouse) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty data-quality checks on Gold and Silver items."""
-    return _report(Warehouse.from_parquet(spark, source_dir))
+    return _report(Warehouse.snapshot(spark, source_dir))
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Critical failures of the report; raises QualityGateError (50001)
     with the whole report attached when there is any."""
-    report = _report(Warehouse.from_parquet(spark, source_dir)).cache()
+    report = _report(Warehouse.snapshot(spark, source_dir)).cache()
     try:
         quality.gate(report)
         return quality.failed_checks(report)
@@ -198,16 +196,16 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- investigations
 
 def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return diagnostics.join_audit(Warehouse.from_parquet(spark, source_dir))
+    return diagnostics.join_audit(Warehouse.snapshot(spark, source_dir))
 
 
 def review_fanout_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return diagnostics.review_fanout_breakdown(w.silver["order_items"], w.silver["reviews"])
 
 
 def payment_gap_causes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return diagnostics.payment_gap_causes(Warehouse.from_parquet(spark, source_dir))
+    return diagnostics.payment_gap_causes(Warehouse.snapshot(spark, source_dir))
 
 
 def location_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,12 +217,12 @@ def ambiguous_cities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return diagnostics.coverage_gaps(w.silver["customers"], w.silver["sellers"], w.silver["geolocation"])
 
 
 def bad_coordinates_trace(spark: SparkSession, source_dir: str) -> DataFrame:
-    return diagnostics.bad_coordinates_trace(Warehouse.from_parquet(spark, source_dir))
+    return diagnostics.bad_coordinates_trace(Warehouse.snapshot(spark, source_dir))
 
 
 # ---------------------------------------------------------------------- customers, payments, operations
@@ -235,37 +233,37 @@ delivery_days_percentiles = _on_warehouse(_in.delivery_days_percentiles, "delive
 
 
 def purchase_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return _in.purchase_sessions(w.silver["orders"], w.silver["customers"])
 
 
 def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return _in.payment_type_mix(w.silver["orders"], w.silver["payments"])
 
 
 def installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return _in.installment_profile(w.silver["payments"])
 
 
 def order_lifecycle_durations(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return _in.order_lifecycle_durations(w.silver["orders"])
 
 
 def seller_handover_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return _in.seller_handover_compliance(w.silver["order_items"], w.silver["orders"])
 
 
 def review_comment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return _in.review_comment_profile(w.silver["reviews"])
 
 
 def category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return _in.category_coverage(w.silver["products"], w.silver["product_category_translation"])
 
 
@@ -274,7 +272,7 @@ def category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of item delivery days per state,
     from a mergeable quantile sketch (rank error well under 1%)."""
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     rows = w.star("customer").where(F.col("DeliveryDays").isNotNull())
     q = sketches.approx_quantiles("DeliveryDays", [0.5, 0.9, 0.99])
     per = rows.groupBy(F.upper("CustomerState").alias("CustomerState")).agg(
@@ -286,7 +284,7 @@ def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct buying persons per purchase month from HyperLogLog++
     sketches (relative standard deviation 1%)."""
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     persons = w.silver["customers"].select(F.col("customer_id").alias("CustomerId"), "customer_unique_id")
     rows = (w.star("date").join(w.dim_customer.select("CustomerKey", "CustomerId"), "CustomerKey")
             .join(persons, "CustomerId"))
@@ -297,7 +295,7 @@ def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> Dat
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products with at least 1% of item rows, found with Misra-Gries
     summaries and counted exactly."""
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return sketches.heavy_hitters(w.silver["order_items"], "product_id")
 
 
@@ -355,33 +353,33 @@ def _model_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 def low_review_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that an order's review is low (1-2), for recent orders."""
-    return models.low_review_model(Warehouse.from_parquet(spark, source_dir),
+    return models.low_review_model(Warehouse.snapshot(spark, source_dir),
                                    _model_path(spark, source_dir, "low_review"))
 
 
 def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability, at purchase, that a delivered order arrives late."""
-    return models.late_delivery_model(Warehouse.from_parquet(spark, source_dir),
+    return models.late_delivery_model(Warehouse.snapshot(spark, source_dir),
                                       _model_path(spark, source_dir, "late_delivery"))
 
 
 def freight_value_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted freight per recent item."""
-    return models.freight_value_model(Warehouse.from_parquet(spark, source_dir),
+    return models.freight_value_model(Warehouse.snapshot(spark, source_dir),
                                       _model_path(spark, source_dir, "freight_value"))
 
 
 def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five segments of persons by standardised recency, frequency and monetary value."""
-    return models.kmeans_segments(_in.customer_rfm(Warehouse.from_parquet(spark, source_dir)))
+    return models.kmeans_segments(_in.customer_rfm(Warehouse.snapshot(spark, source_dir)))
 
 
 def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next month's items sold per category from a linear trend."""
-    return models.category_demand_forecast(Warehouse.from_parquet(spark, source_dir))
+    return models.category_demand_forecast(Warehouse.snapshot(spark, source_dir))
 
 
 def measure_evaluator(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every named measure per purchase year and product category."""
-    w = Warehouse.from_parquet(spark, source_dir)
+    w = Warehouse.snapshot(spark, source_dir)
     return measures.evaluate(w.star("date", "product"), list(measures.MEASURES), by=["Year", "ProductCategory"])

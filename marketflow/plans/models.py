@@ -48,6 +48,14 @@ def _filled(cols: list[str]) -> list:
     return out
 
 
+def fixed_layout(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows hash-partitioned by ``keys`` into the session's shuffle
+    partition count and sorted within each partition, so that learners see
+    them in the same order on every run and floating-point sums repeat."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+
+
 def order_features(w: Warehouse) -> DataFrame:
     """One row per fact order: purchase-time facts (calendar, promised
     lead time, places, distance, basket) and delivery outcomes."""
@@ -90,11 +98,14 @@ def _classifier(frame: DataFrame, numeric: list[str], categorical: list[str], la
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.001,
                            elasticNetParam=0.0, standardization=True),
     ])
-    train = data.where(F.col("Date") < F.lit(cutoff))
+    train = fixed_layout(data.where(F.col("Date") < F.lit(cutoff)), "OrderId")
     test = data.where(F.col("Date") >= F.lit(cutoff))
     model = pipe.fit(train)
+    # Distributed training merges partial sums in task-completion order, so
+    # coefficients can differ in the last bits between runs; six decimals
+    # keep reruns identical.
     scored = model.transform(test).select(
-        "OrderId", "label", vector_to_array("probability")[1].alias(out))
+        "OrderId", "label", F.round(vector_to_array("probability")[1], 6).alias(out))
     scored = cut_lineage(scored)
     auc = BinaryClassificationEvaluator(rawPredictionCol=out, labelCol="label",
                                         metricName="areaUnderROC").evaluate(scored)
@@ -139,9 +150,9 @@ def freight_value_model(w: Warehouse, model_path: str, cutoff: dt.date = CUTOFF)
         VectorAssembler(inputCols=feats, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=SEED, maxBins=64),
     ])
-    model = pipe.fit(rows.where(F.col("Date") < F.lit(cutoff)))
+    model = pipe.fit(fixed_layout(rows.where(F.col("Date") < F.lit(cutoff)), "OrderId", "OrderItemID"))
     scored = cut_lineage(model.transform(rows.where(F.col("Date") >= F.lit(cutoff))).select(
-        "OrderId", "OrderItemID", "label", F.col("prediction").alias("predicted_freight")))
+        "OrderId", "OrderItemID", "label", F.round("prediction", 6).alias("predicted_freight")))
     r2 = RegressionEvaluator(predictionCol="predicted_freight", labelCol="label", metricName="r2").evaluate(scored)
     log.info("freight test R-squared: %.4f", r2)
     model.write().overwrite().save(model_path)
@@ -169,7 +180,7 @@ def kmeans_segments(rfm: DataFrame, k: int = 5, max_rounds: int = 100) -> DataFr
     broadcast to the scan of persons."""
     cols = ["recency_days", "frequency", "monetary"]
     z = standardized(rfm, cols).select("customer_unique_id", *[f"z_{c}" for c in cols])
-    z = cut_lineage(z)
+    z = cut_lineage(fixed_layout(z, "customer_unique_id"))
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features").transform(z)
     km = KMeans(k=k, seed=SEED, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centres = km.clusterCenters()

@@ -82,8 +82,15 @@ def payment_gaps(fact: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 def quality_report(fact: DataFrame, dim_customer: DataFrame, dim_seller: DataFrame,
                    dim_product: DataFrame, dim_date: DataFrame, dim_location: DataFrame,
-                   silver_items: DataFrame, box=BRAZIL_BOX) -> DataFrame:
-    """The twenty checks as (CheckName, ResultCount, Expected, IsCritical), sorted by name."""
+                   silver_items: DataFrame, box=BRAZIL_BOX, tolerance: float = 0.01) -> DataFrame:
+    """The twenty checks as (CheckName, ResultCount, Expected, IsCritical), sorted by name.
+
+    Seven passes: the fact's row-level counts; one per-order aggregation
+    for both the review-score and the payment checks; one chain of key
+    lookups for the four orphan checks; one keyed count over the union of
+    all dimension keys for the five duplicate checks; one aggregate per
+    party dimension; and the Silver item count.
+    """
     fact_aggs = fact.agg(
         F.count_if((F.col("Price") < 0) | (F.col("FreightValue") < 0) | (F.col("TotalPaymentValue") < 0))
         .alias("implausible"),
@@ -94,10 +101,30 @@ def quality_report(fact: DataFrame, dim_customer: DataFrame, dim_seller: DataFra
         F.count_if(F.col("IsLateDelivery") == 1).alias("_late"),
         F.count_if(F.col("IsDelivered") == 1).alias("_delivered"),
     )
-    items = silver_items.agg(F.count(F.lit(1)).alias("_item_rows"))
-    multi = (fact.where(F.col("ReviewScore").isNotNull()).groupBy("OrderId")
-             .agg((F.min("ReviewScore") != F.max("ReviewScore")).alias("_multi"))
-             .agg(F.count_if("_multi").alias("multi_scores")))
+    per_order = fact.groupBy("OrderId").agg(
+        (F.min("ReviewScore") != F.max("ReviewScore")).alias("_multi"),
+        F.sum(F.col("Price") + F.col("FreightValue")).alias("_items_total"),
+        F.max("TotalPaymentValue").alias("_paid_total"),
+    ).agg(
+        F.count_if("_multi").alias("multi_scores"),
+        F.count_if(F.abs(F.col("_items_total") - F.col("_paid_total")) > F.lit(tolerance)).alias("payment_gaps"),
+    )
+    lookups = fact.select("CustomerKey", "SellerKey", "ProductKey", "OrderDateKey")
+    for dim, key, fact_key, flag_name in ((dim_customer, "CustomerKey", "CustomerKey", "_c"),
+                                          (dim_seller, "SellerKey", "SellerKey", "_s"),
+                                          (dim_product, "ProductKey", "ProductKey", "_p"),
+                                          (dim_date, "DateKey", "OrderDateKey", "_d")):
+        keys = dim.select(F.col(key).alias(fact_key)).distinct().withColumn(flag_name, F.lit(True))
+        lookups = lookups.join(keys, fact_key, "left")
+    orphan_counts = lookups.agg(*[F.count_if(F.col(f).isNull()).alias(n) for f, n in (
+        ("_c", "orphan_customers"), ("_s", "orphan_sellers"), ("_p", "orphan_products"), ("_d", "orphan_dates"))])
+    tagged = [d.select(F.lit(tag).alias("_dim"), F.col(k).cast("bigint").alias("_key"))
+              for d, k, tag in ((dim_customer, "CustomerKey", "dup_customer"), (dim_seller, "SellerKey", "dup_seller"),
+                                (dim_product, "ProductKey", "dup_product"), (dim_date, "DateKey", "dup_date"),
+                                (dim_location, "ZipCodePrefix", "dup_zip"))]
+    repeated = reduce(DataFrame.unionByName, tagged).groupBy("_dim", "_key").count().where(F.col("count") > 1)
+    dups = repeated.agg(*[F.count_if(F.col("_dim") == tag).alias(tag)
+                          for tag in ("dup_customer", "dup_seller", "dup_product", "dup_date", "dup_zip")])
 
     def party(dim: DataFrame, lat: str, lng: str, prefix: str) -> DataFrame:
         la, ln = F.col(lat), F.col(lng)
@@ -105,26 +132,11 @@ def quality_report(fact: DataFrame, dim_customer: DataFrame, dim_seller: DataFra
         return dim.agg(F.count_if(la.isNull() | ln.isNull()).alias(f"{prefix}_no_geo"),
                        F.count_if(outside).alias(f"{prefix}_outside"))
 
-    def dup(dim: DataFrame, key: str, name: str) -> DataFrame:
-        return dim.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias(name))
-
-    def orphan_count(dim: DataFrame, key: str, fact_key: str, name: str) -> DataFrame:
-        return orphans(fact, dim, fact_key, key).agg(F.count(F.lit(1)).alias(name))
-
     parts = [
-        orphan_count(dim_customer, "CustomerKey", "CustomerKey", "orphan_customers"),
-        orphan_count(dim_seller, "SellerKey", "SellerKey", "orphan_sellers"),
-        orphan_count(dim_product, "ProductKey", "ProductKey", "orphan_products"),
-        orphan_count(dim_date, "DateKey", "OrderDateKey", "orphan_dates"),
-        dup(dim_customer, "CustomerKey", "dup_customer"),
-        dup(dim_seller, "SellerKey", "dup_seller"),
-        dup(dim_product, "ProductKey", "dup_product"),
-        dup(dim_date, "DateKey", "dup_date"),
-        dup(dim_location, "ZipCodePrefix", "dup_zip"),
-        fact_aggs, items, multi,
+        fact_aggs, per_order, orphan_counts, dups,
         party(dim_customer, "CustomerLatitude", "CustomerLongitude", "customers"),
         party(dim_seller, "SellerLatitude", "SellerLongitude", "sellers"),
-        payment_gaps(fact).agg(F.count(F.lit(1)).alias("payment_gaps")),
+        silver_items.agg(F.count(F.lit(1)).alias("_item_rows")),
     ]
     # Every part is a one-row global aggregate, so each join is a broadcast of one row.
     wide = reduce(lambda a, b: a.join(F.broadcast(b), "_one"), [_one(p) for p in parts])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketflow.plans import gold, quality
 from marketflow.plans.silver import build_silver
-from marketflow.plans.warehouse import Warehouse
+from marketflow.plans.warehouse import GOLD_ATTRS, Warehouse
 from marketflow.sources.schemas import RAW_TABLES, SILVER_NAMES
 from marketflow.sources.store import HadoopFS, TableStore
 
@@ -30,11 +30,11 @@ GOLD_TABLES = ("DimDate", "DimLocation", "DimCustomer", "DimSeller", "DimProduct
 
 
 def land_bronze(store: TableStore, raw: dict[str, DataFrame]) -> dict[str, int]:
-    """Store each raw table unchanged under its own (lower-case) name."""
-    counts = {}
-    for name in RAW_TABLES:
-        counts[name.lower()] = store.write(raw[name], "bronze", name.lower())
-        log.info("bronze.%s: %d rows", name, counts[name.lower()])
+    """Store each raw table unchanged under its own (lower-case) name; the
+    nine loads run as concurrent jobs."""
+    counts = store.write_many({name.lower(): raw[name] for name in RAW_TABLES}, "bronze")
+    for name, rows in counts.items():
+        log.info("bronze.%s: %d rows", name, rows)
     return counts
 
 
@@ -43,10 +43,10 @@ def read_bronze(store: TableStore) -> dict[str, DataFrame]:
 
 
 def build_and_store_silver(store: TableStore, bronze: dict[str, DataFrame]) -> dict[str, int]:
-    counts = {}
-    for name, df in build_silver(bronze).items():
-        counts[name] = store.write(df, "silver", name)
-        log.info("silver.%s: %d rows", name, counts[name])
+    """Build and store the nine Silver tables as concurrent jobs."""
+    counts = store.write_many(build_silver(bronze), "silver")
+    for name, rows in counts.items():
+        log.info("silver.%s: %d rows", name, rows)
     return counts
 
 
@@ -58,12 +58,13 @@ def build_and_store_gold(store: TableStore, warehouse: Warehouse) -> dict[str, i
     """Dimensions first, then the fact from the stored dimensions, so the
     fact's keys are exactly the stored keys; the fact is partitioned by
     order month."""
-    counts = {}
-    for name in GOLD_TABLES[:-1]:
-        df = getattr(warehouse, {"DimDate": "dim_date", "DimLocation": "dim_location",
-                                 "DimCustomer": "dim_customer", "DimSeller": "dim_seller",
-                                 "DimProduct": "dim_product"}[name])
-        counts[name] = store.write(df, "gold", name)
+    def plan(w: Warehouse, name: str):
+        return lambda: getattr(w, GOLD_ATTRS[name])
+
+    counts = store.write_many({n: plan(warehouse, n) for n in ("DimDate", "DimLocation", "DimProduct")}, "gold")
+    located = Warehouse(warehouse.spark, warehouse.raw, calendar=warehouse.calendar, silver=warehouse.silver,
+                        gold={"DimLocation": store.read("gold", "DimLocation")})
+    counts.update(store.write_many({n: plan(located, n) for n in ("DimCustomer", "DimSeller")}, "gold"))
     s = warehouse.silver
     fact = gold.fact_order_items(
         s["order_items"], s["orders"], s["reviews"], s["payments"],

@@ -9,6 +9,7 @@ checks (see :mod:`marketflow.operators.keys`).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -17,23 +18,63 @@ from marketflow.plans import gold, silver
 from marketflow.sources.raw import read_raw_tables
 
 
+class LazyTables(Mapping):
+    """Named tables opened on first access (opening a table lists its
+    files, so a query only pays for the tables it uses)."""
+
+    def __init__(self, names, load: Callable[[str], DataFrame]):
+        self._names = list(names)
+        self._load = load
+        self._open: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = self._load(name)
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+GOLD_ATTRS = {"DimDate": "dim_date", "DimLocation": "dim_location", "DimCustomer": "dim_customer",
+              "DimSeller": "dim_seller", "DimProduct": "dim_product", "FactOrderItems": "fact"}
+
+
 class Warehouse:
     """Silver and Gold tables of one set of raw extracts."""
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame],
                  calendar: tuple[dt.date, dt.date] = (gold.CALENDAR_START, gold.CALENDAR_END),
-                 silver: dict[str, DataFrame] | None = None):
+                 silver: Mapping[str, DataFrame] | None = None, gold: Mapping[str, DataFrame] | None = None):
         self.spark = spark
-        self.raw = raw
+        self.raw = raw  # a mapping; LazyTables opens each raw table on first use
         self.calendar = calendar
         if silver is not None:
             self.__dict__["silver"] = silver
+        self._gold = gold
+
+    def _stored(self, name: str) -> DataFrame | None:
+        return self._gold[name] if self._gold is not None and name in self._gold else None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, base_dir: str, **kw) -> "Warehouse":
-        """Raw extracts stored as ``<base_dir>/<table>.parquet``."""
+        """Raw extracts stored as ``<base_dir>/<table>.parquet``; every layer
+        is planned lazily from them."""
         return cls(spark, read_raw_tables(spark, base_dir), **kw)
 
+    @classmethod
+    def snapshot(cls, spark: SparkSession, base_dir: str) -> "Warehouse":
+        """Silver and Gold read from the stored build of this input snapshot
+        (built on first use); see :mod:`marketflow.plans.snapshot`."""
+        from marketflow.plans.snapshot import snapshot_warehouse
+
+        return snapshot_warehouse(spark, base_dir)
+
     # ------------------------------------------------------------------ Silver
     @cached_property
     def silver(self) -> dict[str, DataFrame]:
@@ -43,26 +84,38 @@ class Warehouse:
     # ------------------------------------------------------------------ Gold
     @cached_property
     def dim_date(self) -> DataFrame:
+        if (stored := self._stored("DimDate")) is not None:
+            return stored
         return gold.dim_date(self.spark, *self.calendar)
 
     @cached_property
     def dim_location(self) -> DataFrame:
+        if (stored := self._stored("DimLocation")) is not None:
+            return stored
         return gold.dim_location(self.silver["geolocation"])
 
     @cached_property
     def dim_customer(self) -> DataFrame:
+        if (stored := self._stored("DimCustomer")) is not None:
+            return stored
         return gold.dim_customer(self.silver["customers"], self.dim_location)
 
     @cached_property
     def dim_seller(self) -> DataFrame:
+        if (stored := self._stored("DimSeller")) is not None:
+            return stored
         return gold.dim_seller(self.silver["sellers"], self.dim_location)
 
     @cached_property
     def dim_product(self) -> DataFrame:
+        if (stored := self._stored("DimProduct")) is not None:
+            return stored
         return gold.dim_product(self.silver["products"], self.silver["product_category_translation"])
 
     @cached_property
     def fact(self) -> DataFrame:
+        if (stored := self._stored("FactOrderItems")) is not None:
+            return stored
         s = self.silver
         return gold.fact_order_items(
             s["order_items"], s["orders"], s["reviews"], s["payments"],

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
@@ -117,6 +119,22 @@ class TableStore:
         writer.save(self.path(layer, name))
         return int(obs.get["rows"])
 
+    def write_many(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], layer: str,
+                   parallelism: int = 4) -> dict[str, int]:
+        """Write independent tables as concurrent Spark jobs; row counts by
+        name.  A value may be a function that plans the table, so that any
+        planning work (such as a row count) also runs concurrently."""
+
+        def one(name: str) -> int:
+            df = tables[name]
+            return self.write(df() if callable(df) else df, layer, name)
+
+        if len(tables) <= 1 or parallelism <= 1:
+            return {name: one(name) for name in tables}
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = {name: pool.submit(one, name) for name in tables}
+            return {name: f.result() for name, f in futures.items()}
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(layer, name))
 
