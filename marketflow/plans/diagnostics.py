@@ -3,7 +3,7 @@ disagree.  Each returns a small report DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from marketflow.functions import BRAZIL_BOX, inside_box, normalize_city, normalize_state
 from marketflow.plans import gold
@@ -12,36 +12,56 @@ from marketflow.plans.warehouse import Warehouse
 
 def join_audit(w: Warehouse) -> DataFrame:
     """Row count after each join of the fact build, with the change from
-    the step before.  The step counts are fused into one aggregate per
-    step, and the nine one-row results are stacked."""
+    the step before, from one pass over the items.
+
+    Each inner join keeps an item when its key is found, so the count after
+    it is a conditional count over presence flags.  Each left join
+    multiplies an item by the number of rows its order has on the right
+    (at least one), so the count after it is a sum of per-order row counts.
+    No step's rows, and no unreduced fan-out, is ever materialised.
+    """
     s = w.silver
-    items = s["order_items"]
-    steps = [("start", items)]
-    cur = items.join(s["orders"].select("order_id", "customer_id", "order_purchase_timestamp"), "order_id")
-    steps.append(("orders", cur))
-    cur = cur.join(w.dim_customer.select(F.col("CustomerId").alias("customer_id")), "customer_id")
-    steps.append(("customer", cur))
-    cur = cur.join(w.dim_seller.select(F.col("SellerId").alias("seller_id")), "seller_id")
-    steps.append(("seller", cur))
-    cur = cur.join(w.dim_product.select(F.col("ProductId").alias("product_id")), "product_id")
-    steps.append(("product", cur))
-    cur = cur.join(F.broadcast(w.dim_date.select(F.col("Date").alias("_d"))),
-                   F.to_date("order_purchase_timestamp") == F.col("_d"))
-    steps.append(("date", cur))
-    cur = cur.join(gold.latest_review_per_order(s["reviews"]).select("order_id"), "order_id", "left")
-    steps.append(("latest_review", cur))
-    cur = cur.join(gold.order_payment_summary(s["payments"]).select("order_id"), "order_id", "left")
-    steps.append(("payments", cur))
-    contrast = cur.join(s["reviews"].select("order_id"), "order_id", "left")
-    steps.append(("all_reviews", contrast))
-    counts = None
-    for i, (name, df) in enumerate(steps):
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(i).alias("step"), F.lit(name).alias("join_name"), "rows")
-        counts = one if counts is None else counts.unionByName(one)
-    prev = counts.select((F.col("step") + 1).alias("step"), F.col("rows").alias("_prev"))
-    return counts.join(prev, "step", "left").select(
-        "step", "join_name", "rows", (F.col("rows") - F.coalesce("_prev", "rows")).alias("delta"))
+
+    def present(df: DataFrame, key: str, flag: str) -> DataFrame:
+        return df.select(key).distinct().withColumn(flag, F.lit(True))
+
+    def rows_per_order(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("order_id").agg(F.count(F.lit(1)).alias(name))
+
+    orders = s["orders"].select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("_day"),
+                                F.lit(True).alias("_o"))
+    j = (s["order_items"].select("order_id", "seller_id", "product_id")
+         .join(orders, "order_id", "left")
+         .join(present(w.dim_customer.select(F.col("CustomerId").alias("customer_id")), "customer_id", "_c"),
+               "customer_id", "left")
+         .join(present(w.dim_seller.select(F.col("SellerId").alias("seller_id")), "seller_id", "_s"), "seller_id", "left")
+         .join(present(w.dim_product.select(F.col("ProductId").alias("product_id")), "product_id", "_p"),
+               "product_id", "left")
+         .join(F.broadcast(present(w.dim_date.select(F.col("Date").alias("_day")), "_day", "_d")), "_day", "left")
+         .join(rows_per_order(gold.latest_review_per_order(s["reviews"]), "_rl"), "order_id", "left")
+         .join(rows_per_order(gold.order_payment_summary(s["payments"]), "_pl"), "order_id", "left")
+         .join(rows_per_order(s["reviews"], "_ra"), "order_id", "left"))
+    kept = [F.coalesce(F.col(f), F.lit(False)) for f in ("_o", "_c", "_s", "_p", "_d")]
+    inner = [kept[0]]
+    for k in kept[1:]:
+        inner.append(inner[-1] & k)
+    latest = F.coalesce("_rl", F.lit(1))
+    paid = latest * F.coalesce("_pl", F.lit(1))
+    every = paid * F.coalesce("_ra", F.lit(1))
+    counts = j.agg(
+        F.count(F.lit(1)).alias("s0"),
+        *[F.count_if(c).alias(f"s{i + 1}") for i, c in enumerate(inner)],
+        F.sum(F.when(inner[-1], latest).otherwise(0)).alias("s6"),
+        F.sum(F.when(inner[-1], paid).otherwise(0)).alias("s7"),
+        F.sum(F.when(inner[-1], every).otherwise(0)).alias("s8"),
+    )
+    names = ["start", "orders", "customer", "seller", "product", "date", "latest_review", "payments", "all_reviews"]
+    steps = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("step"), F.lit(n).alias("join_name"), F.col(f"s{i}").cast("bigint").alias("rows"))
+        for i, n in enumerate(names)])).alias("x")).select("x.*")
+    ordered = Window.orderBy("step")
+    return steps.select("step", "join_name", "rows",
+                        (F.col("rows") - F.coalesce(F.lag("rows").over(ordered), F.col("rows"))).alias("delta"))
 
 
 def review_fanout_breakdown(items: DataFrame, reviews: DataFrame) -> DataFrame:

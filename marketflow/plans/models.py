@@ -183,30 +183,25 @@ def kmeans_segments(rfm: DataFrame, k: int = 5, max_rounds: int = 100) -> DataFr
     z = cut_lineage(fixed_layout(z, "customer_unique_id"))
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features").transform(z)
     km = KMeans(k=k, seed=SEED, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
-    centres = km.clusterCenters()
-    spark = rfm.sparkSession
-    cent = spark.createDataFrame([(i, *map(float, c)) for i, c in enumerate(centres)],
-                                 "segment int, " + ", ".join(f"c_{c} double" for c in cols))
-
-    def assign(cent_df: DataFrame) -> DataFrame:
-        d2 = sum((F.col(f"z_{c}") - F.col(f"c_{c}")) ** 2 for c in cols)
-        pairs = z.crossJoin(F.broadcast(cent_df)).select("customer_unique_id", *[f"z_{c}" for c in cols],
-                                                         "segment", d2.alias("d2"))
-        best = pairs.groupBy("customer_unique_id").agg(
-            F.min(F.struct("d2", "segment")).alias("b"), *[F.first(f"z_{c}").alias(f"z_{c}") for c in cols])
-        return best.select("customer_unique_id", *[f"z_{c}" for c in cols],
-                           F.col("b.segment").alias("segment"), F.sqrt(F.col("b.d2")).alias("distance"))
-
-    current = cut_lineage(assign(cent))
+    centres = [[float(x) for x in c] for c in km.clusterCenters()]
+
+    def assign(df: DataFrame, cs: list[list[float]]) -> DataFrame:
+        # k centres are literals in the projection: no join, no shuffle.
+        d2 = [sum((F.col(f"z_{c}") - F.lit(cs[i][j])) ** 2 for j, c in enumerate(cols)) for i in range(len(cs))]
+        best = F.array_min(F.array(*[F.struct(d.alias("d2"), F.lit(i).alias("segment")) for i, d in enumerate(d2)]))
+        prev = F.col("segment") if "segment" in df.columns else F.lit(-1)
+        return df.select("customer_unique_id", *[f"z_{c}" for c in cols], prev.alias("prev"), best.alias("_b")).select(
+            "customer_unique_id", *[f"z_{c}" for c in cols], "prev", F.col("_b.segment").alias("segment"),
+            F.sqrt(F.col("_b.d2")).alias("distance"))
+
+    current = cut_lineage(assign(z, centres))
     for _ in range(max_rounds):
-        means = current.groupBy("segment").agg(*[F.avg(f"z_{c}").alias(f"c_{c}") for c in cols])
-        kept = cent.join(means.select("segment"), "segment", "left_anti")
-        cent = cut_lineage(means.unionByName(kept))
-        nxt = cut_lineage(assign(cent))
-        moved = nxt.alias("n").join(current.alias("c"), "customer_unique_id").where(
-            F.col("n.segment") != F.col("c.segment"))
-        current = nxt
-        if moved.isEmpty():
+        # k rows: the new centres are collected to the driver.
+        means = {r.segment: [r[f"c_{c}"] for c in cols] for r in current.groupBy("segment").agg(
+            *[F.avg(f"z_{c}").alias(f"c_{c}") for c in cols]).collect()}
+        centres = [means.get(i, centres[i]) for i in range(len(centres))]
+        current = cut_lineage(assign(current, centres))
+        if current.where(F.col("prev") != F.col("segment")).isEmpty():
             break
     return current.select("customer_unique_id", "segment", "distance")
 
