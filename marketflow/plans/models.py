@@ -200,8 +200,12 @@ def kmeans_segments(rfm: DataFrame, k: int = 5, max_rounds: int = 100) -> DataFr
         means = {r.segment: [r[f"c_{c}"] for c in cols] for r in current.groupBy("segment").agg(
             *[F.avg(f"z_{c}").alias(f"c_{c}") for c in cols]).collect()}
         centres = [means.get(i, centres[i]) for i in range(len(centres))]
+        for i in sorted(set(range(len(centres))) - set(means)):
+            # An empty segment restarts at the person farthest from their centre.
+            far = current.orderBy(F.col("distance").desc(), "customer_unique_id").first()
+            centres[i] = [far[f"z_{c}"] for c in cols]
         current = cut_lineage(assign(current, centres))
-        if current.where(F.col("prev") != F.col("segment")).isEmpty():
+        if len(means) == len(centres) and current.where(F.col("prev") != F.col("segment")).isEmpty():
             break
     return current.select("customer_unique_id", "segment", "distance")
 

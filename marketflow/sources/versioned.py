@@ -1,19 +1,27 @@
 """Versioned tables on a plain file system.
 
-Each commit writes a complete new version to ``<path>/v=<n>[_b=<batch>]``:
-one sub-folder per part (a Silver table and the results derived from it,
-say), then an empty ``_COMMITTED`` marker.  Readers take the highest version
-that has the marker, so they never see a partial or half-applied commit,
-and several parts change together or not at all.  A version may record the
+Each commit writes a new version folder ``<path>/v=<n>[_b=<batch>]`` with
+one sub-folder per part it changes, then a ``_COMMITTED`` marker that lists
+those parts.  Readers only consider versions with the marker, so they never
+see a partial commit, and the parts of one commit (a Silver table and the
+results derived from it, say) change together.  A version may record the
 id of the stream batch that produced it, so a batch replayed after a
 failure is recognised and skipped.
 
-One writer per table is assumed.  A commit rewrites the parts it changes;
-readers can keep reading an older version while a commit runs.
+A part is written either whole (``base``) or as a ``delta`` of rows merged
+under the smallest-row rule by key.  Because that rule is commutative and
+idempotent, a delta holds only the batch's own rows, and a reader merges
+the latest base with the deltas after it; writes grow with the batch, not
+with the table.  Every ``compact_every`` deltas the merged table is written
+as a new base, which bounds the read-side merge.
+
+One writer per table is assumed.  Readers can keep reading older versions
+while a commit runs.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +33,14 @@ MARKER = "_COMMITTED"
 
 
 class VersionedStore:
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
         self.fmt = fmt
+        self.compact_every = compact_every
         self._fs = HadoopFS(spark)
 
+    # ------------------------------------------------------------------ versions
     def _committed(self) -> list[tuple[int, int, str]]:
         out = []
         for name in self._fs.list_dirs(self.path):
@@ -39,6 +49,10 @@ class VersionedStore:
                 out.append((int(parts["v"]), int(parts.get("b", "-1")), name))
         return sorted(out)
 
+    def _manifest(self, version_dir: str) -> dict:
+        text = self._fs.read_text(f"{self.path}/{version_dir}/{MARKER}")
+        return json.loads(text) if text.strip() else {"parts": {}}
+
     def latest(self) -> tuple[int, int, str] | None:
         c = self._committed()
         return c[-1] if c else None
@@ -47,19 +61,50 @@ class VersionedStore:
         """Highest stream batch id committed so far (-1 when none)."""
         return max((b for _, b, _ in self._committed()), default=-1)
 
+    def _chain(self, part: str) -> tuple[list[str], list[str] | None]:
+        """Folders to read for ``part`` (latest base and the deltas after
+        it) and the merge keys when deltas are involved."""
+        paths, keys = [], None
+        for _, _, name in reversed(self._committed()):
+            info = self._manifest(name)["parts"].get(part)
+            if info is None:
+                continue
+            paths.append(f"{self.path}/{name}/{part}")
+            if info["kind"] == "base":
+                break
+            keys = info["keys"]
+        return paths, keys
+
+    # ------------------------------------------------------------------ reading and writing
     def read(self, part: str = "data") -> DataFrame | None:
-        cur = self.latest()
-        if cur is None or not self._fs.exists(f"{self.path}/{cur[2]}/{part}"):
+        paths, keys = self._chain(part)
+        if not paths:
             return None
-        return self.spark.read.format(self.fmt).load(f"{self.path}/{cur[2]}/{part}")
-
-    def commit(self, parts: Mapping[str, DataFrame], batch: int = -1) -> None:
+        df = self.spark.read.format(self.fmt).load(paths)
+        return dedupe_smallest(df, keys) if len(paths) > 1 else df
+
+    def commit(self, full: Mapping[str, DataFrame] | None = None,
+               deltas: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None, batch: int = -1) -> None:
+        """Write ``full`` parts whole and ``deltas`` as merge deltas (or as
+        a compacted base when enough deltas have piled up), then mark the
+        version committed."""
         cur = self.latest()
         version = (cur[0] if cur else 0) + 1
         name = f"v={version:010d}" + (f"_b={batch:010d}" if batch >= 0 else "")
-        for part, df in parts.items():
+        manifest = {}
+        for part, df in (full or {}).items():
             df.write.mode("overwrite").format(self.fmt).save(f"{self.path}/{name}/{part}")
-        self._fs.write_text(f"{self.path}/{name}/{MARKER}", "")
+            manifest[part] = {"kind": "base"}
+        for part, (df, keys) in (deltas or {}).items():
+            paths, _ = self._chain(part)
+            if not paths or len(paths) >= self.compact_every:
+                merged = merged_smallest(self.read(part), df, keys)
+                merged.write.mode("overwrite").format(self.fmt).save(f"{self.path}/{name}/{part}")
+                manifest[part] = {"kind": "base"}
+            else:
+                dedupe_smallest(df, keys).write.mode("overwrite").format(self.fmt).save(f"{self.path}/{name}/{part}")
+                manifest[part] = {"kind": "delta", "keys": list(keys)}
+        self._fs.write_text(f"{self.path}/{name}/{MARKER}", json.dumps({"parts": manifest}))
 
 
 def merged_smallest(current: DataFrame | None, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,10 +126,11 @@ def replaced(current: DataFrame | None, affected: DataFrame, recomputed: DataFra
         recomputed.select(*current.columns))
 
 
-def merge_into(store: VersionedStore, incoming: DataFrame, keys: Sequence[str], batch: int = -1) -> bool:
-    """Merge ``incoming`` into the store's single table; False when
-    ``batch`` was already applied."""
+def merge_into(store: VersionedStore, incoming: DataFrame, keys: Sequence[str], batch: int = -1,
+               part: str = "data") -> bool:
+    """Merge ``incoming`` into one table of the store as a delta; False
+    when ``batch`` was already applied."""
     if 0 <= batch <= store.last_batch():
         return False
-    store.commit({"data": merged_smallest(store.read(), incoming, keys)}, batch)
+    store.commit(deltas={part: (incoming, keys)}, batch=batch)
     return True

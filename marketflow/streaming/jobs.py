@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketflow.functions import normalize_city, normalize_state, state_name
-from marketflow.operators import first_per_group, nulls_last
+from marketflow.operators import dedupe_smallest, first_per_group, nulls_last
 from marketflow.plans.silver import SILVER_SPECS, SilverSpec, parse_columns
 from marketflow.sources.schemas import RAW_SCHEMAS
 from marketflow.sources.versioned import VersionedStore, merged_smallest, replaced
@@ -52,26 +52,27 @@ def run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: s
 
 def silver_sink(store: VersionedStore, spec: SilverSpec, derive: Derive | None = None,
                 affected: Affected | None = None, result_keys: Sequence[str] = ()):
-    """foreachBatch sink: merge the batch into the Silver part and refresh
-    the derived ``results`` part for the groups the batch touched."""
+    """foreachBatch sink: commit the batch (reduced per key) as a delta of
+    the Silver part and rewrite the derived ``results`` part with the
+    groups the batch touched recomputed from the merged Silver rows."""
     keys = list(spec.keys)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch():
             return
-        incoming = parse_columns(batch, spec)
-        current = store.read("silver")
-        new_silver = merged_smallest(current, incoming, keys)
-        parts = {"silver": new_silver}
+        incoming = dedupe_smallest(parse_columns(batch, spec), keys)
+        full = {}
         if derive is not None:
-            touched = incoming.select(*keys).distinct()
+            current = store.read("silver")
+            touched = incoming.select(*keys)
             before = current.join(touched, keys, "left_semi") if current is not None else None
-            after = new_silver.join(touched, keys, "left_semi")
+            after = merged_smallest(before, incoming, keys)
+            new_silver = after if current is None else replaced(current, touched, after, keys)
             rows = after if before is None else before.unionByName(after)
             groups = affected(rows).select(*result_keys).distinct()
             fresh = derive(new_silver).join(groups, list(result_keys), "left_semi")
-            parts["results"] = replaced(store.read("results"), groups, fresh, result_keys)
-        store.commit(parts, batch_id)
+            full["results"] = replaced(store.read("results"), groups, fresh, result_keys)
+        store.commit(full=full, deltas={"silver": (incoming, keys)}, batch=batch_id)
 
     return sink
 
@@ -216,9 +217,9 @@ def geolocation_stream(spark: SparkSession, source: str, store_path: str, checkp
         new_groups = replaced(store.read("groups"), changed, changed, keys)
         zips = changed.select("geolocation_zip_code_prefix").distinct()
         fresh = resolve_from_groups(new_groups).join(zips, "geolocation_zip_code_prefix", "left_semi")
-        store.commit({"groups": new_groups,
-                      "results": replaced(store.read("results"), zips, fresh, ["geolocation_zip_code_prefix"])},
-                     batch_id)
+        store.commit(full={"groups": new_groups,
+                           "results": replaced(store.read("results"), zips, fresh, ["geolocation_zip_code_prefix"])},
+                     batch=batch_id)
 
     run(groups, sink, checkpoint, stop_after_batches, output_mode="update")
     return store

@@ -76,3 +76,15 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     for x in (b, a):
         merge_into(two, x, spec.keys)
     assert canonical_rows(one.read().toPandas()) == canonical_rows(two.read().toPandas()) == expected(spark, ORDERS)
+
+
+def test_deltas_compact_into_a_base_and_reads_stay_exact(spark, scratch):
+    spec = SILVER_SPECS["orders"]
+    store = VersionedStore(spark, f"{scratch}/store", compact_every=3)
+    rows = ORDERS * 2
+    for i, r in enumerate(rows):
+        merge_into(store, clean_table(table(spark, "shop_orders", [r]), spec), spec.keys, batch=i)
+        assert canonical_rows(store.read().toPandas()) == expected(spark, rows[: i + 1])
+    kinds = [store._manifest(name)["parts"]["data"]["kind"] for _, _, name in store._committed()]
+    assert kinds[0] == "base" and kinds.count("base") >= 3 and "delta" in kinds
+    assert len(store._chain("data")[0]) <= 3
