@@ -13,7 +13,7 @@ from marketflow.functions.text import (
     cut,
 )
 from marketflow.functions.temporal import parse_local_timestamp, calendar_days
-from marketflow.functions.numeric import to_cents, ratio, flag, complement_rate
+from marketflow.functions.numeric import to_cents, ratio, flag, complement_rate, exact_sum, exact_mean, mean_from
 from marketflow.functions.geo import (
     STATE_NAMES,
     state_name,
@@ -35,6 +35,9 @@ __all__ = [
     "ratio",
     "flag",
     "complement_rate",
+    "exact_sum",
+    "exact_mean",
+    "mean_from",
     "STATE_NAMES",
     "state_name",
     "haversine_km",

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, functions as F
 
 from marketflow.functions import (
+    exact_mean,
     normalize_city,
     normalize_state,
     parse_local_timestamp,
@@ -97,15 +98,17 @@ def normalized_geolocation(geo: DataFrame) -> DataFrame:
 def location_groups(geo: DataFrame) -> DataFrame:
     """Support and mean coordinates per normalised (zip, city, state).
 
-    Every raw row counts, exact copies included.  The aggregate is combined
+    Every raw row counts, exact copies included.  Means come from exact
+    decimal sums, so a streaming build from running sums gives the same
+    values.  The aggregate is combined
     map-side, so a zip prefix holding a large share of the rows is reduced
     in the tasks that read it.
     """
     return normalized_geolocation(geo).groupBy(
         "geolocation_zip_code_prefix", "geolocation_city", "geolocation_state"
     ).agg(
-        F.avg("geolocation_lat").alias("avg_lat"),
-        F.avg("geolocation_lng").alias("avg_lng"),
+        exact_mean("geolocation_lat").alias("avg_lat"),
+        exact_mean("geolocation_lng").alias("avg_lng"),
         F.count(F.lit(1)).alias("rows"),
     )
 

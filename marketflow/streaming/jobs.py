@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketflow.functions import normalize_city, normalize_state, state_name
+from marketflow.functions import exact_sum, mean_from, normalize_city, normalize_state, state_name
 from marketflow.operators import dedupe_smallest, first_per_group, nulls_last
 from marketflow.plans.silver import SILVER_SPECS, SilverSpec, parse_columns
 from marketflow.sources.schemas import RAW_SCHEMAS
@@ -207,8 +207,8 @@ def geolocation_stream(spark: SparkSession, source: str, store_path: str, checkp
         normalize_city("geolocation_city").alias("geolocation_city"),
         normalize_state("geolocation_state").alias("geolocation_state"))
     groups = stream.groupBy(*keys).agg(
-        F.sum("geolocation_lat").alias("lat_sum"), F.count("geolocation_lat").alias("lat_n"),
-        F.sum("geolocation_lng").alias("lng_sum"), F.count("geolocation_lng").alias("lng_n"),
+        exact_sum("geolocation_lat").alias("lat_sum"), F.count("geolocation_lat").alias("lat_n"),
+        exact_sum("geolocation_lng").alias("lng_sum"), F.count("geolocation_lng").alias("lng_n"),
         F.count(F.lit(1)).alias("rows"))
 
     def sink(changed: DataFrame, batch_id: int) -> None:
@@ -228,8 +228,8 @@ def geolocation_stream(spark: SparkSession, source: str, store_path: str, checkp
 def resolve_from_groups(groups: DataFrame) -> DataFrame:
     """Best-supported group per zip from running sums (as the batch rule)."""
     g = groups.select("geolocation_zip_code_prefix", "geolocation_city", "geolocation_state", "rows",
-                      (F.col("lat_sum") / F.nullif(F.col("lat_n"), F.lit(0))).alias("avg_lat"),
-                      (F.col("lng_sum") / F.nullif(F.col("lng_n"), F.lit(0))).alias("avg_lng"))
+                      mean_from(F.col("lat_sum"), F.col("lat_n")).alias("avg_lat"),
+                      mean_from(F.col("lng_sum"), F.col("lng_n")).alias("avg_lng"))
     best = first_per_group(
         g, ["geolocation_zip_code_prefix"],
         order=[(-F.col("rows")).alias("neg_rows"), *nulls_last("geolocation_city", "city"),
