@@ -3,39 +3,31 @@ into one partition.
 
 A single-partition ``row_number() over (order by k)`` is only used when the
 table is proven small (its row count is checked first).  Larger tables are
-cut into key ranges whose boundaries are drawn once from a bounded sample
-and embedded in the plan as literals; rows are numbered within each range
-(one shuffle on the range id) and shifted by the number of rows in all
-earlier ranges, taken from a per-range count that has one row per range.
-Because the boundaries are literals, every evaluation of the plan assigns
-the same keys.
+range-partitioned on the key by Spark's range partitioner (sampled
+boundaries, binary search per row), sorted within each partition and
+checkpointed to the shared folder, so that partition ids and row positions
+are fixed from then on.  A key is the number of rows in all earlier
+partitions (from a per-partition count with one row per partition) plus the
+row's position in its partition.  Every evaluation after the checkpoint
+assigns the same keys, and no second shuffle is needed.
 """
 
 from __future__ import annotations
 
-import bisect
-
 from pyspark.sql import DataFrame, Window, functions as F
 
+from marketflow.operators.iterative import cut_lineage
+
 # Largest table numbered in one partition; about 100 MB of key strings.
 SINGLE_PARTITION_ROWS = 2_000_000
-# Target rows per key range on large tables.
+# Target rows per range partition on large tables.
 ROWS_PER_RANGE = 1_000_000
-# Sampled keys per range when drawing boundaries.
-SAMPLE_PER_RANGE = 64
-
 
-def _boundaries(df: DataFrame, key: str, n_rows: int, n_ranges: int, seed: int) -> list:
-    fraction = min(1.0, SAMPLE_PER_RANGE * n_ranges / max(n_rows, 1))
-    sample = sorted(r[0] for r in df.select(key).sample(fraction=fraction, seed=seed).collect()
-                    if r[0] is not None)
-    if not sample:
-        return []
-    picks = [sample[(i * len(sample)) // n_ranges] for i in range(1, n_ranges)]
-    return sorted(set(picks))
+# monotonically_increasing_id puts the partition id in the upper 31 bits.
+_POSITION_BITS = 33
 
 
-def dense_key(df: DataFrame, key: str, name: str, seed: int = 17,
+def dense_key(df: DataFrame, key: str, name: str,
               single_partition_rows: int = SINGLE_PARTITION_ROWS,
               rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``name`` = dense rank 1..N of ``key`` ascending (binary order).
@@ -47,24 +39,16 @@ def dense_key(df: DataFrame, key: str, name: str, seed: int = 17,
         return df.withColumn(name, F.row_number().over(Window.orderBy(F.col(key).asc())).cast("bigint"))
 
     n_ranges = -(-n_rows // rows_per_range)
-    bounds = _boundaries(df, key, n_rows, n_ranges, seed)
-    k = F.col(key)
-    # Range id = number of boundaries <= key; the boundary list is a plan literal.
-    range_id = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= k)) if bounds else F.lit(0)
-    ranged = df.withColumn("_range", range_id)
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = cut_lineage(df.repartitionByRange(n_ranges, F.col(key).asc()).sortWithinPartitions(key)
+                         .withColumn("_pos", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_pos"), _POSITION_BITS)
+    index = F.col("_pos") - F.shiftleft(part, _POSITION_BITS)
+    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition, so the offsets table is small and broadcast.
     offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    # One row per range, at most len(bounds) + 1 rows: a proven-small broadcast.
-    numbered = ranged.join(F.broadcast(offsets), "_range").withColumn(
-        name,
-        (F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(k.asc()))).cast("bigint"),
-    )
-    return numbered.drop("_range", "_offset")
-
-
-def range_of(bounds: list, value) -> int:
-    """Range id of ``value`` for a sorted boundary list (for tests)."""
-    return bisect.bisect_right(bounds, value)
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    numbered = ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part").withColumn(
+        name, (F.col("_offset") + index + 1).cast("bigint"))
+    return numbered.drop("_part", "_offset", "_pos")

@@ -38,7 +38,7 @@ def test_dense_key_matches_global_row_number_on_both_paths(spark):
     assert small == expected
     assert ranged == expected
     again = {r.id: r.key for r in dense_key(df.repartition(7), "id", "key", single_partition_rows=100,
-                                            rows_per_range=250, seed=99).collect()}
+                                            rows_per_range=97).collect()}
     assert again == expected
 
 
