@@ -383,3 +383,18 @@ def measure_evaluator(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every named measure per purchase year and product category."""
     w = Warehouse.snapshot(spark, source_dir)
     return measures.evaluate(w.star("date", "product"), list(measures.MEASURES), by=["Year", "ProductCategory"])
+
+
+# ---------------------------------------------------------------------- further marketplace views
+
+def delivery_promise_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late share and days early per promised lead time, at order grain."""
+    return _in.delivery_promise_calibration(Warehouse.snapshot(spark, source_dir).silver["orders"])
+
+
+def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast reviews are answered, per score."""
+    return _in.review_response_time(Warehouse.snapshot(spark, source_dir).silver["reviews"])
+
+
+seller_cohort_retention = _on_warehouse(_in.seller_cohort_retention, "seller_cohort_retention")

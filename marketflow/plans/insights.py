@@ -170,3 +170,45 @@ def delivery_days_percentiles(w: Warehouse, percentiles=(0.5, 0.9, 0.99)) -> Dat
     aggs = [F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(p)), F.col("DeliveryDays")))
             .alias(f"p{int(round(p * 100))}") for p in percentiles]
     return cum.groupBy("CustomerState").agg(F.first("_total").alias("delivered_items"), *aggs)
+
+
+def delivery_promise_calibration(orders: DataFrame) -> DataFrame:
+    """Per promised lead time (calendar days from purchase to the estimate):
+    orders, delivered orders, late deliveries, the late share and the mean
+    days delivered early.  Shows whether short promises are kept less
+    often, at order grain."""
+    p, d, e = (F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"),
+               F.col("order_estimated_delivery_date"))
+    o = orders.where(p.isNotNull() & e.isNotNull()).withColumn("lead_days", F.datediff(F.to_date(e), F.to_date(p)))
+    per = o.groupBy("lead_days").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(d).alias("delivered"),
+        F.count_if(d > e).alias("late"),
+        F.avg(F.datediff(F.to_date(e), F.to_date(d)).cast("double")).alias("avg_days_early"))
+    return per.select("lead_days", "orders", "delivered", "late",
+                      ratio(F.col("late"), F.nullif(F.col("delivered"), F.lit(0))).alias("late_share"),
+                      "avg_days_early")
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Per review score (NULL included): reviews with both times, the share
+    answered on the day the survey was sent, and mean hours to answer."""
+    c, a = F.col("review_creation_date"), F.col("review_answer_timestamp")
+    r = reviews.where(c.isNotNull() & a.isNotNull())
+    return r.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        (F.count_if(F.to_date(a) == F.to_date(c)) / F.count(F.lit(1))).alias("same_day_share"),
+        F.avg(F.timestamp_diff("SECOND", c, a) / F.lit(3600.0)).alias("avg_response_hours"))
+
+
+def seller_cohort_retention(w: Warehouse) -> DataFrame:
+    """Sellers grouped by the month of their first sale in the fact, and
+    the share of each cohort selling again in each later month."""
+    active = w.star("date").select("SellerKey", F.trunc("Date", "month").alias("month")).distinct()
+    first = active.groupBy("SellerKey").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    per = active.join(first, "SellerKey").groupBy(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active"))
+    return per.join(sizes, "cohort").select("cohort", "months_since", "active", "cohort_size",
+                                            (F.col("active") / F.col("cohort_size")).alias("retention"))
