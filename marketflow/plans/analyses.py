@@ -11,6 +11,8 @@ size (categories, calendar days, sellers of one state), never over items.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marketflow.functions import complement_rate, haversine_km, ratio, sentence_case
@@ -316,7 +318,8 @@ def customer_measures_by_year(w: Warehouse) -> DataFrame:
 def filtered_kpis(w: Warehouse, year: int = 2018, state: str = "SP") -> DataFrame:
     """Headline measures under a purchase-year filter and a customer-state
     filter (case-insensitive).  Always one row."""
-    rows = w.star("date", "customer").withColumn("_state", F.upper("CustomerState"))
+    year_rows = w.fact_in(dt.date(year, 1, 1), dt.date(year, 12, 31))
+    rows = w.star("date", "customer", fact=year_rows).withColumn("_state", F.upper("CustomerState"))
     out = M.evaluate(rows, [M.TOTAL_REVENUE, M.TOTAL_ORDERS, M.AVERAGE_ORDER_VALUE, M.TOTAL_ITEMS,
                             M.LATE_DELIVERY_RATE, M.ON_TIME_RATE, M.AVERAGE_REVIEW_SCORE],
                      where={"Year": F.col("Year") == year, "_state": F.col("_state") == state.upper()})

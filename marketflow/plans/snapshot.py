@@ -67,8 +67,8 @@ def snapshot_warehouse(spark: SparkSession, base_dir: str) -> Warehouse:
     store = TableStore(spark, final)
 
     def gold(name: str) -> DataFrame:
-        df = store.read("gold", name)
-        return df.drop("OrderMonth") if name == "FactOrderItems" else df
+        # The fact keeps its OrderMonth partition column for pruning.
+        return store.read("gold", name)
 
     silver = LazyTables(SILVER_NAMES.values(), lambda name: store.read("silver", name))
     return Warehouse(spark, raw, silver=silver, gold=LazyTables(refresh.GOLD_TABLES, gold))

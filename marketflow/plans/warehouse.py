@@ -133,11 +133,21 @@ class Warehouse:
         }
 
     # ------------------------------------------------------------------ star views
-    def star(self, *dims: str) -> DataFrame:
-        """The fact joined to the named dimensions ('date', 'customer',
-        'seller', 'product'), on their surrogate keys.  Only the requested
-        dimensions are joined."""
-        df = self.fact
+    def fact_in(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Fact rows purchased from ``first`` to ``last``.  When the fact is
+        read from storage partitioned by order month, the month filter
+        prunes whole partitions before any file is opened."""
+        f = self.fact
+        cond = F.col("OrderDateKey").between(int(first.strftime("%Y%m%d")), int(last.strftime("%Y%m%d")))
+        if "OrderMonth" in f.columns:
+            cond = cond & F.col("OrderMonth").between(first.year * 100 + first.month, last.year * 100 + last.month)
+        return f.where(cond)
+
+    def star(self, *dims: str, fact: DataFrame | None = None) -> DataFrame:
+        """The fact (or the given fact rows) joined to the named dimensions
+        ('date', 'customer', 'seller', 'product'), on their surrogate keys.
+        Only the requested dimensions are joined."""
+        df = self.fact if fact is None else fact
         for d in dims:
             if d == "date":
                 df = df.join(F.broadcast(self.dim_date.select(

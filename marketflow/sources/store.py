@@ -120,7 +120,7 @@ class TableStore:
         return int(obs.get["rows"])
 
     def write_many(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], layer: str,
-                   parallelism: int = 4) -> dict[str, int]:
+                   parallelism: int = 8) -> dict[str, int]:
         """Write independent tables as concurrent Spark jobs; row counts by
         name.  A value may be a function that plans the table, so that any
         planning work (such as a row count) also runs concurrently."""
