@@ -21,22 +21,21 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, checkpoints and staging.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only a local-mode session with neither set gets a fresh
-    folder of its own; a cluster without one is an error, because a
-    machine-local folder is not visible to the executors.
+    directory) and makes sure ``DataFrame.checkpoint`` writes there too.
+    Only a local-mode session with neither set gets a fresh folder of its
+    own; a cluster without one is an error, because a machine-local folder
+    is not visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

@@ -23,17 +23,39 @@ def test_clean_tables_pass(spark, tiny):
     assert all(r["IsCritical"] == 0 for r in rows)
 
 
-@pytest.mark.parametrize("fault,check", [
-    (lambda f: f.withColumn("CustomerKey", F.col("CustomerKey") + 10**9), "Orphan Customers"),
-    (lambda f: f.withColumn("Price", -F.col("Price")), "Implausible Values (negative price/freight/payment)"),
-    (lambda f: f.withColumn("ReviewScore", F.lit(9)), "Invalid Review Scores (outside 1-5)"),
-    (lambda f: f.withColumn("DeliveryDays", F.lit(-1)), "Negative Delivery Days"),
-    (lambda f: f.unionByName(f.limit(1)), "Fact vs OrderItems Row Count Mismatch"),
-])
-def test_each_injected_fault_fails_the_gate(spark, fault, check):
+def _dup(df):
+    return df.unionByName(df.limit(1))
+
+
+# Each fault breaks one critical check: (table to change, change, check name).
+FAULTS = [
+    ("fact", lambda f: f.withColumn("CustomerKey", F.col("CustomerKey") + 10**9), "Orphan Customers"),
+    ("fact", lambda f: f.withColumn("SellerKey", F.col("SellerKey") + 10**9), "Orphan Sellers"),
+    ("fact", lambda f: f.withColumn("ProductKey", F.col("ProductKey") + 10**9), "Orphan Products"),
+    ("fact", lambda f: f.withColumn("OrderDateKey", F.lit(19990101)), "Orphan Dates"),
+    ("dim_customer", _dup, "Duplicate CustomerKeys"),
+    ("dim_seller", _dup, "Duplicate SellerKeys"),
+    ("dim_product", _dup, "Duplicate ProductKeys"),
+    ("dim_date", _dup, "Duplicate DateKeys"),
+    ("dim_location", _dup, "Duplicate ZipCodePrefix in DimLocation"),
+    ("fact", lambda f: f.withColumn("Price", -F.col("Price")), "Implausible Values (negative price/freight/payment)"),
+    ("fact", lambda f: f.withColumn("ReviewScore", F.lit(9)), "Invalid Review Scores (outside 1-5)"),
+    ("fact", lambda f: f.withColumn("DeliveryDays", F.lit(-1)), "Negative Delivery Days"),
+    ("fact", _dup, "Fact vs OrderItems Row Count Mismatch"),
+    ("fact", lambda f: f.unionByName(f.limit(1).withColumn("OrderItemID", F.lit("2"))
+                                     .withColumn("ReviewScore", F.lit(1))), "Multiple Review Scores per OrderId"),
+]
+
+
+@pytest.mark.parametrize("table,fault,check", FAULTS, ids=[c for _, _, c in FAULTS])
+def test_each_injected_fault_fails_the_gate(spark, table, fault, check):
     w = Warehouse(spark, marketplace(spark))
+    t = {n: getattr(w, n) for n in ("fact", "dim_customer", "dim_seller", "dim_product", "dim_date", "dim_location")}
+    t[table] = fault(t[table])
+    report = quality.quality_report(t["fact"], t["dim_customer"], t["dim_seller"], t["dim_product"], t["dim_date"],
+                                    t["dim_location"], w.silver["order_items"])
     with pytest.raises(quality.QualityGateError) as err:
-        quality.gate(report_of(w, fault(w.fact)))
+        quality.gate(report)
     assert err.value.code == 50001
     assert err.value.message.startswith("Data Quality Check FAILED. ")
     assert f"{check} (" in err.value.message
