@@ -31,9 +31,14 @@ from marketflow.functions import complement_rate, ratio
 
 @dataclass(frozen=True)
 class Aggregate:
-    """A base aggregate and its filter-context rules."""
+    """A base aggregate and its filter-context rules.
 
-    expr: Callable[[], Column]
+    ``expr`` builds the aggregate column, optionally restricted to rows
+    satisfying a predicate; rule predicates are built lazily because a
+    Column needs an active session.
+    """
+
+    expr: Callable[[Column | None], Column]
     keep: Callable[[], Column] | None = None
     override: tuple[tuple[str, Callable[[], Column]], ...] = ()
     remove: tuple[str, ...] = ()
@@ -41,10 +46,6 @@ class Aggregate:
     def ignored(self) -> frozenset[str]:
         return frozenset([c for c, _ in self.override] + list(self.remove))
 
-    def build(self) -> Column:
-        """The aggregate expression, with ``keep`` applied inside it."""
-        return self.expr(self.keep()) if self.keep else self.expr()
-
 
 def rows_where(predicate: Column | None = None) -> Column:
     """COUNTROWS: rows (satisfying ``predicate``), NULL when there are none."""
@@ -52,7 +53,7 @@ def rows_where(predicate: Column | None = None) -> Column:
     return F.nullif(n, F.lit(0))
 
 
-_count_rows = rows_where
+_count_rows = rows_where  # the COUNTROWS builder used by the measures below
 
 
 def _sum(col: str):

@@ -11,7 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def _read(name: str) -> str:
+def read_sql(name: str) -> str:
+    """Text of one SQL file of this folder."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
@@ -22,4 +23,4 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for query ``name``."""
-    return _read("star_schema") + "\n" + _read(name)
+    return read_sql("star_schema") + "\n" + read_sql(name)

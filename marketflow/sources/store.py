@@ -93,9 +93,6 @@ class HadoopFS:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 
-    def delete(self, p: str) -> bool:
-        return bool(self._fs(p).delete(self._path(p), True))
-
 
 @dataclass
 class TableStore:

@@ -66,3 +66,14 @@ def test_empty_filter_still_gives_one_row(fact):
     out = M.evaluate(fact, [M.TOTAL_REVENUE, M.TOTAL_ITEMS, M.ON_TIME_RATE], where={"OrderId": F.col("OrderId") == "none"})
     r = out.collect()
     assert len(r) == 1 and r[0].total_revenue is None and r[0].total_items is None and r[0].on_time_rate == 1.0
+
+
+def test_remove_ignores_a_column_but_keeps_other_filters(fact):
+    share = M.Measure(
+        "revenue_share_of_customer",
+        {"part": M.Aggregate(M._sum("Price")), "whole": M.Aggregate(M._sum("Price"), remove=("OrderId",))},
+        lambda p: p["part"] / p["whole"])
+    out = {(r.CustomerKey, r.OrderId): r.revenue_share_of_customer for r in M.evaluate(
+        fact, [share], by=["CustomerKey", "OrderId"], where={"OrderId": F.col("OrderId") != "o4"}).collect()}
+    assert out[(2, "o2")] == pytest.approx(40 / 60) and out[(2, "o3")] == pytest.approx(20 / 60)
+    assert out[(1, "o1")] == 1.0 and (3, "o4") not in out
