@@ -99,16 +99,19 @@ def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score of the most recently created review of each order."""
     w = Warehouse.snapshot(spark, source_dir)
     return gold.latest_review_per_order(w.silver["reviews"])
 
 
 def order_payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main payment type, total paid, payment count and most instalments per order."""
     w = Warehouse.snapshot(spark, source_dir)
     return gold.order_payment_summary(w.silver["payments"])
 
 
 def delivery_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery flags, days, lateness and estimate-accuracy band per order."""
     w = Warehouse.snapshot(spark, source_dir)
     return gold.delivery_features(w.silver["orders"])
 
@@ -123,6 +126,7 @@ def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_item_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity and summed price and freight per order, product and seller."""
     w = Warehouse.snapshot(spark, source_dir)
     return gold.order_item_quantities(w.fact)
 
@@ -196,32 +200,39 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- investigations
 
 def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count after each join of the fact build, and the change it made."""
     return diagnostics.join_audit(Warehouse.snapshot(spark, source_dir))
 
 
 def review_fanout_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extra rows from joining items to unreduced reviews, split into plain and multiplicative parts."""
     w = Warehouse.snapshot(spark, source_dir)
     return diagnostics.review_fanout_breakdown(w.silver["order_items"], w.silver["reviews"])
 
 
 def payment_gap_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments differ from price plus freight, with the likely cause."""
     return diagnostics.payment_gap_causes(Warehouse.snapshot(spark, source_dir))
 
 
 def location_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zip prefixes with several city-state spellings after each normalisation stage."""
     return diagnostics.location_conflicts(read_raw(spark, source_dir, "geolocation"))
 
 
 def ambiguous_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised city names found in more than one state."""
     return diagnostics.ambiguous_cities(read_raw(spark, source_dir, "geolocation"))
 
 
 def coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zip prefixes used by customers or sellers that have no resolved location."""
     w = Warehouse.snapshot(spark, source_dir)
     return diagnostics.coverage_gaps(w.silver["customers"], w.silver["sellers"], w.silver["geolocation"])
 
 
 def bad_coordinates_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Out-of-range customers and sellers traced to their raw geolocation rows."""
     return diagnostics.bad_coordinates_trace(Warehouse.snapshot(spark, source_dir))
 
 
@@ -233,36 +244,43 @@ delivery_days_percentiles = _on_warehouse(_in.delivery_days_percentiles, "delive
 
 
 def purchase_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each person's purchases grouped into sessions split by gaps over a day."""
     w = Warehouse.snapshot(spark, source_dir)
     return _in.purchase_sessions(w.silver["orders"], w.silver["customers"])
 
 
 def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly payment count, value and value share per payment type."""
     w = Warehouse.snapshot(spark, source_dir)
     return _in.payment_type_mix(w.silver["orders"], w.silver["payments"])
 
 
 def installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card payments by number of instalments, with value and share."""
     w = Warehouse.snapshot(spark, source_dir)
     return _in.installment_profile(w.silver["payments"])
 
 
 def order_lifecycle_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean hours to approval and days to carrier and to customer per purchase month."""
     w = Warehouse.snapshot(spark, source_dir)
     return _in.order_lifecycle_durations(w.silver["orders"])
 
 
 def seller_handover_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller, the share of items handed to the carrier after the shipping limit."""
     w = Warehouse.snapshot(spark, source_dir)
     return _in.seller_handover_compliance(w.silver["order_items"], w.silver["orders"])
 
 
 def review_comment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per review score, titles and comments present and comment lengths."""
     w = Warehouse.snapshot(spark, source_dir)
     return _in.review_comment_profile(w.silver["reviews"])
 
 
 def category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products per raw category code and whether it has an English name."""
     w = Warehouse.snapshot(spark, source_dir)
     return _in.category_coverage(w.silver["products"], w.silver["product_category_translation"])
 
