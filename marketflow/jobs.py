@@ -79,21 +79,25 @@ def state_names(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- Gold
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location dimension: one keyed row per resolved zip prefix, stored."""
     w = Warehouse.from_parquet(spark, source_dir)
     return _save(spark, source_dir, "gold", "DimLocation", w.dim_location)
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with dense keys and the place of each zip prefix, stored."""
     w = Warehouse.from_parquet(spark, source_dir)
     return _save(spark, source_dir, "gold", "DimCustomer", w.dim_customer)
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller dimension with dense keys and the place of each zip prefix, stored."""
     w = Warehouse.from_parquet(spark, source_dir)
     return _save(spark, source_dir, "gold", "DimSeller", w.dim_seller)
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension with dense keys and the English category, stored."""
     w = Warehouse.from_parquet(spark, source_dir)
     return _save(spark, source_dir, "gold", "DimProduct", w.dim_product)
 

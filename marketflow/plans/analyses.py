@@ -40,6 +40,7 @@ def _rank_desc(col: str, partition: list[str] | None = None) -> Column:
 # ---------------------------------------------------------------------- sales
 
 def sales_by_category(w: Warehouse) -> DataFrame:
+    """Revenue, orders, average order value and items per English product category."""
     rows = w.star("product")
     out = M.evaluate(rows, [M.TOTAL_REVENUE, M.TOTAL_ORDERS, M.AVERAGE_ORDER_VALUE, M.TOTAL_ITEMS],
                      by=["ProductCategory"])
@@ -53,6 +54,7 @@ def sales_by_category(w: Warehouse) -> DataFrame:
 
 
 def executive_kpis(w: Warehouse) -> DataFrame:
+    """One row of headline measures: revenue, orders, order value, delivery, freight, customers, reviews."""
     out = M.evaluate(w.fact, [
         M.TOTAL_REVENUE, M.TOTAL_ORDERS, M.AVERAGE_ORDER_VALUE, M.AVERAGE_DELIVERY_DAYS,
         M.LATE_DELIVERY_RATE, M.ON_TIME_RATE, M.FREIGHT_RATIO, M.TOTAL_CUSTOMERS, M.AVERAGE_REVIEW_SCORE,
@@ -80,6 +82,7 @@ def revenue_trend(w: Warehouse) -> DataFrame:
 
 
 def category_revenue_vs_volume(w: Warehouse) -> DataFrame:
+    """Revenue and items per category, each with its rank (ties share a rank)."""
     per = w.star("product").groupBy("ProductCategory").agg(
         F.sum("Price").alias("revenue"), F.count(F.lit(1)).alias("items"))
     return per.select("ProductCategory", "revenue", "items",
@@ -88,6 +91,7 @@ def category_revenue_vs_volume(w: Warehouse) -> DataFrame:
 
 
 def category_avg_price(w: Warehouse) -> DataFrame:
+    """Average item price and items per product category."""
     out = M.evaluate(w.star("product"), [M.AVERAGE_ITEM_PRICE, M.TOTAL_ITEMS], by=["ProductCategory"])
     return out.select("ProductCategory", F.col("avg_item_price").alias("avg_price"),
                       F.col("total_items").alias("items"))
@@ -134,6 +138,7 @@ def top_seller_city(w: Warehouse) -> DataFrame:
 
 
 def top_seller_city_by_state(w: Warehouse) -> DataFrame:
+    """Top seller city and its revenue within each seller state."""
     rows = w.star("seller").select(F.upper("SellerState").alias("SellerState"),
                                    F.lower("SellerCity").alias("_city"), "Price")
     per = rows.groupBy("SellerState", "_city").agg(F.sum("Price").alias("revenue"))
@@ -143,6 +148,7 @@ def top_seller_city_by_state(w: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------------- logistics
 
 def logistics_by_month(w: Warehouse) -> DataFrame:
+    """Delivery time, late and on-time rates, freight ratio, delivered counts and accuracy per month."""
     rows = w.star("date")
     out = M.evaluate(rows, [
         M.AVERAGE_DELIVERY_DAYS, M.LATE_DELIVERY_RATE, M.ON_TIME_RATE, M.FREIGHT_RATIO,
@@ -157,6 +163,7 @@ def logistics_by_month(w: Warehouse) -> DataFrame:
 
 
 def delivery_time_by_state(w: Warehouse) -> DataFrame:
+    """Average delivery days per customer state (case-insensitive)."""
     rows = w.star("customer").withColumn("CustomerState", F.upper("CustomerState"))
     return rows.groupBy("CustomerState").agg(
         F.avg(F.col("DeliveryDays").cast("double")).alias("avg_delivery_days"),
@@ -166,6 +173,7 @@ def delivery_time_by_state(w: Warehouse) -> DataFrame:
 
 
 def punctuality_trend(w: Warehouse) -> DataFrame:
+    """Items, late rate and on-time rate per purchase year and per month."""
     rows = w.star("date")
     agg = rows.rollup("Year", "Month").agg(
         F.count(F.lit(1)).alias("items"), *_delivery_aggs(), F.grouping_id().alias("_gid"))
@@ -191,6 +199,7 @@ def estimate_accuracy(w: Warehouse) -> DataFrame:
 
 
 def late_rate_top_categories(w: Warehouse, top: int = 10) -> DataFrame:
+    """Late delivery rate of the ten highest-revenue categories, ties kept."""
     per = w.star("product").groupBy("ProductCategory").agg(
         F.sum("Price").alias("revenue"), *_delivery_aggs())
     ranked = per.withColumn("revenue_rank", _rank_desc("revenue"))
@@ -217,6 +226,7 @@ def delivery_measures_by_flags(w: Warehouse) -> DataFrame:
 
 
 def seller_state_flows(w: Warehouse) -> DataFrame:
+    """Items, revenue, freight, delivery time and late rate from seller state to customer state."""
     rows = w.star("seller", "customer")
     agg = rows.groupBy(F.upper("SellerState").alias("SellerState"),
                        F.upper("CustomerState").alias("CustomerState")).agg(
@@ -228,6 +238,7 @@ def seller_state_flows(w: Warehouse) -> DataFrame:
 
 
 def seller_scorecard(w: Warehouse) -> DataFrame:
+    """Per seller: sales, freight share, punctuality, delivery time, satisfaction and rank in state."""
     rows = w.star("seller")
     agg = rows.groupBy("SellerId", "SellerState").agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("OrderId").alias("orders"),
@@ -249,6 +260,7 @@ DISTANCE_BANDS = ((0.0, "0-100"), (100.0, "100-500"), (500.0, "500-1000"), (1000
 
 
 def freight_by_distance(w: Warehouse) -> DataFrame:
+    """Freight, delivery days and late rate per great-circle distance band."""
     rows = w.star("seller", "customer").where(
         F.col("SellerLatitude").isNotNull() & F.col("SellerLongitude").isNotNull()
         & F.col("CustomerLatitude").isNotNull() & F.col("CustomerLongitude").isNotNull())
@@ -269,12 +281,14 @@ def freight_by_distance(w: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------------- satisfaction
 
 def review_distribution(w: Warehouse) -> DataFrame:
+    """Reviewed items per score and each score's share of reviewed items."""
     out = M.evaluate(w.fact, [M.REVIEWED_ITEMS, M.REVIEW_SCORE_SHARE], by=["ReviewScore"])
     return out.where(F.col("ReviewScore").isNotNull()).select(
         "ReviewScore", "reviewed_items", F.col("review_share").alias("share"))
 
 
 def review_share_by_state(w: Warehouse) -> DataFrame:
+    """Each score's share of reviewed items within each customer state."""
     rows = w.star("customer").withColumn("CustomerState", F.upper("CustomerState"))
     out = M.evaluate(rows, [M.REVIEWED_ITEMS, M.REVIEW_SCORE_SHARE], by=["CustomerState", "ReviewScore"])
     return out.where(F.col("ReviewScore").isNotNull()).select(
@@ -282,6 +296,7 @@ def review_share_by_state(w: Warehouse) -> DataFrame:
 
 
 def satisfaction_trend(w: Warehouse) -> DataFrame:
+    """Average review score and reviewed items per purchase year and per month."""
     agg = w.star("date").rollup("Year", "Month").agg(
         F.avg(F.col("ReviewScore").cast("double")).alias("avg_review_score"),
         F.count("ReviewScore").alias("reviewed_items"), F.grouping_id().alias("_gid"))
@@ -291,6 +306,7 @@ def satisfaction_trend(w: Warehouse) -> DataFrame:
 
 
 def delivery_vs_satisfaction(w: Warehouse) -> DataFrame:
+    """Average review score and reviewed items for each number of delivery days."""
     return w.fact.where(F.col("DeliveryDays").isNotNull()).groupBy("DeliveryDays").agg(
         F.avg(F.col("ReviewScore").cast("double")).alias("avg_review_score"),
         F.count("ReviewScore").alias("reviewed_delivered_items"),
@@ -298,6 +314,7 @@ def delivery_vs_satisfaction(w: Warehouse) -> DataFrame:
 
 
 def satisfaction_by_state(w: Warehouse) -> DataFrame:
+    """Average review score and delivery days per customer state."""
     rows = w.star("customer")
     return rows.groupBy(F.upper("CustomerState").alias("CustomerState")).agg(
         F.avg(F.col("ReviewScore").cast("double")).alias("avg_review_score"),
@@ -306,6 +323,7 @@ def satisfaction_by_state(w: Warehouse) -> DataFrame:
 
 
 def customer_measures_by_year(w: Warehouse) -> DataFrame:
+    """Customers, average review score and reviewed item counts per purchase year."""
     out = M.evaluate(w.star("date"), [M.TOTAL_CUSTOMERS, M.AVERAGE_REVIEW_SCORE, M.REVIEWED_ITEMS,
                                       M.REVIEWED_DELIVERED_ITEMS, M.TOTAL_ITEMS], by=["Year"])
     return out.select(
@@ -333,6 +351,7 @@ def filtered_kpis(w: Warehouse, year: int = 2018, state: str = "SP") -> DataFram
 # ---------------------------------------------------------------------- time series
 
 def peak_revenue_days(w: Warehouse, top: int = 10) -> DataFrame:
+    """The ten purchase days with the most revenue, ties kept."""
     per = w.star("date").groupBy("Date").agg(F.sum("Price").alias("revenue"),
                                              F.count_distinct("OrderId").alias("orders"))
     ranked = per.withColumn("revenue_rank", _rank_desc("revenue"))
@@ -340,6 +359,7 @@ def peak_revenue_days(w: Warehouse, top: int = 10) -> DataFrame:
 
 
 def running_revenue_ytd(w: Warehouse) -> DataFrame:
+    """Daily revenue with the running year-to-date total."""
     per = w.star("date").groupBy("Year", "Date").agg(F.sum("Price").alias("revenue"))
     ytd = Window.partitionBy("Year").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
     return per.select("Date", "revenue", F.sum("revenue").over(ytd).alias("ytd_revenue"))
@@ -359,6 +379,7 @@ def category_monthly_growth(w: Warehouse) -> DataFrame:
 
 
 def order_size_distribution(w: Warehouse) -> DataFrame:
+    """Orders, revenue and freight by the number of items in the order."""
     per_order = w.fact.groupBy("OrderId").agg(
         F.count(F.lit(1)).alias("items_per_order"), F.sum("Price").alias("revenue"),
         F.sum("FreightValue").alias("freight"),
