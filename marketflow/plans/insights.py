@@ -55,17 +55,31 @@ def cohort_retention(w: Warehouse) -> DataFrame:
 def purchase_sessions(orders: DataFrame, customers: DataFrame, gap_hours: float = 24.0) -> DataFrame:
     """Each person's orders, in purchase-time order, split into sessions
     where the gap to the previous order exceeds ``gap_hours``; sessions of
-    two or more orders are returned."""
+    two or more orders are returned.
+
+    Orders are first counted per (person, slot), where slots are
+    consecutive time intervals as long as the gap; that aggregation combines
+    map-side, so an account with a huge share of the orders is reduced in
+    the tasks that read it.  Two orders in one slot are less than a gap
+    apart, so only a slot's first order can start a session and all orders
+    of a slot share one session.  The per-person window therefore runs over
+    slot summaries, whose number is bounded by the time span divided by the
+    gap, not by the order volume.
+    """
+    gap = int(gap_hours * 3600)
     o = orders.select("customer_id", F.col("order_purchase_timestamp").alias("ts")).where(F.col("ts").isNotNull())
     c = customers.select("customer_id", "customer_unique_id").where(F.col("customer_unique_id").isNotNull())
-    rows = o.join(c, "customer_id").select("customer_unique_id", "ts")
-    w = Window.partitionBy("customer_unique_id").orderBy("ts")
-    gap = F.timestamp_diff("SECOND", F.lag("ts").over(w), F.col("ts"))
-    starts = rows.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(int(gap_hours * 3600))), 1).otherwise(0))
-    sessions = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per = sessions.groupBy("customer_unique_id", "_session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("orders"))
+    secs = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("ts"))
+    slots = o.join(c, "customer_id").groupBy("customer_unique_id", F.floor(secs / gap).alias("_slot")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    w = Window.partitionBy("customer_unique_id").orderBy("_slot")
+    prev = F.lag("_last").over(w)
+    starts = slots.withColumn(
+        "_start", F.when(prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("_first")) > gap), F.col("_first")))
+    owned = starts.withColumn(
+        "session_start", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    per = owned.groupBy("customer_unique_id", "session_start").agg(
+        F.max("_last").alias("session_end"), F.sum("_n").alias("orders"))
     return per.where(F.col("orders") >= 2).select("customer_unique_id", "session_start", "session_end", "orders")
 
 

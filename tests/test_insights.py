@@ -25,3 +25,36 @@ def test_comment_profile_counts_trimmed_text(spark):
             for i, c in enumerate(["ok", " \t\r\n", None, "👍🏽!"])]
     r = review_comment_profile(table(spark, "order_reviews", rows)).first()
     assert (r.reviews, r.with_comment, r.max_comment_chars, r.avg_comment_chars) == (4, 2, 3, 2.5)
+
+
+def test_sessions_match_brute_force_with_a_hot_account(spark):
+    import random
+
+    random.seed(21)
+    base = dt.datetime(2017, 1, 1)
+    times = {"hot": [base + dt.timedelta(hours=random.choice([0, 6, 24, 30, 49, 200]) * i / 3) for i in range(400)],
+             "a": [base, base + dt.timedelta(hours=24), base + dt.timedelta(hours=48, seconds=1),
+                   base + dt.timedelta(hours=48, seconds=1)],
+             "b": [base + dt.timedelta(days=d) for d in (0, 2, 4)]}
+    rows, custs, i = [], [], 0
+    for person, ts in times.items():
+        for t in ts:  # made-up orders, one customer record per order
+            rows.append({"order_id": f"o{i}", "customer_id": f"c{i}", "order_purchase_timestamp": t.strftime("%Y-%m-%d %H:%M:%S")})
+            custs.append({"customer_id": f"c{i}", "customer_unique_id": person})
+            i += 1
+    orders = clean_table(table(spark, "shop_orders", rows), SILVER_SPECS["orders"])
+    got = sorted((r.customer_unique_id, r.session_start, r.session_end, r.orders)
+                 for r in purchase_sessions(orders, table(spark, "shop_customers", custs)).collect())
+    expected = []
+    for person, ts in times.items():
+        ts = sorted(ts)
+        start, last, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if (t - last).total_seconds() > 24 * 3600:
+                if n >= 2:
+                    expected.append((person, start, last, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        if n >= 2:
+            expected.append((person, start, last, n))
+    assert got == sorted(expected)
