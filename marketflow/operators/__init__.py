@@ -6,6 +6,6 @@ nothing whole on the driver or in a single task.
 """
 
 from marketflow.operators.dedupe import dedupe_smallest, smallest_first, first_per_group, nulls_last
-from marketflow.operators.keys import dense_key
+from marketflow.operators.keys import dense_key, rank_within
 
-__all__ = ["dedupe_smallest", "smallest_first", "first_per_group", "nulls_last", "dense_key"]
+__all__ = ["dedupe_smallest", "smallest_first", "first_per_group", "nulls_last", "dense_key", "rank_within"]

@@ -52,3 +52,43 @@ def dense_key(df: DataFrame, key: str, name: str,
     numbered = ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + index + 1).cast("bigint"))
     return numbered.drop("_part", "_offset", "_pos")
+
+
+def rank_within(df: DataFrame, group: str, value: str, name: str,
+                single_partition_rows: int = SINGLE_PARTITION_ROWS,
+                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``name`` = 1 + the number of rows of the same ``group`` with a
+    strictly larger ``value`` (rank with gaps, largest first; NULL values
+    rank last).
+
+    When the largest group is proven small (checked by a per-group count)
+    an ordinary window ranks each group in one task.  Otherwise rows are
+    range-partitioned on (group, value descending), sorted and checkpointed;
+    a row's position in its group is its position in the partition plus the
+    rows of its group in earlier partitions (a table with one row per
+    partition and group), and tied rows take the first position of their
+    value, found by a map-side-combined aggregation.
+    """
+    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    order = F.col(value).desc_nulls_last()
+    if largest <= single_partition_rows:
+        return df.withColumn(name, F.rank().over(Window.partitionBy(group).orderBy(order)).cast("int"))
+
+    n_ranges = -(-df.count() // rows_per_range)
+    ranged = cut_lineage(df.repartitionByRange(n_ranges, F.col(group), order).sortWithinPartitions(group, order)
+                         .withColumn("_pos", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_pos"), _POSITION_BITS)
+    index = F.col("_pos") - F.shiftleft(part, _POSITION_BITS)
+    stats = ranged.groupBy(part.alias("_part"), F.col(group)).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(index).alias("_first"))
+    # One row per (partition, group): at most partitions + groups rows, so
+    # adaptive execution decides whether to broadcast it.
+    stats = stats.select(F.col("_part").alias("_sp"), F.col(group).alias("_sg"), "_first", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    same = (part == F.col("_sp")) & F.col(group).eqNullSafe(F.col("_sg"))
+    placed = ranged.join(stats, same).drop("_sp", "_sg").withColumn(
+        "_in_group", F.col("_offset") + index - F.col("_first"))
+    ties = placed.groupBy(F.col(group).alias("_g"), F.col(value).alias("_v")).agg(F.min("_in_group").alias("_tie"))
+    out = placed.join(ties, F.col(group).eqNullSafe(F.col("_g")) & F.col(value).eqNullSafe(F.col("_v"))).drop("_g", "_v")
+    return out.withColumn(name, (F.col("_tie") + 1).cast("int")).drop("_offset", "_first", "_in_group", "_tie", "_pos")

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marketflow.functions import complement_rate, haversine_km, ratio, sentence_case
+from marketflow.operators import rank_within
 from marketflow.plans import measures as M
 from marketflow.plans.warehouse import Warehouse
 
@@ -245,13 +246,12 @@ def seller_scorecard(w: Warehouse) -> DataFrame:
         F.sum("Price").alias("revenue"), F.sum("FreightValue").alias("_freight"),
         F.avg(F.col("DeliveryDays").cast("double")).alias("avg_delivery_days"),
         F.avg(F.col("ReviewScore").cast("double")).alias("avg_review_score"), *_delivery_aggs())
-    agg = agg.withColumn("_state", F.upper("SellerState"))
-    return agg.select(
+    ranked = rank_within(agg.withColumn("_state", F.upper("SellerState")), "_state", "revenue", "state_rank")
+    return ranked.select(
         "SellerId", "SellerState", "items", "orders", "revenue",
         ratio(F.col("_freight"), F.col("revenue") + F.col("_freight")).alias("freight_ratio"),
         _late_rate(F.col("_late"), F.col("_delivered")).alias("late_rate"),
-        "avg_delivery_days", "avg_review_score",
-        _rank_desc("revenue", ["_state"]).alias("state_rank"),
+        "avg_delivery_days", "avg_review_score", "state_rank",
     )
 
 

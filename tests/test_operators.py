@@ -64,3 +64,19 @@ def test_heavy_hitters_against_exact_counts(spark):
     assert {k for k, v in exact.items() if v >= 0.01 * n} <= set(got)
     assert all(exact[k] >= 0.005 * n for k in got)
     assert all(abs(got[k] - exact[k]) <= 0.001 * n for k in got)
+
+
+def test_rank_within_matches_window_rank_on_both_paths(spark):
+    from marketflow.operators import rank_within
+
+    random.seed(8)
+    # Made-up groups: one holds most rows; values repeat to create ties, some are NULL.
+    rows = [("big" if random.random() < 0.7 else random.choice(["x", "y", None]),
+             random.choice([None, *range(40)]), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    expected = {r.id: r.r for r in df.withColumn("r", F.rank().over(w)).collect()}
+    small = {r.id: r.r for r in rank_within(df, "g", "v", "r").collect()}
+    ranged = {r.id: r.r for r in rank_within(df, "g", "v", "r", single_partition_rows=50, rows_per_range=170).collect()}
+    assert small == expected
+    assert ranged == expected
