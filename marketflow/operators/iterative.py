@@ -1,19 +1,23 @@
-"""Helpers for iterative DataFrame algorithms.
+"""Helpers for iterative and multi-pass DataFrame algorithms.
 
-Each round's small state table is checkpointed to the shared checkpoint
-folder, which cuts the lineage so that neither plan size nor recovery cost
-grows with the number of rounds, and lets a lost executor recompute only
-the current round.
+``cut_lineage`` writes a DataFrame as a Parquet table under the shared work
+folder (``spark.checkpoint.dir``) and continues from the stored table.  That
+cuts the lineage, so neither plan size nor recovery cost grows with the
+number of rounds, a lost executor only recomputes the current round, and
+every later reader sees exactly the same rows.  Values that depend on the
+physical layout (such as row positions) must be stored as columns before
+the cut, as they are here.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketflow.sources.store import work_root
+from marketflow.sources.store import new_run_dir
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and continue from there."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` in the shared work folder and continue from the stored copy."""
+    path = new_run_dir(df.sparkSession, "marketflow/lineage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -56,6 +56,16 @@ def fixed_layout(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
+def fit_and_store(pipe: Pipeline, train: DataFrame, path: str) -> PipelineModel:
+    """Fit, save, and return the saved pipeline as loaded back from storage.
+
+    Scoring with the stored model is what a later job would do anyway, and
+    a loaded model carries no training summary (which holds the session
+    and must not travel with the scoring tasks)."""
+    pipe.fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def order_features(w: Warehouse) -> DataFrame:
     """One row per fact order: purchase-time facts (calendar, promised
     lead time, places, distance, basket) and delivery outcomes."""
@@ -100,7 +110,7 @@ def _classifier(frame: DataFrame, numeric: list[str], categorical: list[str], la
     ])
     train = fixed_layout(data.where(F.col("Date") < F.lit(cutoff)), "OrderId")
     test = data.where(F.col("Date") >= F.lit(cutoff))
-    model = pipe.fit(train)
+    model = fit_and_store(pipe, train, model_path)
     # Distributed training merges partial sums in task-completion order, so
     # coefficients can differ in the last bits between runs; six decimals
     # keep reruns identical.
@@ -110,7 +120,6 @@ def _classifier(frame: DataFrame, numeric: list[str], categorical: list[str], la
     auc = BinaryClassificationEvaluator(rawPredictionCol=out, labelCol="label",
                                         metricName="areaUnderROC").evaluate(scored)
     log.info("%s test AUC: %.4f", out, auc)
-    model.write().overwrite().save(model_path)
     HadoopFS(frame.sparkSession).write_text(f"{model_path}.metrics.json", json.dumps({"test_auc": auc}))
     return scored.select("OrderId", out)
 
@@ -150,12 +159,12 @@ def freight_value_model(w: Warehouse, model_path: str, cutoff: dt.date = CUTOFF)
         VectorAssembler(inputCols=feats, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=SEED, maxBins=64),
     ])
-    model = pipe.fit(fixed_layout(rows.where(F.col("Date") < F.lit(cutoff)), "OrderId", "OrderItemID"))
+    model = fit_and_store(pipe, fixed_layout(rows.where(F.col("Date") < F.lit(cutoff)), "OrderId", "OrderItemID"),
+                          model_path)
     scored = cut_lineage(model.transform(rows.where(F.col("Date") >= F.lit(cutoff))).select(
         "OrderId", "OrderItemID", "label", F.round("prediction", 6).alias("predicted_freight")))
     r2 = RegressionEvaluator(predictionCol="predicted_freight", labelCol="label", metricName="r2").evaluate(scored)
     log.info("freight test R-squared: %.4f", r2)
-    model.write().overwrite().save(model_path)
     HadoopFS(rows.sparkSession).write_text(f"{model_path}.metrics.json", json.dumps({"test_r2": r2}))
     return scored.select("OrderId", "OrderItemID", "predicted_freight")
 
