@@ -420,3 +420,5 @@ def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 seller_cohort_retention = _on_warehouse(_in.seller_cohort_retention, "seller_cohort_retention")
+state_pair_freight_index = _on_warehouse(_an.state_pair_freight_index, "state_pair_freight_index")
+repeat_buyer_basket_overlap = _on_warehouse(_in.repeat_buyer_basket_overlap, "repeat_buyer_basket_overlap")

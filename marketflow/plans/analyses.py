@@ -387,3 +387,44 @@ def order_size_distribution(w: Warehouse) -> DataFrame:
     return per_order.groupBy("items_per_order").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"),
         F.sum("freight").alias("freight"), F.count_if("_repeat").alias("repeat_product_orders"))
+
+
+# ---------------------------------------------------------------------- shipping cost drift
+
+def state_pair_freight_index(w: Warehouse) -> DataFrame:
+    """Freight per kilogram and per 100 km for each seller-state to
+    customer-state lane, month by month, and each month's freight per
+    kilogram as a multiple of the lane's first month that had one.
+
+    Rates are ratios of sums (total freight over total weight or total
+    distance of the items that carry that measure), so a few very light
+    or very near items do not dominate.  The items are summed per lane
+    and month first, with map-side partial aggregation; the window that
+    finds a lane's first month then runs over those summaries, whose
+    number per lane is bounded by the number of months, not by the items.
+    """
+    rows = w.star("date", "seller", "customer", "product").select(
+        F.upper("SellerState").alias("seller_state"), F.upper("CustomerState").alias("customer_state"),
+        F.trunc("Date", "month").alias("month"),
+        F.col("FreightValue").cast("double").alias("freight"),
+        (F.col("ProductWeightG").cast("double") / 1000.0).alias("kg"),
+        haversine_km(F.col("SellerLatitude"), F.col("SellerLongitude"),
+                     F.col("CustomerLatitude"), F.col("CustomerLongitude")).alias("km"))
+    weighed = F.col("kg") > 0
+    located = F.col("km").isNotNull()
+    per = rows.groupBy("seller_state", "customer_state", "month").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("freight").alias("freight"),
+        F.sum(F.when(weighed, F.col("freight"))).alias("_freight_weighed"),
+        F.sum(F.when(weighed, F.col("kg"))).alias("weight_kg"),
+        F.sum(F.when(located, F.col("freight"))).alias("_freight_located"),
+        F.sum(F.when(located, F.col("km"))).alias("distance_km"))
+    per = per.withColumns({
+        "freight_per_kg": ratio(F.col("_freight_weighed"), F.col("weight_kg")),
+        "freight_per_100km": ratio(F.col("_freight_located"), F.col("distance_km") / 100.0)})
+    lane = Window.partitionBy("seller_state", "customer_state").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    base = F.first("freight_per_kg", ignorenulls=True).over(lane)
+    return per.select("seller_state", "customer_state", "month", "items", "freight", "weight_kg",
+                      "freight_per_kg", "distance_km", "freight_per_100km",
+                      ratio(F.col("freight_per_kg"), base).alias("freight_per_kg_index"))

@@ -14,10 +14,11 @@ from marketflow.functions import ratio
 from marketflow.plans.warehouse import Warehouse
 
 
-def _person_rows(w: Warehouse) -> DataFrame:
-    """Fact rows with the purchase date and the buyer's person id."""
+def _person_rows(w: Warehouse, *dims: str) -> DataFrame:
+    """Fact rows with the purchase date, the attributes of ``dims`` and the
+    buyer's person id."""
     persons = w.silver["customers"].select(F.col("customer_id").alias("CustomerId"), "customer_unique_id")
-    return (w.star("date").join(w.dim_customer.select("CustomerKey", "CustomerId"), "CustomerKey")
+    return (w.star("date", *dims).join(w.dim_customer.select("CustomerKey", "CustomerId"), "CustomerKey")
             .join(persons, "CustomerId"))
 
 
@@ -226,3 +227,44 @@ def seller_cohort_retention(w: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("active"))
     return per.join(sizes, "cohort").select("cohort", "months_since", "active", "cohort_size",
                                             (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+def repeat_buyer_basket_overlap(w: Warehouse) -> DataFrame:
+    """For persons with two or more orders: per product category of their
+    first order, how many such persons there are and how many bought that
+    category again in a later order; the row with a NULL category counts
+    each person once, as a repeater if any first-order category came back.
+
+    The first order is the earliest purchase time (the smaller order id on
+    a tie).  Products without a known category are left out, since an
+    unknown category cannot be said to repeat; a person whose first order
+    holds no known category is therefore not counted.  Every step is a keyed
+    aggregation or join: orders are reduced per person with map-side
+    partial aggregation (a person holding a large share of all orders is
+    reduced in the tasks that read it), and categories are compared as
+    (person, category) pairs, never as one collected list per person.
+    """
+    orders = w.silver["orders"].select(F.col("order_id").alias("OrderId"),
+                                       F.col("order_purchase_timestamp").alias("ts"))
+    pairs = _person_rows(w, "product").select("customer_unique_id", "OrderId", "ProductCategory").distinct()
+    items = pairs.where(F.col("ProductCategory") != "unknown")
+    per_order = pairs.select("customer_unique_id", "OrderId").distinct().join(orders, "OrderId")
+    firsts = per_order.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min(F.struct("ts", "OrderId")).getField("OrderId").alias("first_order")).where(F.col("orders") >= 2)
+    tagged = items.join(firsts, "customer_unique_id").withColumn(
+        "is_first", F.col("OrderId") == F.col("first_order"))
+    first_cats = tagged.where("is_first").select("customer_unique_id", "ProductCategory").distinct()
+    later_cats = (tagged.where(~F.col("is_first")).select("customer_unique_id", "ProductCategory")
+                  .distinct().withColumn("again", F.lit(1)))
+    flags = first_cats.join(later_cats, ["customer_unique_id", "ProductCategory"], "left").select(
+        "customer_unique_id", "ProductCategory", F.coalesce("again", F.lit(0)).alias("again"))
+    by_category = flags.groupBy("ProductCategory").agg(
+        F.count(F.lit(1)).alias("repeat_persons"), F.sum("again").alias("repeaters"))
+    overall = (flags.groupBy("customer_unique_id").agg(F.max("again").alias("again"))
+               .agg(F.count(F.lit(1)).alias("repeat_persons"), F.sum("again").alias("repeaters"))
+               .where(F.col("repeat_persons") > 0)
+               .select(F.lit(None).cast("string").alias("ProductCategory"), "repeat_persons", "repeaters"))
+    return by_category.unionByName(overall).select(
+        "ProductCategory", "repeat_persons", F.col("repeaters").cast("long").alias("repeaters"),
+        ratio(F.col("repeaters"), F.col("repeat_persons")).alias("share"))
