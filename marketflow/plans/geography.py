@@ -42,8 +42,8 @@ def robust_centroids(geo: DataFrame, radius_km: float = 50.0, max_steps: int = 2
     changes, when a step keeps nothing (the previous centre stays), or
     after ``max_steps``.
 
-    Each step is one scan of the rows against a broadcast table of the
-    zips still moving; kept-set changes are detected by counting rows whose
+    Each step is one scan of the rows joined to the state of the zips
+    still moving; kept-set changes are detected by counting rows whose
     membership differs between the current and the previous centre.
     """
     rows = cut_lineage(winning_rows(geo))
@@ -60,7 +60,10 @@ def robust_centroids(geo: DataFrame, radius_km: float = 50.0, max_steps: int = 2
         near = haversine_km(F.col("r.lat"), F.col("r.lng"), F.col("s.lat"), F.col("s.lng")) <= radius_km
         near_prev = F.when(F.col("s.prev_lat").isNull(), F.lit(True)).otherwise(
             haversine_km(F.col("r.lat"), F.col("r.lng"), F.col("s.prev_lat"), F.col("s.prev_lng")) <= radius_km)
-        step = rows.alias("r").join(F.broadcast(active.alias("s")), F.col("r.zip") == F.col("s.zip")).groupBy(
+        # No broadcast hint: the state has a row per zip, so adaptive
+        # execution broadcasts it only when its measured size is small and
+        # otherwise shuffles both sides, splitting a skewed zip's partition.
+        step = rows.alias("r").join(active.alias("s"), F.col("r.zip") == F.col("s.zip")).groupBy(
             F.col("r.zip").alias("zip")).agg(
             F.count_if(near).alias("k"),
             F.avg(F.when(near, F.col("r.lat"))).alias("m_lat"),

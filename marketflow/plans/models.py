@@ -228,12 +228,14 @@ def category_demand_forecast(w: Warehouse, history_months: int = 12) -> DataFram
     monthly = w.star("product", "date").groupBy("ProductCategory", "Year", "Month").agg(
         F.count(F.lit(1)).alias("items")).withColumn("t", F.col("Year") * 12 + F.col("Month") - 1)
     last = monthly.agg(F.max("t").alias("last_t")).withColumn("_one", F.lit(1))
-    cats = monthly.select("ProductCategory").distinct()
-    months = last.select(F.explode(F.sequence(F.col("last_t") - history_months + 1, F.col("last_t"))).alias("t"))
-    grid = cats.crossJoin(F.broadcast(months))
+    # Each category gets the last ``history_months`` months as generated
+    # rows, so months without sales take part in the fit as 0.
+    grid = monthly.select("ProductCategory").distinct().withColumn("_one", F.lit(1)).join(
+        F.broadcast(last), "_one").select(
+        "ProductCategory", "last_t",
+        F.explode(F.sequence(F.col("last_t") - history_months + 1, F.col("last_t"))).alias("t"))
     h = grid.join(monthly.select("ProductCategory", "t", "items"), ["ProductCategory", "t"], "left").fillna(
-        0, subset=["items"]).withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one").withColumn(
-        "x", F.col("t") - F.col("last_t"))
+        0, subset=["items"]).withColumn("x", F.col("t") - F.col("last_t"))
     s = h.groupBy("ProductCategory").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("items").alias("sy"),
         F.sum(F.col("x") * F.col("items")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
