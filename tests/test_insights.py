@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from marketflow.plans import insights
 from marketflow.plans.insights import purchase_sessions, review_comment_profile
 from marketflow.plans.silver import SILVER_SPECS, clean_table
-from tests.rawdata import table
+from marketflow.plans.warehouse import Warehouse
+from tests.rawdata import marketplace, table
 
 
 def test_sessions_split_on_gaps_over_a_day(spark):
@@ -58,3 +60,33 @@ def test_sessions_match_brute_force_with_a_hot_account(spark):
         if n >= 2:
             expected.append((person, start, last, n))
     assert got == sorted(expected)
+
+
+def test_repeat_buyers_compare_later_orders_with_the_first(spark):
+    # Made-up orders: u1 has two accounts and a tie on its first purchase time,
+    # u5 has a tie broken by the smaller order id, u3 bought once and u4's
+    # first order holds only a product without a category.
+    orders = [("o1", "c1", "2017-03-01 10:00:00"), ("o2", "c2", "2017-03-01 10:00:00"),
+              ("o3", "c1", "2017-04-01 10:00:00"), ("o4", "c3", "2017-05-01 10:00:00"),
+              ("o5", "c3", "2017-06-01 10:00:00"), ("o6", "c4", "2017-06-01 10:00:00"),
+              ("o7", "c5", "2017-03-01 10:00:00"), ("o8", "c5", "2017-04-01 10:00:00"),
+              ("o10", "c6", "2017-03-01 10:00:00"), ("o9", "c6", "2017-03-01 10:00:00"),
+              ("o11", "c6", "2017-05-01 10:00:00")]
+    items = [("o1", "p1"), ("o1", "p2"), ("o2", "p3"), ("o3", "p1"), ("o4", "p3"), ("o5", "p1"), ("o6", "p1"),
+             ("o7", "p2"), ("o8", "p2"), ("o10", "p3"), ("o9", "p1"), ("o11", "p3")]
+    persons = {"c1": "u1", "c2": "u1", "c3": "u2", "c4": "u3", "c5": "u4", "c6": "u5"}
+    w = Warehouse(spark, marketplace(
+        spark,
+        shop_orders=[{"order_id": o, "customer_id": c, "order_purchase_timestamp": t,
+                      "order_approved_at": t, "order_delivered_carrier_date": None,
+                      "order_delivered_customer_date": None, "order_status": "shipped",
+                      "order_estimated_delivery_date": "2017-07-01 00:00:00"} for o, c, t in orders],
+        order_items=[{"order_id": o, "order_item_id": 1, "product_id": p, "seller_id": "s1"} for o, p in items],
+        shop_customers=[{"customer_id": c, "customer_unique_id": u} for c, u in persons.items()],
+        shop_products=[{"product_id": "p1"}, {"product_id": "p2", "product_category_name": None},
+                       {"product_id": "p3", "product_category_name": "brinquedos"}],
+        category_translation=[{"product_category_name": "cama", "product_category_name_english": "bed"},
+                              {"product_category_name": "brinquedos", "product_category_name_english": "toys"}]))
+    got = {r.ProductCategory: (r.repeat_persons, r.repeaters, r.share)
+           for r in insights.repeat_buyer_basket_overlap(w).collect()}
+    assert got == {"bed": (1, 1, 1.0), "toys": (2, 1, 0.5), None: (3, 2, 2 / 3)}
