@@ -252,13 +252,12 @@ def repeat_buyer_basket_overlap(w: Warehouse) -> DataFrame:
     firsts = per_order.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.min(F.struct("ts", "OrderId")).getField("OrderId").alias("first_order")).where(F.col("orders") >= 2)
-    tagged = items.join(firsts, "customer_unique_id").withColumn(
-        "is_first", F.col("OrderId") == F.col("first_order"))
-    first_cats = tagged.where("is_first").select("customer_unique_id", "ProductCategory").distinct()
-    later_cats = (tagged.where(~F.col("is_first")).select("customer_unique_id", "ProductCategory")
-                  .distinct().withColumn("again", F.lit(1)))
-    flags = first_cats.join(later_cats, ["customer_unique_id", "ProductCategory"], "left").select(
-        "customer_unique_id", "ProductCategory", F.coalesce("again", F.lit(0)).alias("again"))
+    # One aggregation per (person, category) says whether the category is
+    # in the first order and whether it is in a later one.
+    is_first = F.col("OrderId") == F.col("first_order")
+    flags = items.join(firsts, "customer_unique_id").groupBy("customer_unique_id", "ProductCategory").agg(
+        F.max(is_first.cast("int")).alias("in_first"),
+        F.max((~is_first).cast("int")).alias("again")).where(F.col("in_first") == 1)
     by_category = flags.groupBy("ProductCategory").agg(
         F.count(F.lit(1)).alias("repeat_persons"), F.sum("again").alias("repeaters"))
     overall = (flags.groupBy("customer_unique_id").agg(F.max("again").alias("again"))
