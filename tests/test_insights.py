@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from marketflow.plans import insights
+import pytest
+
+from marketflow.plans import analyses, insights
 from marketflow.plans.insights import purchase_sessions, review_comment_profile
 from marketflow.plans.silver import SILVER_SPECS, clean_table
 from marketflow.plans.warehouse import Warehouse
@@ -90,3 +93,35 @@ def test_repeat_buyers_compare_later_orders_with_the_first(spark):
     got = {r.ProductCategory: (r.repeat_persons, r.repeaters, r.share)
            for r in insights.repeat_buyer_basket_overlap(w).collect()}
     assert got == {"bed": (1, 1, 1.0), "toys": (2, 1, 0.5), None: (3, 2, 2 / 3)}
+
+
+def test_lane_freight_rates_and_index_against_first_weighed_month(spark):
+    # Made-up lane from a seller in SP to a buyer in RJ: January's only product
+    # has no weight, March adds a zero-weight item that counts as an item but
+    # not as weight.
+    orders = [("o1", "2017-01-10 10:00:00"), ("o2", "2017-02-10 10:00:00"), ("o3", "2017-03-10 10:00:00"),
+              ("o4", "2017-03-11 10:00:00")]
+    items = [("o1", "pn", 7.0), ("o2", "p1", 10.0), ("o3", "p2", 40.0), ("o4", "p0", 5.0)]
+    w = Warehouse(spark, marketplace(
+        spark,
+        shop_orders=[{"order_id": o, "customer_id": "c1", "order_purchase_timestamp": t, "order_approved_at": t}
+                     for o, t in orders],
+        order_items=[{"order_id": o, "product_id": p, "seller_id": "s1", "freight_value": f} for o, p, f in items],
+        shop_customers=[{"customer_id": "c1", "customer_unique_id": "u1", "customer_zip_code_prefix": 20000,
+                         "customer_city": "rio de janeiro", "customer_state": "RJ"}],
+        shop_products=[{"product_id": "pn", "product_weight_g": None}, {"product_id": "p1", "product_weight_g": 1000},
+                       {"product_id": "p2", "product_weight_g": 2000}, {"product_id": "p0", "product_weight_g": 0}],
+        geolocation=[{"geolocation_zip_code_prefix": 1000},
+                     {"geolocation_zip_code_prefix": 20000, "geolocation_lat": -22.9, "geolocation_lng": -43.2,
+                      "geolocation_city": "rio de janeiro", "geolocation_state": "RJ"}]))
+    lat1, lng1, lat2, lng2 = map(math.radians, (-23.5, -46.6, -22.9, -43.2))
+    km = 2 * 6371.0 * math.asin(math.sqrt(math.sin((lat2 - lat1) / 2) ** 2
+                                          + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2))
+    got = {r.month: r for r in analyses.state_pair_freight_index(w).collect()}
+    assert {(r.seller_state, r.customer_state) for r in got.values()} == {("SP", "RJ")}
+    jan, feb, mar = got[dt.date(2017, 1, 1)], got[dt.date(2017, 2, 1)], got[dt.date(2017, 3, 1)]
+    assert (jan.items, jan.weight_kg, jan.freight_per_kg, jan.freight_per_kg_index) == (1, None, None, None)
+    assert (feb.freight_per_kg, feb.freight_per_kg_index) == (10.0, 1.0)
+    assert (mar.items, mar.freight, mar.weight_kg, mar.freight_per_kg, mar.freight_per_kg_index) == \
+        (2, 45.0, 2.0, 20.0, 2.0)
+    assert mar.freight_per_100km == pytest.approx(45.0 / (2 * km / 100.0), rel=1e-9)
