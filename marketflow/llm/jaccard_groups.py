@@ -59,11 +59,10 @@ def _shared_least(n: int) -> int:
 
 
 def profile(docs: DataFrame, width: int) -> DataFrame:
-    """Per document (``_id``, ``_text``) its set's number ``set_id``, size ``n`` and
-    smallest token ``family``; and, in rows without a set, the tokens that many
-    documents of a slice share, with their ``count``."""
-    schema = docs.select("_id").schema.add("set_id", "long").add("n", "long").add("family", "long").add(
-        "token", "long").add("count", "long")
+    """Per document (``_id``, ``_text``) its set's number ``set_id`` and size ``n``; and,
+    in rows without a set, the tokens that many documents of a slice share, with
+    their ``count``."""
+    schema = docs.select("_id").schema.add("set_id", "long").add("n", "long").add("token", "long").add("count", "long")
 
     def run(batches):
         for part in _sliced(batches, "_text"):
@@ -75,7 +74,6 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
                 pa.concat_arrays([part.column("_id"), pa.nulls(len(blank), part.column("_id").type)]),
                 pa.array([_set_id(s) if len(s) else None for s in sets] + blank, pa.int64()),
                 pa.array([len(s) for s in sets] + blank, pa.int64()),
-                pa.array([int(s[:1].view(np.int64)[0]) if len(s) else None for s in sets] + blank, pa.int64()),
                 pa.concat_arrays([pa.nulls(len(sets), pa.int64()), pa.array(found, pa.int64())]),
                 pa.concat_arrays([pa.nulls(len(sets), pa.int64()), pa.array(counts, pa.int64())])], names=schema.names)
 
@@ -200,27 +198,30 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
         F.col("n") > max(20, n_docs // COMMON)).select("token").toPandas()["token"].to_numpy(np.int64)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, n_tokens // 4_000_000)
-    matrix = shared_tokens(source, np.sort(common.view(np.uint64)), width, percent, buckets)
-
-    # Sets with the same smallest token form a family; large families are split into groups.
-    sets = profiles.where("n > 0").groupBy("set_id").agg(
-        F.min("_id").alias("_id"), F.first("n").alias("n"), F.first("family").alias("family"))
-    parts = sets.groupBy("family").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
-    sets = cut_lineage(sets.join(parts, "family").withColumn(
+    matrix = cut_lineage(shared_tokens(source, np.sort(common.view(np.uint64)), width, percent, buckets))
+
+    # Sets gather around the smallest set that shares enough tokens; large families are split into groups.
+    sets = profiles.where("n > 0").groupBy("set_id").agg(F.min("_id").alias("_id"), F.first("n").alias("n"))
+    leaders = matrix.groupBy("token").agg(F.min("set_id").alias("leader"))
+    near = matrix.join(leaders, "token").groupBy("set_id", "leader").agg(F.count(F.lit(1)).alias("shared"))
+    families = near.join(sets, "set_id").groupBy("set_id", "_id", "n").agg(F.coalesce(
+        F.min(F.when(F.col("shared") >= 1 + F.floor(F.col("n") / 16), F.col("leader"))), "set_id").alias("family"))
+    parts = families.groupBy("family").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
+    grouped = cut_lineage(families.join(parts, "family").withColumn(
         "grp", F.xxhash64("family", F.pmod("set_id", F.col("parts")))).drop("family", "parts"))
 
-    cells = matrix.join(sets, "set_id").groupBy("token", "grp").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    cells = matrix.join(grouped, "set_id").groupBy("token", "grp").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     cells = cut_lineage(cells)
     x, y = (cells.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("grp", "least", "most")]) for s in "xy")
     pairs = x.join(y, "token").where("grp_x < grp_y").groupBy("grp_x", "grp_y").agg(
         F.count(F.lit(1)).alias("shared"), F.min(F.least("least_x", "least_y")).alias("least"))
     pairs = pairs.where(F.col("shared") >= 1 + F.floor(F.col("least") / 16)).select("grp_x", "grp_y")
-    own = sets.groupBy("grp").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select(
+    own = grouped.groupBy("grp").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select(
         F.col("grp").alias("grp_x"), F.lit(None).cast("long").alias("grp_y"))
     pairs = cut_lineage(pairs.unionByName(own))
 
     opened = pairs.select(F.explode(F.array("grp_x", "grp_y")).alias("grp")).where("grp IS NOT NULL").distinct()
-    members = cut_lineage(_contents(source, sets.join(opened, "grp", "left_semi"), width))
+    members = cut_lineage(_contents(source, grouped.join(opened, "grp", "left_semi"), width))
     groups = members.groupBy("grp").agg(F.collect_list(F.struct("set_id", "tokens")).alias("members"))
     both = pairs.join(groups.select(F.col("grp").alias("grp_x"), F.col("members").alias("x")), "grp_x").join(
         groups.select(F.col("grp").alias("grp_y"), F.col("members").alias("y")), "grp_y", "left")
