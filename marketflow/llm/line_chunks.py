@@ -83,8 +83,10 @@ def _without(marked: DataFrame, columns: list[str], text: str) -> DataFrame:
     rest = F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(F.array_join(
         F.transform(F.filter("_chunks", lambda c, k: ~taken(k)), lambda c: c["body"]), "\n"))
     removed = F.aggregate(F.filter("_chunks", lambda c, k: taken(k)), F.lit(0), lambda n, c: n + c["n_lines"])
-    return with_chunks(marked, text).select(
-        *[rest.alias(c) if c == text else F.col(c) for c in columns], removed.alias("n_removed"))
+    # A generator keeps Spark from copying the whole chunking into filters on the result.
+    others = [F.col(c) for c in columns if c != text]
+    both = F.inline_outer(F.array(F.struct(rest.alias(text), removed.alias("n_removed"))))
+    return with_chunks(marked, text).select(*others, both).select(*columns, "n_removed")
 
 
 def dedupe_corpus_lines(spark: SparkSession, source_dir: str) -> DataFrame:
