@@ -12,7 +12,7 @@ from marketflow.functions.text import (
     sentence_case,
     cut,
 )
-from marketflow.functions.temporal import parse_local_timestamp, calendar_days
+from marketflow.functions.temporal import parse_local_timestamp, calendar_days, elapsed_seconds
 from marketflow.functions.numeric import to_cents, ratio, flag, complement_rate, exact_sum, exact_mean, mean_from
 from marketflow.functions.geo import (
     STATE_NAMES,
@@ -30,7 +30,7 @@ __all__ = [
     "sentence_case",
     "cut",
     "parse_local_timestamp",
-    "calendar_days",
+    "calendar_days", "elapsed_seconds",
     "to_cents",
     "ratio",
     "flag",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # A local date-time with a space or an ISO 'T' between date and time.
-LOCAL_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+LOCAL_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 
 def parse_local_timestamp(c: Column | str) -> Column:
@@ -28,3 +28,14 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
     return F.datediff(F.to_date(end), F.to_date(start))
+
+
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Exact seconds from ``start`` to ``end``, both local times without a zone.
+
+    Independent of the session's time zone and its clock changes.
+    """
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
+    return (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval second").cast(
+        "decimal(18,6)").cast("double")

@@ -84,6 +84,18 @@ def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     return _save(spark, source_dir, "gold", "DimLocation", w.dim_location)
 
 
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar dimension with the orders placed on each day, stored."""
+    w = Warehouse.from_parquet(spark, source_dir)
+    return _save(spark, source_dir, "gold", "DimDate", _in.orders_per_day(w.dim_date, w.silver["orders"]))
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late deliveries per purchase month by cause: the seller's handover or the transit."""
+    w = Warehouse.snapshot(spark, source_dir)
+    return _in.late_delivery_causes(w.silver["orders"], w.silver["order_items"])
+
+
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension with dense keys and the place of each zip prefix, stored."""
     w = Warehouse.from_parquet(spark, source_dir)
@@ -193,12 +205,11 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Critical failures of the report; raises QualityGateError (50001)
     with the whole report attached when there is any."""
-    report = _report(Warehouse.snapshot(spark, source_dir)).cache()
-    try:
-        quality.gate(report)
-        return quality.failed_checks(report)
-    finally:
-        report.unpersist()
+    report = _report(Warehouse.snapshot(spark, source_dir))
+    # The twenty rows are computed once, and both the gate and the result use them.
+    report = spark.createDataFrame(report.collect(), report.schema)
+    quality.gate(report)
+    return quality.failed_checks(report)
 
 
 # ---------------------------------------------------------------------- investigations

@@ -2,16 +2,12 @@
 
 Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
 Greenwald-Khanna aggregate; both merge partial sketches, so their results do
-not depend on partitioning beyond their error bound.  Heavy hitters use a
-Misra-Gries summary per partition, merged into one bounded candidate set,
-followed by an exact count of just those candidates.
+not depend on partitioning beyond their error bound.  Heavy hitters use its
+frequent-items sketch, followed by an exact count of just the candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 
@@ -26,43 +22,20 @@ def approx_quantiles(c: Column | str, probabilities: list[float], accuracy: int
     return F.percentile_approx(c, probabilities, accuracy)
 
 
-def misra_gries(values: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary with ``k`` counters over one partition.
-
-    Every value whose count in the partition exceeds n/(k+1) keeps a counter,
-    and each counter undercounts by at most n/(k+1).  Batches are folded
-    with vectorised counts, then trimmed by the (k+1)-th largest counter.
-    """
-    counters = pd.Series(dtype="int64")
-    for batch in values:
-        counts = batch[column].value_counts()
-        counters = counters.add(counts, fill_value=0)
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    yield pd.DataFrame({column: counters.index.astype(str), "count": counters.values.astype("int64")})
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, exclude_below: float = 0.005,
-                  counters: int | None = None) -> DataFrame:
-    """Values whose share of rows is at least ``min_share``, with counts.
+def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, exclude_below: float = 0.005) -> DataFrame:
+    """Values whose share of rows is at least ``min_share``, with exact counts.
 
-    Pass 1: per-partition Misra-Gries summaries (``counters`` counters,
-    default ``2 / min_share``); summaries are merged by adding counters and
-    subtracting the (k+1)-th largest, which keeps every value above the
-    share.  The merged candidate set has at most ``counters`` rows, so it is
-    broadcast.  Pass 2 counts the candidates exactly.  Values at or above
-    the midpoint of ``exclude_below`` and ``min_share`` are reported: all
-    true heavy hitters, none below ``exclude_below``, with exact counts.
+    Spark's frequent-items sketch names the candidates with bounded memory: with
+    ``tracked`` counters, every value above one in ``tracked`` / 4 rows is among them.
+    A second pass counts just those.  Values at or above the midpoint of
+    ``exclude_below`` and ``min_share`` are reported: all true heavy hitters, none
+    below ``exclude_below``.
     """
-    k = counters or int(2 / min_share)
+    k, tracked = int(2 / min_share), int(50 / min_share)
     vals = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
-    partial = vals.mapInPandas(lambda it: misra_gries(it, column, k), f"{column} string, count long")
-    # Merge all partition summaries in one group of at most k * partitions rows.
-    merged = partial.groupBy(column).agg(F.sum("count").alias("count"))
-    ranked = merged.orderBy(F.col("count").desc(), F.col(column)).limit(k)
-    candidates = ranked.select(column)
-    n = df.where(F.col(column).isNotNull()).agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    top = vals.agg(F.expr(f"approx_top_k({column}, {k}, {tracked})").alias("top"))
+    candidates = top.select(F.explode("top.item").alias(column))  # at most k rows
+    n = vals.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
     exact = vals.join(F.broadcast(candidates), column).groupBy(column).agg(F.count(F.lit(1)).alias("est_items"))
     threshold = (min_share + exclude_below) / 2
     return (exact.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one")

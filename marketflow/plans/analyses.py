@@ -20,6 +20,9 @@ from marketflow.operators import rank_within
 from marketflow.plans import measures as M
 from marketflow.plans.warehouse import Warehouse
 
+#: Sums of money keep this type, however many steps they are summed in.
+MONEY_SUM = "decimal(28,2)"
+
 
 def _late_rate(late: Column, delivered: Column) -> Column:
     """late / delivered, NULL when either count is 0."""
@@ -105,7 +108,7 @@ def seller_revenue_by_place(w: Warehouse) -> DataFrame:
         F.sum("Price").alias("revenue"), F.count(F.lit(1)).alias("items"),
         F.first("SellerLatitude").alias("lat"), F.first("SellerLongitude").alias("lng"))
     return per_seller.groupBy("SellerState", "SellerCity").agg(
-        F.sum("revenue").alias("revenue"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
         F.count(F.lit(1)).alias("sellers"),
         F.sum("items").alias("items"),
         F.avg("lat").alias("latitude"),
@@ -121,7 +124,7 @@ def _top_city(city_revenue: DataFrame, scope: list[str]) -> DataFrame:
     top = city_revenue.join(best, scope).where(F.col("revenue") == F.col("_max"))
     return top.groupBy(*scope).agg(
         F.when(F.count(F.lit(1)) == 1, sentence_case(F.min("_city"))).otherwise(F.lit("")).alias("top_city"),
-        F.sum("revenue").alias("top_city_revenue"),
+        F.sum("revenue").cast(MONEY_SUM).alias("top_city_revenue"),
     )
 
 
@@ -362,7 +365,7 @@ def running_revenue_ytd(w: Warehouse) -> DataFrame:
     """Daily revenue with the running year-to-date total."""
     per = w.star("date").groupBy("Year", "Date").agg(F.sum("Price").alias("revenue"))
     ytd = Window.partitionBy("Year").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
-    return per.select("Date", "revenue", F.sum("revenue").over(ytd).alias("ytd_revenue"))
+    return per.select("Date", "revenue", F.sum("revenue").over(ytd).cast(MONEY_SUM).alias("ytd_revenue"))
 
 
 def category_monthly_growth(w: Warehouse) -> DataFrame:
@@ -385,8 +388,8 @@ def order_size_distribution(w: Warehouse) -> DataFrame:
         F.sum("FreightValue").alias("freight"),
         (F.count_distinct("ProductKey") < F.count(F.lit(1))).alias("_repeat"))
     return per_order.groupBy("items_per_order").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"),
-        F.sum("freight").alias("freight"), F.count_if("_repeat").alias("repeat_product_orders"))
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("freight").cast(MONEY_SUM).alias("freight"), F.count_if("_repeat").alias("repeat_product_orders"))
 
 
 # ---------------------------------------------------------------------- shipping cost drift

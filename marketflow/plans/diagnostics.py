@@ -83,7 +83,7 @@ def review_fanout_breakdown(items: DataFrame, reviews: DataFrame) -> DataFrame:
 def payment_gap_causes(w: Warehouse, tolerance: float = 0.01) -> DataFrame:
     """Each order whose items and payments disagree, with its likely cause."""
     per = w.fact.groupBy("OrderId").agg(
-        F.sum(F.col("Price") + F.col("FreightValue")).alias("items_total"),
+        F.sum(F.col("Price") + F.col("FreightValue")).cast("decimal(28,2)").alias("items_total"),
         F.max("TotalPaymentValue").alias("paid_total"),
         F.max("MaxInstallments").alias("_inst"),
     ).where(F.col("paid_total").isNotNull())
@@ -94,7 +94,7 @@ def payment_gap_causes(w: Warehouse, tolerance: float = 0.01) -> DataFrame:
     cause = (F.when((F.col("paid_total") > F.col("items_total")) & (F.col("_inst") > 1), "interest")
              .when(F.col("_types") > 1, "several_types").otherwise("unexplained"))
     return j.select("OrderId", "items_total", "paid_total",
-                    (F.col("paid_total") - F.col("items_total")).alias("difference"), cause.alias("cause"))
+                    (F.col("paid_total") - F.col("items_total")).cast("decimal(29,2)").alias("difference"), cause.alias("cause"))
 
 
 def location_conflicts(geo: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from marketflow.functions import haversine_km
 from marketflow.operators import first_per_group, nulls_last
+from marketflow.operators.components import connected_components
 from marketflow.operators.iterative import cut_lineage
 from marketflow.plans.silver import location_groups, normalized_geolocation
 
@@ -126,25 +127,13 @@ def one_edit_links(groups: DataFrame) -> DataFrame:
     return pairs.where(one_edit).select(ZIP, "geolocation_state", "a", "b").distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, keys: list[str], node: str,
-                     max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node name in its component by
-    min-label propagation over undirected edges (columns ``a``, ``b``);
-    the label table is checkpointed each round."""
-    und = edges.select(*keys, "a", "b").unionByName(
-        edges.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = cut_lineage(nodes.select(*keys, F.col(node).alias("n"), F.col(node).alias("label")))
-    for _ in range(max_rounds):
-        incoming = und.join(labels.select(*keys, F.col("n").alias("a"), F.col("label").alias("la")),
-                            [*keys, "a"]).groupBy(*keys, F.col("b").alias("n")).agg(F.min("la").alias("nl"))
-        joined = labels.join(incoming, [*keys, "n"], "left")
-        new = joined.select(*keys, "n", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                            (F.coalesce("nl", "label") < F.col("label")).alias("_moved"))
-        new = cut_lineage(new)
-        if new.where("_moved").isEmpty():
-            return new.drop("_moved")
-        labels = new.drop("_moved")
-    return labels
+def connected_labels(nodes: DataFrame, edges: DataFrame, keys: list[str], node: str) -> DataFrame:
+    """Label every node (``n``) with the smallest node name in its component
+    (``label``), following the links ``a``-``b`` within equal ``keys`` to their end."""
+    named = edges.select(*[F.struct(*keys, F.col(c).alias("n")).alias(c) for c in ("a", "b")])
+    found = connected_components(named).select("node.*", F.col("component.n").alias("label"))
+    return nodes.select(*keys, F.col(node).alias("n")).join(found, [*keys, "n"], "left").withColumn(
+        "label", F.coalesce("label", "n"))
 
 
 def city_typo_merge(geo: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marketflow.functions import ratio
+from marketflow.functions import elapsed_seconds, ratio
 from marketflow.plans.warehouse import Warehouse
 
 
@@ -31,7 +31,8 @@ def customer_rfm(w: Warehouse) -> DataFrame:
         F.sum("Price").alias("monetary"),
         F.count(F.lit(1)).alias("items"),
     )
-    latest = rows.agg(F.max("Date").alias("_latest")).withColumn("_one", F.lit(1))
+    # The fact and the calendar alone tell the latest date.
+    latest = w.star("date").agg(F.max("Date").alias("_latest")).withColumn("_one", F.lit(1))
     return per.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one").select(
         "customer_unique_id", "last_purchase",
         F.datediff("_latest", "last_purchase").alias("recency_days"),
@@ -70,13 +71,13 @@ def purchase_sessions(orders: DataFrame, customers: DataFrame, gap_hours: float
     gap = int(gap_hours * 3600)
     o = orders.select("customer_id", F.col("order_purchase_timestamp").alias("ts")).where(F.col("ts").isNotNull())
     c = customers.select("customer_id", "customer_unique_id").where(F.col("customer_unique_id").isNotNull())
-    secs = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("ts"))
+    secs = elapsed_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), "ts")
     slots = o.join(c, "customer_id").groupBy("customer_unique_id", F.floor(secs / gap).alias("_slot")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
     w = Window.partitionBy("customer_unique_id").orderBy("_slot")
     prev = F.lag("_last").over(w)
     starts = slots.withColumn(
-        "_start", F.when(prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("_first")) > gap), F.col("_first")))
+        "_start", F.when(prev.isNull() | (elapsed_seconds(prev, "_first") > gap), F.col("_first")))
     owned = starts.withColumn(
         "session_start", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     per = owned.groupBy("customer_unique_id", "session_start").agg(
@@ -109,8 +110,7 @@ def installment_profile(payments: DataFrame, payment_type: str = "credit_card")
 
 
 def _elapsed(start: str, end: str, unit_seconds: float):
-    secs = F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(1e6)
-    return secs / F.lit(unit_seconds)
+    return elapsed_seconds(start, end) / F.lit(unit_seconds)
 
 
 def order_lifecycle_durations(orders: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
     return r.groupBy("review_score").agg(
         F.count(F.lit(1)).alias("reviews"),
         (F.count_if(F.to_date(a) == F.to_date(c)) / F.count(F.lit(1))).alias("same_day_share"),
-        F.avg(F.timestamp_diff("SECOND", c, a) / F.lit(3600.0)).alias("avg_response_hours"))
+        F.avg(elapsed_seconds(c, a) / F.lit(3600.0)).alias("avg_response_hours"))
 
 
 def seller_cohort_retention(w: Warehouse) -> DataFrame:
@@ -267,3 +267,34 @@ def repeat_buyer_basket_overlap(w: Warehouse) -> DataFrame:
     return by_category.unionByName(overall).select(
         "ProductCategory", "repeat_persons", F.col("repeaters").cast("long").alias("repeaters"),
         ratio(F.col("repeaters"), F.col("repeat_persons")).alias("share"))
+
+
+def orders_per_day(calendar: DataFrame, orders: DataFrame) -> DataFrame:
+    """The calendar with the number of orders placed on each day, 0 if none."""
+    placed = orders.select(F.to_date("order_purchase_timestamp").alias("Date")).groupBy("Date").agg(
+        F.count(F.lit(1)).alias("OrdersPlaced"))
+    return calendar.join(placed, "Date", "left").fillna(0, ["OrdersPlaced"])
+
+
+def late_delivery_causes(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Late deliveries per purchase month, split by who caused the delay.
+
+    The seller did if the carrier got the order after the shipping limit of one
+    of its items.  Otherwise it was delayed in transit.  Without a carrier time or
+    without items the cause is unknown.  Durations are exact elapsed days.
+    """
+    p, c, d, e = (F.col(f"order_{x}") for x in ("purchase_timestamp", "delivered_carrier_date",
+                                                "delivered_customer_date", "estimated_delivery_date"))
+    late = orders.where(p.isNotNull() & (d > e))
+    # Late at all means later than the earliest limit.
+    limits = items.groupBy("order_id").agg(F.min("shipping_limit_date").cast("timestamp_ntz").alias("_limit"))
+    cause = F.when(c.isNull() | F.col("_limit").isNull(), "unknown").when(c > F.col("_limit"), "seller").otherwise("transit")
+    days = lambda a, b: F.avg(elapsed_seconds(a, b) / 86400.0)
+    per = late.join(limits, "order_id", "left").groupBy(
+        F.year(p).alias("Year"), F.month(p).alias("Month"), cause.alias("cause")).agg(
+        F.count(F.lit(1)).alias("late_orders"), days(e, d).alias("avg_days_late"),
+        days(p, c).alias("avg_handover_days"), days(c, d).alias("avg_transit_days"))
+    month = Window.partitionBy("Year", "Month")  # three causes at most
+    return per.select("Year", "Month", "cause", "late_orders",
+                      (F.col("late_orders") / F.sum("late_orders").over(month)).alias("share"),
+                      "avg_days_late", "avg_handover_days", "avg_transit_days")

@@ -26,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, functions as F
 
-from marketflow.functions import haversine_km
+from marketflow.functions import elapsed_seconds, haversine_km
 from marketflow.operators.iterative import cut_lineage
 from marketflow.plans.warehouse import Warehouse
 from marketflow.sources.store import HadoopFS
@@ -90,7 +90,7 @@ def order_features(w: Warehouse) -> DataFrame:
     p = F.col("order_purchase_timestamp")
     return items.join(orders, "OrderId").select(
         "*",
-        (F.timestamp_diff("SECOND", p, F.col("order_estimated_delivery_date")) / 86400.0).alias("lead_days"),
+        (elapsed_seconds(p, "order_estimated_delivery_date") / 86400.0).alias("lead_days"),
         F.datediff(F.to_date(p), F.lit(CUTOFF)).alias("days_to_cutoff"),
         F.month(p).alias("month"), F.dayofweek(p).alias("weekday"), F.hour(p).alias("hour"),
         haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng")).alias("distance_km"),
@@ -180,7 +180,7 @@ def standardized(df: DataFrame, cols: list[str]) -> DataFrame:
                                   / F.col(f"sd_{c}")).otherwise(F.lit(0.0)).alias(f"z_{c}") for c in cols])
 
 
-def kmeans_segments(rfm: DataFrame, k: int = 5, max_rounds: int = 100) -> DataFrame:
+def kmeans_segments(rfm: DataFrame, k: int = 5) -> DataFrame:
     """Segments of persons by standardised recency, frequency and monetary
     value: k-means|| initialisation and Lloyd iterations in Spark ML, then
     Lloyd rounds over DataFrames until no person changes segment, so the
@@ -204,7 +204,7 @@ def kmeans_segments(rfm: DataFrame, k: int = 5, max_rounds: int = 100) -> DataFr
             F.sqrt(F.col("_b.d2")).alias("distance"))
 
     current = cut_lineage(assign(z, centres))
-    for _ in range(max_rounds):
+    while True:  # each round that moves someone brings the persons nearer to their centres, so this ends
         # k rows: the new centres are collected to the driver.
         means = {r.segment: [r[f"c_{c}"] for c in cols] for r in current.groupBy("segment").agg(
             *[F.avg(f"z_{c}").alias(f"c_{c}") for c in cols]).collect()}

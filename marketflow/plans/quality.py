@@ -60,26 +60,6 @@ def _one(df: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1))
 
 
-def orphans(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
-    """Fact rows whose key has no dimension row (a left anti join)."""
-    return fact.select(fact_key).join(dim.select(F.col(dim_key).alias(fact_key)), fact_key, "left_anti")
-
-
-def repeated_keys(dim: DataFrame, key: str) -> Column:
-    """Aggregate over ``dim.groupBy(key).count()``: key values seen more than once."""
-    return F.count_if(F.col("count") > 1)
-
-
-def payment_gaps(fact: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Orders whose summed price and freight differ from their payment
-    total by more than ``tolerance``, in exact decimals."""
-    per = fact.groupBy("OrderId").agg(
-        F.sum(F.col("Price") + F.col("FreightValue")).alias("items_total"),
-        F.max("TotalPaymentValue").alias("paid_total"),
-    )
-    return per.where(F.abs(F.col("items_total") - F.col("paid_total")) > F.lit(tolerance))
-
-
 def quality_report(fact: DataFrame, dim_customer: DataFrame, dim_seller: DataFrame,
                    dim_product: DataFrame, dim_date: DataFrame, dim_location: DataFrame,
                    silver_items: DataFrame, box=BRAZIL_BOX, tolerance: float = 0.01) -> DataFrame:

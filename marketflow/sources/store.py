@@ -67,14 +67,21 @@ class HadoopFS:
     def list_files(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
-        return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)) if s.isFile())
+        return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))
+                      if s.isFile() and not s.getPath().getName().startswith("."))
 
     def write_text(self, p: str, text: str) -> None:
-        out = self._fs(p).create(self._path(p), True)
+        """Write a small file.  A new file appears under its name only when it is
+        complete, so a reader never finds it half written."""
+        folder, _, name = p.rpartition("/")
+        part = p if self.exists(p) else f"{folder}/.{name}.{uuid.uuid4().hex}"
+        out = self._fs(part).create(self._path(part), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if part != p and not self.rename(part, p):
+            raise OSError(f"cannot rename {part} to {p}")
 
     def read_text(self, p: str) -> str:
         fs = self._fs(p)

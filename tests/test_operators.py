@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window, functions as F
 
 from marketflow.operators import dedupe_smallest, dense_key, first_per_group, nulls_last
+from marketflow.operators.components import connected_components
 from marketflow.operators.sketches import heavy_hitters
 
 
@@ -28,18 +29,13 @@ def test_dedupe_does_not_depend_on_partitioning(spark):
     assert one == many
 
 
-def test_dense_key_matches_global_row_number_on_both_paths(spark):
+def test_dense_key_matches_global_row_number(spark):
     random.seed(5)
     ids = list({"%032x" % random.getrandbits(128) for _ in range(3000)})
     df = spark.createDataFrame([(i,) for i in ids], "id string")
     expected = {r.id: r.k for r in df.withColumn("k", F.row_number().over(Window.orderBy("id"))).collect()}
-    small = {r.id: r.key for r in dense_key(df, "id", "key").collect()}
-    ranged = {r.id: r.key for r in dense_key(df, "id", "key", single_partition_rows=100, rows_per_range=250).collect()}
-    assert small == expected
-    assert ranged == expected
-    again = {r.id: r.key for r in dense_key(df.repartition(7), "id", "key", single_partition_rows=100,
-                                            rows_per_range=97).collect()}
-    assert again == expected
+    assert {r.id: r.key for r in dense_key(df, "id", "key").collect()} == expected
+    assert {r.id: r.key for r in dense_key(df.repartition(7), "id", "key").collect()} == expected
 
 
 def test_first_per_group_breaks_ties_and_counts(spark):
@@ -66,7 +62,7 @@ def test_heavy_hitters_against_exact_counts(spark):
     assert all(abs(got[k] - exact[k]) <= 0.001 * n for k in got)
 
 
-def test_rank_within_matches_window_rank_on_both_paths(spark):
+def test_rank_within_matches_window_rank(spark):
     from marketflow.operators import rank_within
 
     random.seed(8)
@@ -76,7 +72,12 @@ def test_rank_within_matches_window_rank_on_both_paths(spark):
     df = spark.createDataFrame(rows, "g string, v int, id int")
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     expected = {r.id: r.r for r in df.withColumn("r", F.rank().over(w)).collect()}
-    small = {r.id: r.r for r in rank_within(df, "g", "v", "r").collect()}
-    ranged = {r.id: r.r for r in rank_within(df, "g", "v", "r", single_partition_rows=50, rows_per_range=170).collect()}
-    assert small == expected
-    assert ranged == expected
+    assert {r.id: r.r for r in rank_within(df, "g", "v", "r").collect()} == expected
+
+
+def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+    # Made-up links: a shuffled chain of 300 nodes, a star around 500, and a node linked with itself.
+    order = random.Random(4).sample(range(300), 300)
+    links = list(zip(order, order[1:])) + [(500, 501 + i) for i in range(50)] + [(900, 900)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: 0 for i in range(300)} | {500 + i: 500 for i in range(51)}

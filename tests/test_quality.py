@@ -91,3 +91,24 @@ def test_failed_refresh_publishes_nothing_and_keeps_previous_set(spark, tiny, sc
     assert {r.published for r in out.collect()} == {0}
     assert Publisher(spark, scratch).current() == before
     assert Publisher(spark, scratch).read("FactOrderItems").count() == Warehouse.from_parquet(spark, tiny).fact.count()
+
+
+def test_checks_that_only_inform_count_what_they_name(spark):
+    # Made-up rows: two customers and a seller without a location, one of each far outside the country,
+    # an order paid twice over, and one late delivery out of two.
+    orders = [{"order_id": f"o{i}", "customer_id": f"c{i}"} for i in range(2)]
+    orders[1]["order_delivered_customer_date"] = "2017-03-20 10:00:00"
+    w = Warehouse(spark, marketplace(
+        spark, shop_orders=orders,
+        order_items=[{"order_id": "o0", "product_id": "p1", "seller_id": "s0"},
+                     {"order_id": "o1", "product_id": "p1", "seller_id": "s1"}],
+        order_payments=[{"order_id": "o0", "payment_value": 22.0}, {"order_id": "o1"}],
+        shop_customers=[{"customer_id": f"c{i}", "customer_unique_id": f"u{i}", "customer_zip_code_prefix": z}
+                        for i, z in enumerate((1000, 2000, 3000, 3000))],
+        shop_sellers=[{"seller_id": "s0", "seller_zip_code_prefix": 2000}, {"seller_id": "s1", "seller_zip_code_prefix": 3000}],
+        geolocation=[{"geolocation_zip_code_prefix": 1000}, {"geolocation_zip_code_prefix": 2000, "geolocation_lat": 48.0}]))
+    found = {r.CheckName: r.ResultCount for r in report_of(w).collect()}
+    named = lambda *words: next(v for k, v in found.items() if all(x.lower() in k.lower() for x in words))
+    assert named("customers", "without") == 2.0 and named("sellers", "without") == 1.0
+    assert named("customer", "coordinates") == 1.0 and named("seller", "coordinates") == 1.0
+    assert named("payment", "item value") == 1.0 and named("late delivery rate") == 50.0
