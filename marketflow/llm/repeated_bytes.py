@@ -28,6 +28,8 @@ from marketflow.operators.iterative import cut_lineage
 ANCHOR = 32
 #: Bytes of text hashed at once, and bytes of text for each group of anchors.
 SLICE, GROUP = 1_500_000, 24_000_000
+#: Bytes in one suffix array, about; units with a common anchor are always in the same one.
+INDEXED = 1_000_000
 
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _ODD = np.random.default_rng(8).integers(1, 2**62, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -150,16 +152,22 @@ def _compared(least: int):
                                           for c in ("ids", "rows", "start", "size", "anchor"))
         text = _column(table, "text", np.uint8)
         begin = np.cumsum(size, dtype=np.int64) - size
-        piece = np.repeat(np.arange(len(size)), size)
-        left = (begin + size)[piece] - np.arange(len(text))
-        first = np.zeros(len(text), bool)
-        first[begin] = True
+        # Units with different anchors have no window in common, so parts of the group are indexed on their own.
+        order = np.argsort(anchor, kind="stable")
+        filled = np.cumsum(size[order], dtype=np.int64) - size[order]
+        new = np.append(True, anchor[order][1:] != anchor[order][:-1])
+        part = np.maximum.accumulate(np.where(new, filled, 0)) // INDEXED
         found = []
-        for length, places in maximal_repeats(text, left, first, least):
-            unit = piece[places]
-            at = start[unit] + places - begin[unit]
-            order = np.lexsort((at, rows[unit], ids[unit]))[1:]  # the first occurrence stays
-            found.append(np.stack([ids[unit], rows[unit], at, at + length], axis=1)[order])
+        for own in np.split(order, np.flatnonzero(np.diff(part)) + 1):
+            length, piece = size[own], np.repeat(np.arange(len(own)), size[own])
+            at = np.cumsum(length, dtype=np.int64) - length
+            places = np.arange(len(piece))
+            left = (at + length)[piece] - places
+            for repeat, where in maximal_repeats(text[begin[own][piece] + places - at[piece]], left, places == at[piece], least):
+                unit = own[piece[where]]
+                begins = start[unit] + where - at[piece[where]]
+                later = np.lexsort((begins, rows[unit], ids[unit]))[1:]  # the first occurrence stays
+                found.append(np.stack([ids[unit], rows[unit], begins, begins + repeat], axis=1)[later])
         spans = np.concatenate(found) if found else np.zeros((0, 4), np.int64)
         return _by_document(spans[:, 0], spans[:, 1], {"spans": spans[:, 2:].astype(np.int32)})
 
