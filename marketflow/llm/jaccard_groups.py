@@ -213,7 +213,9 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     cells = matrix.join(grouped, "set_id").groupBy("token", "grp").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     cells = cut_lineage(cells)
     x, y = (cells.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("grp", "least", "most")]) for s in "xy")
-    pairs = x.join(y, "token").where("grp_x < grp_y").groupBy("grp_x", "grp_y").agg(
+    # Similar sets have similar sizes, so members holding a token must come close enough to each other.
+    near_sizes = (F.col("most_x") * 100 >= F.col("least_y") * percent) & (F.col("most_y") * 100 >= F.col("least_x") * percent)
+    pairs = x.join(y, "token").where(F.col("grp_x") < F.col("grp_y")).where(near_sizes).groupBy("grp_x", "grp_y").agg(
         F.count(F.lit(1)).alias("shared"), F.min(F.least("least_x", "least_y")).alias("least"))
     pairs = pairs.where(F.col("shared") >= 1 + F.floor(F.col("least") / 16)).select("grp_x", "grp_y")
     own = grouped.groupBy("grp").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select(
