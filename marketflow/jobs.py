@@ -21,6 +21,7 @@ from marketflow.plans import analyses as _an
 from marketflow.plans import diagnostics, geography, gold, measures, models, quality, refresh, silver
 from marketflow.plans import insights as _in
 from marketflow.plans.warehouse import Warehouse
+from marketflow.sources.csv import read_raw_csv
 from marketflow.sources.raw import read_raw, read_raw_tables
 from marketflow.sources.store import TableStore, new_run_dir, work_root
 
@@ -345,6 +346,12 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts_frame(spark, refresh.land_bronze(store, read_raw_tables(spark, source_dir)))
 
 
+def bronze_ingest_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the nine raw tables from CSV files (``<folder>/<table>.csv``) as Bronze;
+    one row per load with its row count."""
+    return _counts_frame(spark, refresh.land_bronze(store_for(spark, source_dir), read_raw_csv(spark, source_dir)))
+
+
 def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land Bronze, build the nine Silver tables from it and store them;
     one row per Silver table with its row count."""
@@ -356,8 +363,21 @@ def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw to Bronze, Silver, staged Gold and the gate; publish the staged
     Gold set only when every critical check passes."""
-    root = f"{store_for(spark, source_dir).root}/warehouse"
-    return refresh.refresh_warehouse(spark, read_raw_tables(spark, source_dir), root)
+    return refresh.refresh_warehouse(spark, read_raw_tables(spark, source_dir), _published_root(spark, source_dir))
+
+
+def _published_root(spark: SparkSession, source_dir: str) -> str:
+    return f"{store_for(spark, source_dir).root}/warehouse"
+
+
+def published_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Executive indicators from the newest Gold set that passed the quality gate.
+
+    Refreshes the warehouse first when nothing has been published yet."""
+    publisher = refresh.Publisher(spark, _published_root(spark, source_dir))
+    if publisher.current() is None:
+        refresh_warehouse(spark, source_dir)
+    return _an.executive_kpis(publisher.warehouse())
 
 
 def review_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,9 +433,15 @@ def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def measure_evaluator(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every named measure per purchase year and product category."""
-    w = Warehouse.snapshot(spark, source_dir)
-    return measures.evaluate(w.star("date", "product"), list(measures.MEASURES), by=["Year", "ProductCategory"])
+    """Every named measure for delivered items with a poor review (score 1 or 2), per
+    purchase year and product category.
+
+    Measures that narrow the filters see only these items.  Those that override
+    the score or the delivery flag compare them with all others, and the revenue
+    share compares a category with all categories."""
+    rows = Warehouse.snapshot(spark, source_dir).star("date", "product", "seller")
+    return measures.evaluate(rows, list(measures.MEASURES), by=["Year", "ProductCategory"],
+                             where={"ReviewScore": F.col("ReviewScore") <= 2, "IsDelivered": F.col("IsDelivered") == 1})
 
 
 # ---------------------------------------------------------------------- further marketplace views

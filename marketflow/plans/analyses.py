@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from marketflow.functions import complement_rate, haversine_km, ratio, sentence_case
+from marketflow.functions import complement_rate, haversine_km, ratio
 from marketflow.operators import rank_within
 from marketflow.plans import measures as M
 from marketflow.plans.warehouse import Warehouse
@@ -116,37 +116,18 @@ def seller_revenue_by_place(w: Warehouse) -> DataFrame:
     )
 
 
-def _top_city(city_revenue: DataFrame, scope: list[str]) -> DataFrame:
-    """Per scope: the single top city sentence-cased (empty on a tie) and
-    the summed revenue of the tied top cities.  Uses a max per scope and a
-    join, so no scope is sorted."""
-    best = city_revenue.groupBy(*scope).agg(F.max("revenue").alias("_max"))
-    top = city_revenue.join(best, scope).where(F.col("revenue") == F.col("_max"))
-    return top.groupBy(*scope).agg(
-        F.when(F.count(F.lit(1)) == 1, sentence_case(F.min("_city"))).otherwise(F.lit("")).alias("top_city"),
-        F.sum("revenue").cast(MONEY_SUM).alias("top_city_revenue"),
-    )
-
-
 def top_seller_city(w: Warehouse) -> DataFrame:
     """Per order year and overall (Year NULL).  Cities are grouped by
     lower-case name, ignoring state."""
-    rows = w.star("seller", "date").select("Year", F.lower("SellerCity").alias("_city"), "Price")
-    yearly = rows.groupBy("Year", "_city").agg(F.sum("Price").alias("revenue"))
-    overall = yearly.groupBy("_city").agg(F.sum("revenue").alias("revenue")).select(
-        F.lit(None).cast("int").alias("Year"), "_city", "revenue")
-    both = yearly.unionByName(overall).withColumn("_scope", F.coalesce(F.col("Year"), F.lit(-1)))
-    out = _top_city(both.drop("Year"), ["_scope"])
-    return out.select(F.when(F.col("_scope") >= 0, F.col("_scope")).cast("int").alias("Year"),
-                      "top_city", "top_city_revenue")
+    rows = w.star("seller", "date")
+    overall = M.top_city(rows, []).select(F.lit(None).cast("int").alias("Year"), "top_city", "top_city_revenue")
+    return M.top_city(rows, ["Year"]).unionByName(overall)
 
 
 def top_seller_city_by_state(w: Warehouse) -> DataFrame:
     """Top seller city and its revenue within each seller state."""
-    rows = w.star("seller").select(F.upper("SellerState").alias("SellerState"),
-                                   F.lower("SellerCity").alias("_city"), "Price")
-    per = rows.groupBy("SellerState", "_city").agg(F.sum("Price").alias("revenue"))
-    return _top_city(per, ["SellerState"]).select("SellerState", "top_city", "top_city_revenue")
+    rows = w.star("seller").where(F.col("SellerState").isNotNull())
+    return M.top_city(rows.withColumn("SellerState", F.upper("SellerState")), ["SellerState"])
 
 
 # ---------------------------------------------------------------------- logistics

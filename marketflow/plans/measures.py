@@ -26,7 +26,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from marketflow.functions import complement_rate, ratio
+from marketflow.functions import complement_rate, ratio, sentence_case
 
 
 @dataclass(frozen=True)
@@ -98,6 +98,28 @@ def simple(name: str, expr, description: str = "", **rules) -> Measure:
     return Measure(name, {"value": Aggregate(expr, **rules)}, description=description)
 
 
+@dataclass(frozen=True)
+class RankedMeasure:
+    """A measure that groups the rows of each group once more, to pick from the
+    parts.  ``build(rows, by)`` returns the columns ``by`` and one named like the
+    measure, for rows to which the filters have been applied."""
+
+    name: str
+    build: Callable[[DataFrame, list[str]], DataFrame]
+    description: str = ""
+
+
+def top_city(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group the seller city with the highest revenue (empty on a tie) and the
+    summed revenue of the tied cities.  Cities are told apart by lower-case name."""
+    cities = rows.groupBy(*by, F.lower("SellerCity").alias("_city")).agg(F.sum("Price").alias("_revenue"))
+    tied = cities.groupBy(*by, "_revenue").agg(F.count(F.lit(1)).alias("_n"), F.min("_city").alias("_city"))
+    best = tied.groupBy(*by).agg(F.max(F.struct("_revenue", "_n", "_city")).alias("_top"))
+    return best.select(
+        *by, F.when(F.col("_top._n") == 1, sentence_case(F.col("_top._city"))).otherwise(F.lit("")).alias("top_city"),
+        (F.col("_top._revenue") * F.col("_top._n")).cast("decimal(28,2)").alias("top_city_revenue"))
+
+
 # ---------------------------------------------------------------------- the measure library
 
 TOTAL_REVENUE = simple("total_revenue", _sum("Price"), "Item prices, freight excluded, all statuses")
@@ -159,11 +181,23 @@ REVIEW_SCORE_SHARE = Measure(
     "Reviewed items over reviewed items of all scores",
 )
 
-MEASURES: dict[str, Measure] = {m.name: m for m in [
+CATEGORY_REVENUE_SHARE = Measure(
+    "category_revenue_share",
+    {"revenue": Aggregate(_sum("Price")), "all": Aggregate(_sum("Price"), remove=("ProductCategory",))},
+    lambda p: ratio(p["revenue"], p["all"]),
+    "Revenue over the revenue of all categories",
+)
+TOP_CITY = RankedMeasure("top_city", lambda rows, by: top_city(rows, by).drop("top_city_revenue"),
+                         "Seller city with the highest revenue, empty on a tie")
+TOP_CITY_REVENUE = RankedMeasure("top_city_revenue", lambda rows, by: top_city(rows, by).drop("top_city"),
+                                 "Revenue of the top seller city, or of all that tie")
+
+MEASURES: dict[str, Measure | RankedMeasure] = {m.name: m for m in [
     TOTAL_REVENUE, TOTAL_ORDERS, AVERAGE_ORDER_VALUE, TOTAL_ITEMS, AVERAGE_ITEM_PRICE,
     AVERAGE_DELIVERY_DAYS, LATE_DELIVERY_RATE, ON_TIME_RATE, FREIGHT_RATIO, DELIVERED_ITEMS,
     TOTAL_DELIVERED, AVERAGE_ESTIMATE_ACCURACY, TOTAL_CUSTOMERS, AVERAGE_REVIEW_SCORE,
-    REVIEWED_ITEMS, REVIEWED_DELIVERED_ITEMS, REVIEW_SCORE_SHARE,
+    REVIEWED_ITEMS, REVIEWED_DELIVERED_ITEMS, REVIEW_SCORE_SHARE, CATEGORY_REVENUE_SHARE,
+    TOP_CITY, TOP_CITY_REVENUE,
 ]}
 
 
@@ -173,7 +207,19 @@ def _where(preds: Sequence[Column]) -> Column | None:
     return reduce(lambda a, b: a & b, preds) if preds else None
 
 
-def evaluate(rows: DataFrame, measures: Sequence[Measure | str], by: Sequence[str] = (),
+def _attach(main: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``side`` to the groups of ``main``; a missing key matches a missing one."""
+    if not keys:
+        # A global aggregate has exactly one row, so broadcasting it is safe.
+        one = F.lit(1).alias("_one")
+        return main.select("*", one).join(F.broadcast(side.select("*", one)), "_one").drop("_one")
+    renamed = side.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                          *[c for c in side.columns if c not in keys])
+    cond = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    return main.join(renamed, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
+
+
+def evaluate(rows: DataFrame, measures: Sequence[Measure | RankedMeasure | str], by: Sequence[str] = (),
              where: Mapping[str, Column] | None = None) -> DataFrame:
     """Evaluate ``measures`` per group of ``by`` over ``rows`` filtered by
     ``where`` ({column: predicate}).  Returns only groups that have rows
@@ -190,7 +236,7 @@ def evaluate(rows: DataFrame, measures: Sequence[Measure | str], by: Sequence[st
     passes: dict[tuple, list[tuple[str, Column]]] = {(): []}
     aliases: dict[int, str] = {}
     for m in ms:
-        for part in m.parts.values():
+        for part in m.parts.values() if isinstance(m, Measure) else ():
             if id(part) in aliases:
                 continue
             alias = f"_p{len(aliases)}"
@@ -216,19 +262,14 @@ def evaluate(rows: DataFrame, measures: Sequence[Measure | str], by: Sequence[st
     main = aggregate((), (), passes.pop(()))
     for (ignored, overrides), cols in passes.items():
         side = aggregate(ignored, overrides, cols)
-        keys = [b for b in by if b not in ignored]
-        if keys:
-            renamed = side.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                                  *[c for c in side.columns if c not in keys])
-            cond = reduce(lambda x, y: x & y,
-                          [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
-            main = main.join(renamed, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
-        else:
-            # A global aggregate has exactly one row, so broadcasting it is safe.
-            one = F.lit(1).alias("_one")
-            main = main.select("*", one).join(F.broadcast(side.select("*", one)), "_one").drop("_one")
+        main = _attach(main, side, [b for b in by if b not in ignored])
+    filtered = rows.filter(_where(list(where.values()))) if where else rows
     out = [F.col(b) for b in by]
     for m in ms:
+        if isinstance(m, RankedMeasure):
+            main = _attach(main, m.build(filtered, by), by)
+            out.append(F.col(m.name))
+            continue
         cols = {k: F.col(aliases[id(p)]) for k, p in m.parts.items()}
         out.append(m.combine(cols).alias(m.name))
     return main.select(*out)

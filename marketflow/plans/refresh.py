@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketflow.plans import gold, quality
 from marketflow.plans.silver import build_silver
-from marketflow.plans.warehouse import GOLD_ATTRS, Warehouse
+from marketflow.plans.warehouse import GOLD_ATTRS, LazyTables, Warehouse
 from marketflow.sources.schemas import RAW_TABLES, SILVER_NAMES
 from marketflow.sources.store import HadoopFS, TableStore
 
@@ -71,6 +71,8 @@ def build_and_store_gold(store: TableStore, warehouse: Warehouse) -> dict[str, i
         store.read("gold", "DimCustomer"), store.read("gold", "DimSeller"),
         store.read("gold", "DimProduct"), store.read("gold", "DimDate"),
     ).withColumn("OrderMonth", (F.col("OrderDateKey") / 100).cast("int"))
+    # Rows of a month meet in few tasks, sized by adaptive execution, so a month gets few files.
+    fact = fact.hint("rebalance", "OrderMonth")
     counts["FactOrderItems"] = store.write(fact, "gold", "FactOrderItems", partition_by=["OrderMonth"])
     for k, v in counts.items():
         log.info("gold.%s: %d rows", k, v)
@@ -104,11 +106,23 @@ class Publisher:
         names = [n for n in self.fs.list_files(self.pointer_dir) if n.endswith(".json")]
         return json.loads(self.fs.read_text(f"{self.pointer_dir}/{names[-1]}")) if names else None
 
-    def read(self, table: str) -> DataFrame:
+    def _store(self) -> TableStore:
         cur = self.current()
         if cur is None:
             raise FileNotFoundError("nothing has been published yet")
-        return self.spark.read.parquet(f"{cur['gold']}/gold/{table}")
+        return TableStore(self.spark, cur["gold"])
+
+    def read(self, table: str) -> DataFrame:
+        return self._store().read("gold", table)
+
+    def warehouse(self) -> Warehouse:
+        """The newest Gold set that passed the gate, with the layers it was built
+        from, for any analysis.  It stays the same set when a newer one is published."""
+        store = self._store()
+        return Warehouse(
+            self.spark, LazyTables(RAW_TABLES, lambda name: store.read("bronze", name.lower())),
+            silver=LazyTables(SILVER_NAMES.values(), lambda name: store.read("silver", name)),
+            gold=LazyTables(GOLD_TABLES, lambda name: store.read("gold", name)))
 
 
 def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,

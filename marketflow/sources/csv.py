@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketflow.sources.schemas import RAW_SCHEMAS
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -43,3 +45,10 @@ def ingest_csv(spark: SparkSession, paths: dict[str, str],
     with multi-line parsing (for free text with embedded line breaks)."""
     schemas = schemas or {}
     return {name: read_csv(spark, p, schemas.get(name), name in multiline) for name, p in paths.items()}
+
+
+def read_raw_csv(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The nine raw extracts from ``<base_dir>/<table>.csv``, with their declared
+    types.  Only reviews hold free text, so only they need multi-line parsing.  Empty text is read as NULL."""
+    paths = {name: f"{base_dir.rstrip('/')}/{name}.csv" for name in RAW_SCHEMAS}
+    return ingest_csv(spark, paths, RAW_SCHEMAS, multiline={"order_reviews"})

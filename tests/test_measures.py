@@ -77,3 +77,18 @@ def test_remove_ignores_a_column_but_keeps_other_filters(fact):
         fact, [share], by=["CustomerKey", "OrderId"], where={"OrderId": F.col("OrderId") != "o4"}).collect()}
     assert out[(2, "o2")] == pytest.approx(40 / 60) and out[(2, "o3")] == pytest.approx(20 / 60)
     assert out[(1, "o1")] == 1.0 and (3, "o4") not in out
+
+
+def test_top_city_and_category_share_under_a_filter(spark):
+    # Made-up item rows: (year, category, city, price, delivered)
+    rows = [(2017, "bed", "SANTOS", 5.0, 1), (2017, "bed", "santos", 5.0, 1), (2017, "toys", "Campinas", 8.0, 1),
+            (2017, "toys", "campinas", 90.0, 0), (2018, "bed", "santos", 7.0, 1), (2018, "toys", "campinas", 7.0, 1)]
+    items = spark.createDataFrame(rows, "Year int, ProductCategory string, SellerCity string, Price double, IsDelivered int")
+    delivered = {"IsDelivered": F.col("IsDelivered") == 1}
+    top = {r.Year: (r.top_city, float(r.top_city_revenue)) for r in M.evaluate(
+        items, ["top_city", "top_city_revenue"], by=["Year"], where=delivered).collect()}
+    assert top == {2017: ("Santos", 10.0), 2018: ("", 14.0)}
+    assert M.evaluate(items, ["top_city"]).first().top_city == "Campinas"
+    share = {(r.Year, r.ProductCategory): r.category_revenue_share for r in M.evaluate(
+        items, ["category_revenue_share"], by=["Year", "ProductCategory"], where=delivered).collect()}
+    assert share[2017, "bed"] == pytest.approx(10 / 18) and share[2018, "toys"] == pytest.approx(0.5)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from marketflow.plans import quality
+from marketflow.plans import analyses, quality
 from marketflow.plans.refresh import Publisher, refresh_warehouse
 from marketflow.plans.warehouse import Warehouse
 from marketflow.sources.raw import read_raw_tables
@@ -83,6 +83,7 @@ def test_failed_refresh_publishes_nothing_and_keeps_previous_set(spark, tiny, sc
     refresh_warehouse(spark, good, scratch)
     before = Publisher(spark, scratch).current()
     assert before is not None
+    kpis = analyses.executive_kpis(Publisher(spark, scratch).warehouse()).collect()
     bad = dict(good)
     # An item of an unknown seller is dropped from the fact, so the row counts disagree.
     bad["order_items"] = good["order_items"].unionByName(
@@ -90,6 +91,7 @@ def test_failed_refresh_publishes_nothing_and_keeps_previous_set(spark, tiny, sc
     out = refresh_warehouse(spark, bad, scratch)
     assert {r.published for r in out.collect()} == {0}
     assert Publisher(spark, scratch).current() == before
+    assert analyses.executive_kpis(Publisher(spark, scratch).warehouse()).collect() == kpis
     assert Publisher(spark, scratch).read("FactOrderItems").count() == Warehouse.from_parquet(spark, tiny).fact.count()
 
 
