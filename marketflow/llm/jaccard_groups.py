@@ -24,7 +24,7 @@ from marketflow.operators.components import connected_components
 from marketflow.operators.iterative import cut_lineage
 
 #: Tokens in more than one in so many documents come last in the common order.
-COMMON = 2000
+COMMON = 20_000
 #: Tokens that the members of a group hold together, about.
 GROUP_TOKENS = 32_000
 #: Bytes of text hashed at once.
