@@ -1,18 +1,20 @@
-"""Near-duplicate vectors through a flat, robustly pruned neighbour graph.
-
-Vectors are dealt to overlapping shards around centres drawn from the data.
-Each shard joins its vectors in a graph that keeps, for each one, near
-neighbours in different directions.  The lists a vector gets in its shards are
-united.  A search walks greedily from a shard's medoid to the query, then
-widens over all neighbours that are still similar enough.  Every link is
-verified by its cosine.  An audit counts the links of sample queries by brute
-force; if the search misses too many, it is repeated with more overlap.
+"""Near-duplicate vectors through a graph of verified links.
+
+Every vector is compared with all others that can be near it.  The table is cut
+into portions of bounded size, and each portion is sent to all tasks, which
+hold it against their own rows.  No task ever gets a region of the space to
+itself, so dense groups cost no more than other rows.
+
+Within a portion, vectors are sorted into cells around centres drawn from the
+data.  A row skips the cells that lie too far beyond the plane between its own
+centre and theirs to hold a near vector, which loses nothing.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,165 +23,136 @@ from marketflow.llm.vectors import as_matrix, usable
 from marketflow.operators.components import connected_components
 from marketflow.operators.iterative import cut_lineage
 
-#: Vectors for each centre; a shard holds about this number times the overlap.
-PER_CENTRE = 1000
-#: Neighbours that pruning leaves each vector in a shard, and the candidates it chooses from.
-DEGREE, CANDIDATES = 24, 64
-#: How much closer a kept neighbour must be to a candidate than the vector itself, to stand in for it.
-ALPHA = 1.2
-#: Queries of an audit.
-AUDITED = 200
-
-
-def pruned_neighbours(points: np.ndarray) -> np.ndarray:
-    """For each unit vector up to DEGREE rows of near ones in different directions; -1 fills up.
-
-    Of the nearest candidates, one is kept unless a kept one is much closer to it."""
-    n = len(points)
-    count = min(CANDIDATES, n - 1)
-    out = np.full((n, DEGREE), -1)
-    if count < 1:
-        return out
-    for start in range(0, n, 256):
-        rows = np.arange(start, min(n, start + 256))
-        near = points[rows] @ points.T
-        near[np.arange(len(rows)), rows] = -2
-        found = np.argpartition(-near, count - 1, axis=1)[:, :count]
-        found = np.take_along_axis(found, np.argsort(-np.take_along_axis(near, found, 1), axis=1, kind="stable"), 1)
-        own = np.take_along_axis(near, found, 1)
-        among = np.matmul(points[found], points[found].transpose(0, 2, 1))
-        open_ = np.ones(found.shape, bool)
-        kept = np.zeros(len(rows), int)
-        for j in range(count):
-            take = open_[:, j] & (kept < DEGREE)
-            out[rows[take], kept[take]] = found[take, j]
-            kept += take
-            # Squared distances of unit vectors are 2 - 2 cos.
-            covered = ALPHA ** 2 * (1 - among[:, j]) < 1 - own
-            open_ &= ~(covered & take[:, None])
-    return out
-
-
-def range_search(points: np.ndarray, graph: np.ndarray, entry: int, queries: np.ndarray, cosine: float):
-    """Pairs (query, row) with at least the given cosine, for rows ``queries`` of ``points``.
-
-    All queries walk at once from ``entry`` to the nearest vector they can reach, and
-    then widen from there, and from their own place in the graph, over similar ones."""
-    place = np.full(len(queries), entry)
-    best = points[queries] @ points[entry]
-    moving = np.arange(len(queries))
-    while len(moving):
-        nxt = graph[place[moving]]
-        value = np.where(nxt >= 0, np.einsum("qd,qnd->qn", points[queries[moving]], points[nxt]), -2)
-        top = value.argmax(axis=1)
-        gain = value[np.arange(len(moving)), top]
-        better = gain > best[moving] + 1e-12
-        moving, top, gain, nxt = moving[better], top[better], gain[better], nxt[better]
-        place[moving], best[moving] = nxt[np.arange(len(moving)), top], gain
-    n = len(points)
-    seen = np.unique(np.concatenate([np.arange(len(queries)) * n + place, np.arange(len(queries)) * n + queries]))
-    front, found = seen, []
-    while len(front):
-        q, p = front // n, front % n
-        close = np.einsum("nd,nd->n", points[queries[q]], points[p]) >= cosine
-        q, p = q[close], p[close]
-        found.append((queries[q], p))
-        nxt = graph[p]
-        codes = np.unique((q[:, None] * n + nxt)[nxt >= 0])
-        front = np.setdiff1d(codes, seen, assume_unique=True)
-        seen = np.union1d(seen, front)
-    q, p = (np.concatenate(x) for x in zip(*found))
-    return q[q != p], p[q != p]
-
-
-def _graph(shards: DataFrame) -> DataFrame:
-    """Each vector's pruned neighbours in each of its shards."""
-
-    def build(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("_id")
-        ids = frame["_id"].to_numpy()
-        rows = pruned_neighbours(np.stack(frame["_unit"]))
-        return pd.DataFrame({"_id": ids, "near": [ids[r[r >= 0]] for r in rows]})
-
-    return shards.groupBy("shard").applyInPandas(build, "_id long, near array<long>")
-
-
-def _search(shards: DataFrame, cosine: float) -> DataFrame:
-    """Links of the vectors that a shard is nearest to, from its part of the united graph."""
-
-    def search(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("_id")
-        ids, points = frame["_id"].to_numpy(), np.stack(frame["_unit"])
-        lists = frame["near"].to_numpy()
-        owner = np.repeat(np.arange(len(ids)), [len(x) for x in lists])
-        target = np.concatenate(lists).astype(np.int64) if len(owner) else np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(ids, target), len(ids) - 1)
-        owner, at = owner[ids[at] == target], at[ids[at] == target]
-        # A neighbour leads back as well.
-        owner, at = np.unique(np.stack([np.append(owner, at), np.append(at, owner)]), axis=1)
-        begin = np.searchsorted(owner, np.arange(len(ids) + 1))
-        graph = np.full((len(ids), max(1, int(np.diff(begin).max()))), -1)
-        graph[owner, np.arange(len(owner)) - begin[owner]] = at
-        medoid = int((points @ points.mean(axis=0)).argmax())
-        weight, own = frame["copies"].to_numpy(), np.flatnonzero(frame["nearest"].to_numpy())
-        links, edges = np.zeros(len(ids), np.int64), []
-        for start in range(0, len(own), 128):
-            q, p = range_search(points, graph, medoid, own[start:start + 128], cosine)
-            np.add.at(links, q, weight[p])
-            edges.append((q, p))
-        # Of the links, a spanning forest is enough to find the components.
-        root = np.arange(len(ids))
-        if edges:
-            q, p = (np.concatenate(x) for x in zip(*edges))
-            while len(q):
-                np.minimum.at(root, np.maximum(root[q], root[p]), np.minimum(root[q], root[p]))
-                while (root[root] != root).any():
-                    root = root[root]
-                differ = root[q] != root[p]
-                q, p = q[differ], p[differ]
-        used = np.zeros(len(ids), bool)
-        used[own] = True
-        used |= root != np.arange(len(ids))
-        return pd.DataFrame({"_id": ids[used], "hub": ids[root[used]], "searched": np.isin(np.flatnonzero(used), own),
-                             "links": links[used]})
-
-    return shards.groupBy("shard").applyInPandas(search, "_id long, hub long, searched boolean, links long")
-
-
-def _true_links(units: DataFrame, sample: pd.DataFrame, cosine: float) -> int:
-    """The links of the sample's vectors, by comparing them with all rows."""
-    shared = units.sparkSession.sparkContext.broadcast((sample["_id"].to_numpy(), np.stack(sample["_unit"])))
-
-    def count(batches):
-        ids, rows = shared.value
+#: Components of vectors in a portion, which bounds what the driver and each task hold.
+PORTION = 4_000_000
+#: Vectors of a portion for each centre.
+PER_CENTRE = 500
+#: Rows compared with a cell at once.
+ROWS = 2048
+
+
+def near_matrix(left: np.ndarray, right: np.ndarray, left_short: np.ndarray, right_short: np.ndarray,
+                cosine: float) -> np.ndarray | None:
+    """Which unit vectors of ``left`` and ``right`` have at least the given cosine; None if no two do.
+
+    Products of the vectors in single precision decide the clear cases, and those in
+    double precision the rest."""
+    margin = (left.shape[1] + 4) * 2.0 ** -23
+    product = left_short @ right_short.T
+    near = product >= np.float32(cosine - margin)
+    if not near.any():
+        return None
+    i, j = np.nonzero(near & (product <= np.float32(cosine + margin)))
+    for start in range(0, len(i), 65536):
+        a, b = i[start:start + 65536], j[start:start + 65536]
+        near[a, b] = np.einsum("nd,nd->n", left[a], right[b]) >= cosine
+    return near
+
+
+def spanning_pairs(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row, column) of ``near`` that connect the same rows and columns as all
+    its pairs do.  Dense parts are settled by stars, so the pairs stay few."""
+    near, rows, columns = near.copy(), [], []
+    degree = near.sum(axis=1)
+    while degree.sum() > 4 * sum(near.shape):
+        hub = int(degree.argmax())
+        star = np.flatnonzero(near[hub])
+        # One pair joins each other row to the star, whose columns are then settled.
+        part = near[:, star]
+        others = np.flatnonzero(part.any(axis=1))
+        rows += [np.full(len(star), hub), others]
+        columns += [star, star[part[others].argmax(axis=1)]]
+        near[:, star] = False
+        degree -= part.sum(axis=1)
+    i, j = np.nonzero(near)
+    return np.concatenate([*rows, i]), np.concatenate([*columns, j])
+
+
+def _united(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the smallest known member of each node's component, after linking ``a`` with ``b``."""
+    while True:
+        a, b = root[a], root[b]
+        differ = a != b
+        a, b = a[differ], b[differ]
+        if not len(a):
+            return root
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def _links(units: DataFrame, portion: DataFrame, centres: np.ndarray, cosine: float, width: int) -> DataFrame:
+    """The number of near vectors in the portion for each row of ``units`` that has any, as
+    ``links``; and, as pairs of ``_key`` and ``hub``, enough links to find the components."""
+    held = portion.select("_key", "copies", "_unit").toArrow().combine_chunks()
+    points = as_matrix(held.column("_unit").combine_chunks(), width, float)
+    cell = (points @ centres.T).argmax(axis=1)
+    order = np.argsort(cell, kind="stable")
+    starts = np.searchsorted(cell[order], np.arange(len(centres) + 1))
+    shared = units.sparkSession.sparkContext.broadcast((
+        held.column("_key").to_numpy()[order], held.column("copies").to_numpy()[order], points[order], starts, centres))
+
+    def run(batches):
+        keys, copies, points, starts, centres = shared.value
+        short = points.astype(np.float32)
+        # Vectors at least this near are at most ``reach`` apart.
+        reach = np.sqrt(max(0.0, 2 - 2 * cosine))
+        apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) * reach + 1e-6
+        root = np.arange(len(keys))
         for batch in batches:
-            points = as_matrix(batch.column("_unit"), rows.shape[1], float)
-            close = (points @ rows.T >= cosine) & (batch.column("_id").to_numpy()[:, None] != ids)
-            yield pa.RecordBatch.from_arrays([pa.array([int((close.sum(axis=1) * batch.column("copies").to_numpy()).sum())])],
-                                             names=["n"])
-
-    return units.select("_id", "_unit", "copies").mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
-
-
-def near_duplicate_vectors(table: DataFrame, cosine: float = 0.95, *, vec_id: str = "vec_id", vector: str = "embedding",
-                           overlap: int = 4, least_recall: float = 0.95) -> DataFrame:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                own, rows = part.column("_key").to_numpy(), as_matrix(part.column("_unit"), width, float)
+                rows_short = rows.astype(np.float32)
+                to_centre = rows @ centres.T
+                nearest = to_centre.argmax(axis=1)
+                open_ = to_centre.max(axis=1)[:, None] - to_centre <= apart[nearest]
+                links, first = np.zeros(len(own), np.int64), np.full(len(own), -1)
+                for c in np.flatnonzero(np.diff(starts)):
+                    asked = np.flatnonzero(open_[:, c])
+                    for start in range(starts[c], starts[c + 1], ROWS):
+                        stop = min(start + ROWS, starts[c + 1])
+                        near = near_matrix(rows[asked], points[start:stop], rows_short[asked], short[start:stop], cosine)
+                        if near is None:
+                            continue
+                        near &= own[asked][:, None] != keys[start:stop]
+                        links[asked] += (near.astype(float) @ copies[start:stop]).astype(np.int64)
+                        i, j = spanning_pairs(near)
+                        i, j = asked[i], j + start
+                        # A row's first near vector stands for it in the portion.
+                        new = first[i] < 0
+                        first[i[new]] = j[new]
+                        root = _united(root, first[i], j)
+                linked = np.flatnonzero(links)
+                yield _batch(own[linked], keys[first[linked]], links[linked])
+        inner = np.flatnonzero(root != np.arange(len(root)))
+        yield _batch(keys[inner], keys[root[inner]], np.zeros(len(inner), np.int64))
+
+    return units.select("_key", "_unit").mapInArrow(run, "_key long, hub long, links long")
+
+
+def _batch(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["_key", "hub", "links"])
+
+
+def near_duplicate_vectors(table: DataFrame, cosine: float = 0.95, *, vec_id: str = "vec_id",
+                           vector: str = "embedding") -> DataFrame:
     """Link vectors with at least the given cosine and follow the links.
 
     Returns one row per input row: the id, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable by links, its own included) and
     ``kept``, true for the row that stands for its component.
 
-    Each vector is dealt to its ``overlap`` nearest shards; the overlap doubles until the
-    audit finds ``least_recall`` of the links.  Equal vectors are searched once and
-    count as linked with each other.  Vectors that are missing, zero, or hold a missing or
-    non-finite component link with nothing.  A shorter vector counts as filled up with
-    zeros.  Ids should be unique; rows that repeat one count as further copies.
+    All links are found.  Equal vectors are compared once and count as linked with
+    each other.  Vectors that are missing, zero, or hold a missing or non-finite
+    component link with nothing.  A shorter vector counts as filled up with zeros.
+    Ids should be unique.  A missing id never names a component unless all its ids are missing.
     """
-    session = table.sparkSession
     rows = table.select(F.col(vec_id), F.when(usable(vector) & F.exists(vector, lambda x: x != 0),
                                               F.col(vector).cast("array<double>")).alias("_vector"))
+    # Vectors have keys of their own, since ids can be missing.
     groups = cut_lineage(rows.where("_vector IS NOT NULL").groupBy("_vector").agg(
-        F.min(vec_id).cast("long").alias("_id"), F.count(F.lit(1)).alias("copies")))
+        F.min(vec_id).alias("_id"), F.count(F.lit(1)).alias("copies")).withColumn("_key", F.monotonically_increasing_id()))
     n, width = groups.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("_vector")), F.lit(1))).first()
     alone = F.lit(0).cast("long")
     if n == 0:
@@ -190,43 +163,25 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.95, *, vec_id: st
             points = as_matrix(batch.column("_vector"), width, float)
             points /= np.abs(points).max(axis=1, keepdims=True)
             points /= np.sqrt((points ** 2).sum(axis=1, keepdims=True))
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("copies"), pa.array(list(points))],
-                                             names=["_id", "copies", "_unit"])
-
-    units = cut_lineage(groups.mapInArrow(unit, "_id long, copies long, _unit array<double>"))
-    # One centre for PER_CENTRE vectors, drawn by hash: dense regions get as many more as they have vectors.
-    drawn = units.orderBy(F.xxhash64("_id")).limit(max(1, n // PER_CENTRE)).select("_unit").toPandas()
-    centres = session.sparkContext.broadcast(np.stack(drawn["_unit"]))
-    sample = units.orderBy(F.xxhash64("_id", F.lit(1))).limit(AUDITED).select("_id", "_unit").toPandas()
-    expected = _true_links(units, sample, cosine)
-
-    while True:
-        width_now = min(overlap, len(centres.value))
-
-        def deal(batches):
-            for batch in batches:
-                near = as_matrix(batch.column("_unit"), width, float) @ centres.value.T
-                shard = np.argsort(-near, axis=1, kind="stable")[:, :width_now]
-                take = pa.array(np.repeat(np.arange(batch.num_rows), width_now))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).take(take) for c in ("_id", "copies", "_unit")]
-                    + [pa.array(shard.ravel()), pa.array(np.tile(np.arange(width_now) == 0, batch.num_rows))],
-                    names=["_id", "copies", "_unit", "shard", "nearest"])
-
-        shards = units.mapInArrow(deal, "_id long, copies long, _unit array<double>, shard long, nearest boolean")
-        lists = _graph(shards).groupBy("_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-        found = cut_lineage(_search(shards.join(lists, "_id"), cosine))
-        asked = session.createDataFrame(sample[["_id"]])
-        seen = found.where("searched").join(F.broadcast(asked), "_id").agg(F.sum("links")).first()[0] or 0
-        if seen >= least_recall * expected or width_now == len(centres.value):
-            break
-        overlap *= 2
-
-    labels = connected_components(found.select(F.col("_id").alias("a"), F.col("hub").alias("b")))
-    named = found.where("searched").select("_id", "links").join(groups, "_id").join(
-        labels.withColumnRenamed("node", "_id"), "_id", "left")
-    result = rows.join(named.select("_vector", "links", "copies", F.coalesce("component", "_id").alias("_component")),
-                       "_vector", "left")
+            yield pa.RecordBatch.from_arrays([batch.column("_key"), batch.column("copies"), pa.array(list(points))],
+                                             names=["_key", "copies", "_unit"])
+
+    # Many even files, so that the comparisons spread over all tasks.
+    files = max(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), n * width // 500_000)
+    portions = -(-n * width // PORTION)
+    units = cut_lineage(groups.repartition(files, "_key").mapInArrow(unit, "_key long, copies long, _unit array<double>")
+                        .withColumn("portion", F.pmod(F.xxhash64("_key"), F.lit(portions))))
+    drawn = units.orderBy(F.xxhash64("_key", F.lit(1))).limit(max(1, n // portions // PER_CENTRE)).select("_unit").toPandas()
+    centres = np.stack(drawn["_unit"])
+    found = [cut_lineage(_links(units, units.where(F.col("portion") == p), centres, cosine, width)) for p in range(portions)]
+    found = functools.reduce(DataFrame.unionByName, found)
+
+    labels = connected_components(found.select(F.col("_key").alias("a"), F.col("hub").alias("b")))
+    links = found.groupBy("_key").agg(F.sum("links").alias("links"))
+    named = groups.join(links, "_key", "left").join(labels.withColumnRenamed("node", "_key"), "_key", "left").select(
+        "_vector", "_id", "copies", F.coalesce("links", alone).alias("links"), F.coalesce("component", "_key").alias("component"))
+    names = named.groupBy("component").agg(F.min("_id").alias("_component"))
+    result = rows.join(named.join(names, "component").select("_vector", "links", "copies", "_component"), "_vector", "left")
     component = F.coalesce("_component", F.col(vec_id))
     return result.select(vec_id, F.coalesce(F.col("links") + F.col("copies") - 1, alone).alias("n_links"),
                          component.alias("component_id"), component.eqNullSafe(F.col(vec_id)).alias("kept"))

@@ -38,3 +38,34 @@ def test_near_duplicates(spark):
     assert [got[i].n_links for i in range(len(rows))] == (close.sum(axis=1) - 1).tolist()
     assert got[200].component_id == 0 and not got[200].kept and got[0].kept
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
+
+
+def _turned(rng, unit, cosine):
+    """A random unit vector with the given cosine to ``unit``."""
+    other = rng.normal(size=len(unit))
+    other -= (other @ unit) * unit
+    return cosine * unit + np.sqrt(1 - cosine ** 2) * other / np.linalg.norm(other)
+
+
+def _against_brute_force(spark, rows):
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95
+    label = np.arange(len(rows))
+    while (new := np.where(close, label, len(rows)).min(axis=1)).tolist() != label.tolist():
+        label = new
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_duplicate_vectors(df).collect()}
+    assert [got[i].n_links for i in range(len(rows))] == (close.sum(axis=1) - 1).tolist()
+    assert [got[i].component_id for i in range(len(rows))] == label.tolist()
+    assert [got[i].kept for i in range(len(rows))] == (label == np.arange(len(rows))).tolist()
+
+
+def test_tight_sets_near_each_other_are_linked(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for _ in range(12):
+        first = rng.normal(size=32)
+        first /= np.linalg.norm(first)
+        for centre in (first, _turned(rng, first, 0.96)):
+            rows += [centre + rng.normal(size=32) * 1e-4 for _ in range(80)]
+    _against_brute_force(spark, np.array(rows))
