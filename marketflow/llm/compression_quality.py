@@ -68,9 +68,9 @@ def size_difference(text: str, good: bytes, bad: bytes) -> float:
     return (b - a) / max(1, a + b)
 
 
-def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve, with a slight pull of the slope
-    towards 0 that keeps it finite when the classes separate fully."""
+def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a logistic curve through weighted points, with a slight pull
+    of the slope towards 0 that keeps it finite when the classes separate fully."""
     if not len(x):
         return 0.0, 0.0
     scale = float(x.std()) or 1.0
@@ -78,7 +78,8 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     pull, w = np.diag([1e-2, 1e-3]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        step = np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + pull, design.T @ (y - p) - pull @ w)
+        step = np.linalg.solve(design.T @ (design * (weight * p * (1 - p))[:, None]) + pull,
+                               design.T @ (weight * (y - p)) - pull @ w)
         w = w + np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-9:
             break
@@ -93,6 +94,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", t
     At most ``per_class`` documents of each class build its dictionary, with at
     most ``blocks_per_doc`` blocks from anywhere in the text; as many others fit the
     curve.  Both are chosen by a hash of the id.  The fit uses only the texts.
+    In the curve each class weighs as much as all its labels, however few are drawn.
     Labels that are missing, or whose document is missing, are passed over.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(
@@ -114,7 +116,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", t
     content = [sorted(bytes(r["block"]) for r in rows if r["label"] == c) for c in (0, 1)]
     model = QualityModel(good=_dictionary(content[1], dictionary_bytes), bad=_dictionary(content[0], dictionary_bytes))
     measured = _measured(sample.where("_curve"), model, ["_label"], "_text").toPandas()
-    slope, intercept = fit_curve(measured["difference"].to_numpy(float), measured["_label"].to_numpy(float))
+    counts = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
+    weight = measured["_label"].map({c: max(1.0, n / (2 * per_class)) for c, n in counts.items()})
+    slope, intercept = fit_curve(*(c.to_numpy(float) for c in (measured["difference"], measured["_label"], weight)))
     return QualityModel(model.good, model.bad, slope, intercept)
 
 

@@ -24,6 +24,17 @@ def test_held_out_quality(spark):
     assert 0 <= scored[900].score == scored[901].score <= 1
 
 
+def test_scores_keep_the_balance_of_the_labels(spark):
+    # Made-up texts of one kind, so that only the share of good labels can tell: 6 of 7.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(words, k=60)), int(i % 7 > 0)) for i in range(1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = fit_quality(docs.drop("quality"), docs.where("doc_id < 1050"), per_class=60)
+    mean = score_quality(docs.where("doc_id >= 1050"), model).agg(F.avg("score")).first()[0]
+    assert abs(mean - 6 / 7) < 0.08
+
+
 def test_mixture_follows_its_weights(spark):
     df = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 6000, "big").when(
         F.col("id") < 8900, "small").alias("source"))
