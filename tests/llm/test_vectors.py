@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from marketflow.llm import vector_graph
 from marketflow.llm.cover_tree import top_k_by_product, top_products
 from marketflow.llm.vector_graph import near_duplicate_vectors
 
@@ -69,3 +70,11 @@ def test_tight_sets_near_each_other_are_linked(spark):
         for centre in (first, _turned(rng, first, 0.96)):
             rows += [centre + rng.normal(size=32) * 1e-4 for _ in range(80)]
     _against_brute_force(spark, np.array(rows))
+
+
+def test_rare_links_count_at_both_ends_across_portions(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "PORTION", 40_000)
+    rng = np.random.default_rng(6)
+    first = rng.normal(size=(2500, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    _against_brute_force(spark, np.concatenate([first, [_turned(rng, v, 0.955) for v in first[:600]]]))
