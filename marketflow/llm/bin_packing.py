@@ -13,6 +13,7 @@ hash into a fixed number of parcels, which are then placed like groups.
 from __future__ import annotations
 
 import random
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -24,6 +25,8 @@ from marketflow.operators.iterative import cut_lineage
 FRACTION = 1024
 #: Parcels that hold the smaller groups, for each shard.
 PARCELS = 512
+#: Shards may exceed their share by this fraction before a group that would fit into one is split.
+UNEVEN = 0.01
 #: Parts of a shard that are numbered independently.
 CELLS = 256
 
@@ -107,6 +110,48 @@ def pack_evenly(sizes: list[int], shards: int) -> list[int]:
     return best
 
 
+def pack_groups(items: list[tuple[int, int, int]], shards: int) -> list[int]:
+    """The shard of each item (group, piece, size).
+
+    The pieces of a group that fits into a shard's share stay together.  Only if that
+    leaves the shards uneven are such groups split, as few as possible and small ones first.
+    Items with a negative piece are packed on their own.
+    """
+    totals = Counter()
+    for group, piece, size in items:
+        if piece >= 0:
+            totals[group] += size
+    share = sum(size for *_, size in items) / shards
+    pieces = Counter(group for group, piece, _ in items if piece >= 0)
+    whole = sorted((g for g, n in pieces.items() if n > 1 and totals[g] <= share), key=lambda g: (totals[g], g))
+
+    def packed(n_split: int) -> tuple[int, list[int]]:
+        together = set(whole[n_split:])
+        names = [(group, 0 if piece >= 0 and group in together else piece) for group, piece, _ in items]
+        sizes, loads = Counter(), Counter()
+        for name, (*_, size) in zip(names, items):
+            sizes[name] += size
+        bins = dict(zip(sizes, pack_evenly(list(sizes.values()), shards)))
+        for name, size in sizes.items():
+            loads[bins[name]] += size
+        return max(loads.values(), default=0), [bins[name] for name in names]
+
+    best = packed(0)
+    if whole and best[0] > share * (1 + UNEVEN):
+        least, most, split = 0, len(whole), packed(len(whole))
+        enough = max(split[0], share * (1 + UNEVEN))
+        if enough < best[0]:
+            best = split
+            while most - least > 1:
+                middle = (least + most) // 2
+                tried = packed(middle)
+                if tried[0] <= enough:
+                    best, most = tried, middle
+                else:
+                    least = middle
+    return best[1]
+
+
 # ---------------------------------------------------------------------- sharding of a table
 
 def shard_documents(docs: DataFrame, shards: int, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -116,8 +161,8 @@ def shard_documents(docs: DataFrame, shards: int, *, doc_id: str = "doc_id", tex
     plus one, as a line of a text file takes), ``text_crc32``, ``shard`` and
     ``slot``, the row's place in its shard, counted from 0 without gaps.
 
-    Rows with equal texts share a shard.  Only a group larger than half a shard
-    is dealt out over several, since it would make equal sizes impossible.  A
+    Rows with equal texts share a shard.  Only a group larger than a shard is dealt
+    out over several, or one over half a shard if sizes would be uneven otherwise.  A
     missing text counts as an empty one.  Repeated rows and ids each keep a slot of
     their own.  An empty table gives an empty result.
     """
@@ -128,7 +173,7 @@ def shard_documents(docs: DataFrame, shards: int, *, doc_id: str = "doc_id", tex
     total = rows.agg(F.sum("size")).first()[0] or 0
     share = max(1, total // shards)
 
-    # Large groups, dealt out in pieces when they exceed half a shard.
+    # Large groups, measured in pieces when they exceed half a shard.
     groups = rows.groupBy("_group").agg(F.sum("size").alias("bytes"))
     large = groups.where(F.col("bytes") > share // FRACTION).select(
         "_group", F.greatest(F.lit(1), F.when(F.col("bytes") > share // 2, F.ceil(F.col("bytes") * 64 / share))
@@ -141,7 +186,7 @@ def shard_documents(docs: DataFrame, shards: int, *, doc_id: str = "doc_id", tex
         "_piece": F.coalesce(F.pmod("_deal", F.col("_pieces")), F.lit(-1)).cast("int")})
 
     items = placed.groupBy("_item", "_piece").agg(F.sum("size").alias("bytes")).orderBy("_item", "_piece").collect()
-    bins = pack_evenly([r["bytes"] for r in items], shards)
+    bins = pack_groups([tuple(r) for r in items], shards)
     plan = rows.sparkSession.createDataFrame(
         [(r["_item"], r["_piece"], b) for r, b in zip(items, bins)], "_item long, _piece int, shard int")
     placed = placed.join(F.broadcast(plan), ["_item", "_piece"])

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from marketflow.llm.bin_packing import best_fit_decreasing, shard_documents
+from marketflow.llm.bin_packing import best_fit_decreasing, pack_groups, shard_documents
 from marketflow.llm.compression_quality import fit_quality, score_quality
 from marketflow.llm.poisson_mix import mix_sources, poisson_table
 
@@ -63,3 +63,23 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
     for r in rows:
         if texts[r.doc_id] != "hot" * 20:
             assert where.setdefault(texts[r.doc_id] or "", r.shard) == r.shard
+
+
+def test_a_group_that_fits_into_a_shard_stays_whole(spark):
+    texts = [f"text {i} " + "x" * (i % 90) for i in range(6000)] + ["hot" * 20] * 600
+    share = sum(len(t) + 1 for t in texts) / 8
+    assert share / 2 < 600 * 61 < share
+    rows = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    sizes = Counter()
+    for r in rows:
+        sizes[r.shard] += r["size"]
+    assert len({r.shard for r in rows if r.doc_id >= 6000}) == 1
+    assert len(sizes) == 8 and max(sizes.values()) < 1.01 * share
+
+
+def test_groups_are_split_only_where_sizes_need_it():
+    # Five groups of 0.6 shares cannot lie whole in four shards.
+    items = [(g, p, 10) for g in range(5) for p in range(60)] + [(k, -1, 10) for k in range(100)]
+    bins = pack_groups(items, 4)
+    shards = [{b for (g, p, _), b in zip(items, bins) if g == k and p >= 0} for k in range(5)]
+    assert max(Counter(bins).values()) <= 101 and sum(len(s) > 1 for s in shards) == 1
