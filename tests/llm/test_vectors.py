@@ -6,7 +6,7 @@ import numpy as np
 
 from marketflow.llm import vector_graph
 from marketflow.llm.cover_tree import top_k_by_product, top_products
-from marketflow.llm.vector_graph import near_duplicate_vectors
+from marketflow.llm.vector_graph import _united, near_duplicate_vectors, spanning_pairs
 
 
 def test_top_products_are_exact_with_ties_and_copies():
@@ -78,3 +78,14 @@ def test_rare_links_count_at_both_ends_across_portions(spark, monkeypatch):
     first = rng.normal(size=(2500, 32))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     _against_brute_force(spark, np.concatenate([first, [_turned(rng, v, 0.955) for v in first[:600]]]))
+
+
+def test_dense_groups_leave_few_pairs():
+    rng = np.random.default_rng(7)
+    near = np.zeros((600, 500), bool)
+    near[:300, :250] = rng.random((300, 250)) < 0.9
+    near[300:, 250:] = rng.random((300, 250)) < 0.5
+    i, j = spanning_pairs(near)
+    assert near[i, j].all() and len(i) <= 6 * sum(near.shape)
+    root = _united(np.arange(1100), i, j + 600)
+    assert set(root[:300]) | set(root[600:850]) == {0} and set(root[300:600]) | set(root[850:]) == {300}
