@@ -1,55 +1,39 @@
-"""Removal of repeated passages by content-defined chunks of lines.
+"""Removal of repeated passages of lines.
 
-A rolling hash over the hashes of neighbouring lines picks the places where a
-text is cut, so the same passage is cut in the same places wherever it stands,
-and an inserted line changes only the chunks around it.  A chunk of several
-lines that occurs more than once in the corpus stays only where it occurs first.
+A passage of two or more lines occurs again exactly where each pair of
+neighbouring lines in it does.  So the pairs of all texts are compared, and every
+line goes that belongs to a pair seen earlier in the corpus.  What surrounds a
+passage makes no difference.
 
-Everything is expressed with DataFrame functions.  Hashes only find the
-candidates; chunks are equal when their bytes are.
+Everything is expressed with DataFrame functions.  Pairs are equal when their
+SHA-256 digests are, so the texts themselves are never shuffled for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marketflow.llm.tables import read_table, text_of
-from marketflow.operators.iterative import cut_lineage
 
 #: Columns that this module adds while it works.
-_OWN = ("_row", "_lines", "_hashes", "_rolling", "_cuts", "_chunks", "_repeated")
+_OWN = ("_row", "_lines", "_repeated", "_starts", "_ends", "_rest")
 
 
-def with_chunks(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``_chunks``: an array of ``n_lines`` and ``body`` whose bodies, joined
-    by line breaks, give the text back.
+def _lines(text: str) -> Column:
+    return F.split(text_of(text), "\n", -1)
 
-    The rolling hash at a line covers it and the line before.  A chunk ends after
-    each line whose rolling hash is lower than both neighbours', so two cuts are
-    at least two lines apart and three on average.
-    """
-    last = F.size("_lines") - 1
-    rolling = lambda i: F.xxhash64(F.get("_hashes", i - 1), F.get("_hashes", i))
-    lowest = lambda i: ((F.get("_rolling", i) < F.get("_rolling", i - 1))
-                        & (F.get("_rolling", i) < F.get("_rolling", i + 1)))
-    # Between consecutive cuts; the first chunk starts at line 0, the last ends with the text.
-    chunk = lambda start, k: F.struct(
-        (F.get("_cuts", k + 1) - start).alias("n_lines"),
-        F.array_join(F.slice("_lines", start + 1, F.get("_cuts", k + 1) - start), "\n").alias("body"))
-    return (docs.withColumn("_lines", F.split(text_of(text), "\n", -1))
-            .withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
-            .withColumn("_rolling", F.transform(F.sequence(F.lit(0), last), rolling))
-            .withColumn("_cuts", F.concat(
-                F.array(F.lit(0)),
-                F.when(last > 0, F.transform(F.filter(F.sequence(F.lit(0), last - 1), lowest), lambda i: i + 1))
-                .otherwise(F.array().cast("array<int>")),
-                F.array(last + 1)))
-            .withColumn("_chunks", F.transform(F.slice("_cuts", 1, F.size("_cuts") - 1), chunk))
-            .drop("_lines", "_hashes", "_rolling", "_cuts"))
+
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """``_id``, ``_row``, the place ``_at`` and the digest ``_pair`` of every two neighbouring lines of ``_text``."""
+    n = F.size("_lines") - 1
+    digests = F.zip_with(F.slice("_lines", 1, n), F.slice("_lines", 2, n),
+                         lambda a, b: F.unhex(F.sha2(F.concat(a, F.lit("\n"), b), 256)))
+    return docs.where(F.contains("_text", F.lit("\n"))).select("_id", "_row", _lines("_text").alias("_lines")).select(
+        "_id", "_row", F.posexplode(digests).alias("_at", "_pair"))
 
 
 def drop_repeated_chunks(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Remove every chunk of two or more lines that also occurs earlier in the corpus.
+    """Remove every line of a passage of two or more lines that also occurs earlier in the corpus.
 
     Earlier means in a row with a smaller id, or further up in the same text.
     The result has the columns of ``docs``, with the remaining lines as the text,
@@ -62,31 +46,34 @@ def drop_repeated_chunks(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     if clash := {"n_removed", *_OWN} & set(docs.columns):
         raise ValueError(f"column names taken by the result: {sorted(clash)}")
     keyed = docs.withColumn("_row", F.xxhash64(F.col(doc_id), F.col(text)))
-    # The outer form keeps Spark from pushing a test for empty arrays, and with it a copy of the chunking, below.
-    chunks = (with_chunks(keyed.select(F.col(doc_id).alias("_id"), "_row", F.col(text).alias("_text")), "_text")
-              .select("_id", "_row", F.posexplode_outer("_chunks").alias("_at", "_chunk")).where("_chunk.n_lines > 1")
-              .select("_id", "_row", "_at", F.col("_chunk.body").alias("_body"), F.xxhash64("_chunk.body").alias("_hash")))
-    repeated = chunks.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
-    candidates = cut_lineage(chunks.join(repeated, "_hash", "left_semi"))
-
-    # Grouping by the body compares bytes.  The first occurrence of each group stays.
-    first = candidates.groupBy("_hash", "_body").agg(
-        F.min(F.struct("_id", "_row", "_at")).alias("f")).select("f._row", "f._at")
-    later = candidates.join(first, ["_row", "_at"], "left_anti")
-    taken = later.groupBy("_row").agg(F.collect_set("_at").alias("_repeated"))
+    pairs = line_pairs(keyed.select(F.col(doc_id).alias("_id"), "_row", F.col(text).alias("_text")))
+    place = F.struct("_id", "_row", "_at")
+    # Rows that repeat id and text have equal places, so they do not count as repeats of each other.
+    first = pairs.groupBy("_pair").agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where(
+        ~F.col("_first").eqNullSafe(F.col("_last"))).select("_pair", "_first")
+    later = pairs.join(first, "_pair").where(~place.eqNullSafe(F.col("_first")))
+    taken = later.groupBy("_row").agg(F.sort_array(F.collect_set("_at")).alias("_repeated"))
     return _without(keyed.join(taken, "_row", "left"), docs.columns, text)
 
 
 def _without(marked: DataFrame, columns: list[str], text: str) -> DataFrame:
-    """Take the chunks listed in ``_repeated`` out of the texts."""
-    taken = lambda k: F.coalesce(F.array_contains("_repeated", k), F.lit(False))
-    rest = F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(F.array_join(
-        F.transform(F.filter("_chunks", lambda c, k: ~taken(k)), lambda c: c["body"]), "\n"))
-    removed = F.aggregate(F.filter("_chunks", lambda c, k: taken(k)), F.lit(0), lambda n, c: n + c["n_lines"])
-    # A generator keeps Spark from copying the whole chunking into filters on the result.
+    """Take the pairs of lines that start at the places in ``_repeated`` out of the texts."""
+    found = F.col("_repeated").isNotNull()
+    # Runs of overlapping pairs, as the first line of each and the line after it.
+    starts = F.filter("_repeated", lambda x, i: (i == 0) | (F.get("_repeated", i - 1) < x - 1))
+    ends = F.transform(F.filter("_repeated", lambda x, i: (i == F.size("_repeated") - 1) | (F.get("_repeated", i + 1) > x + 1)),
+                       lambda x: x + 2)
+    runs = marked.withColumns({"_lines": F.when(found, _lines(text)), "_starts": starts, "_ends": ends})
+    # What stays lies before, between and after the runs.
+    begin = lambda k: F.when(k == 0, 0).otherwise(F.get("_ends", k - 1))
+    stop = lambda k: F.coalesce(F.get("_starts", k), F.size("_lines"))
+    rest = F.when(found, F.flatten(F.transform(F.sequence(F.lit(0), F.size("_starts")), lambda k: F.slice(
+        "_lines", begin(k) + 1, stop(k) - begin(k)))))
+    both = F.struct(F.when(found, F.array_join("_rest", "\n")).otherwise(F.col(text)).alias(text),
+                    F.when(found, F.size("_lines") - F.size("_rest")).otherwise(0).alias("n_removed"))
     others = [F.col(c) for c in columns if c != text]
-    both = F.inline_outer(F.array(F.struct(rest.alias(text), removed.alias("n_removed"))))
-    return with_chunks(marked, text).select(*others, both).select(*columns, "n_removed")
+    # A generator keeps Spark from copying the whole expression into filters on the result.
+    return runs.withColumn("_rest", rest).select(*others, F.inline_outer(F.array(both))).select(*columns, "n_removed")
 
 
 def dedupe_corpus_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -87,3 +87,20 @@ def test_repeated_lines_go_and_the_first_stay(spark):
         kept = got[i].text.split("\n")
         assert set(own[i]) <= set(kept) and len(kept) == 40 - got[i].n_removed
         assert got[i].n_removed >= 20  # the passage but for the chunks at its ends
+
+
+def test_short_passages_go_whatever_surrounds_them(spark):
+    # Made-up lines: passages of 2 to 6 lines, each in two texts with other lines around it.
+    rng = random.Random(3)
+    line = lambda: "".join(rng.choices("abcdefgh ", k=20))
+    rows, rest = [], {}
+    for i in range(40):
+        passage = [line() for _ in range(2 + i % 5)]
+        for k in (i, 100 + i):
+            before, after = ([line() for _ in range(rng.randint(0, 3))] for _ in range(2))
+            rows.append((k, "\n".join(before + passage + after)))
+            rest[k] = "\n".join(before + passage * (k < 100) + after)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in drop_repeated_chunks(df).collect()}
+    assert {k: r.text for k, r in got.items()} == rest
+    assert [got[100 + i].n_removed for i in range(40)] == [2 + i % 5 for i in range(40)]
