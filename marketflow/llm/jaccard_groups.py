@@ -59,10 +59,12 @@ def _shared_least(n: int) -> int:
 
 
 def profile(docs: DataFrame, width: int) -> DataFrame:
-    """Per document (``_id``, ``_text``) its set's number ``set_id`` and size ``n``; and,
+    """Per document (``_id``, ``_row``, ``_text``) its set's number ``set_id`` and size ``n``; and,
     in rows without a set, the tokens that many documents of a slice share, with
     their ``count``."""
-    schema = docs.select("_id").schema.add("set_id", "long").add("n", "long").add("token", "long").add("count", "long")
+    schema = docs.select("_id").schema
+    for name in ("_row", "set_id", "n", "token", "count"):
+        schema = schema.add(name, "long")
 
     def run(batches):
         for part in _sliced(batches, "_text"):
@@ -71,7 +73,7 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
             often = counts > max(2, len(sets) // (2 * COMMON))
             found, counts, blank = found[often].view(np.int64), counts[often], [None] * int(often.sum())
             yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([part.column("_id"), pa.nulls(len(blank), part.column("_id").type)]),
+                *(pa.concat_arrays([part.column(c), pa.nulls(len(blank), part.column(c).type)]) for c in ("_id", "_row")),
                 pa.array([_set_id(s) if len(s) else None for s in sets] + blank, pa.int64()),
                 pa.array([len(s) for s in sets] + blank, pa.int64()),
                 pa.concat_arrays([pa.nulls(len(sets), pa.int64()), pa.array(found, pa.int64())]),
@@ -189,7 +191,9 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     texts are always linked.  A missing id never becomes a component's id unless
     all ids of the component are missing.
     """
-    source = docs.select(F.col(doc_id).alias("_id"), text_of(text).alias("_text"))
+    # Ids can be missing, so texts are found again by a key of their own.
+    source = docs.select(F.col(doc_id).alias("_id"), text_of(text).alias("_text")).withColumn(
+        "_row", F.xxhash64("_id", "_text"))
     rows = cut_lineage(profile(source, width))
     profiles = rows.where("token IS NULL")
     n_docs, n_tokens = profiles.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -201,10 +205,11 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     matrix = cut_lineage(shared_tokens(source, np.sort(common.view(np.uint64)), width, percent, buckets))
 
     # Sets gather around the smallest set that shares enough tokens; large families are split into groups.
-    sets = profiles.where("n > 0").groupBy("set_id").agg(F.min("_id").alias("_id"), F.first("n").alias("n"))
+    sets = profiles.where("n > 0").groupBy("set_id").agg(
+        F.min("_id").alias("_id"), F.min("_row").alias("_row"), F.first("n").alias("n"))
     leaders = matrix.groupBy("token").agg(F.min("set_id").alias("leader"))
     near = matrix.join(leaders, "token").groupBy("set_id", "leader").agg(F.count(F.lit(1)).alias("shared"))
-    families = near.join(sets, "set_id").groupBy("set_id", "_id", "n").agg(F.coalesce(
+    families = near.join(sets, "set_id").groupBy("set_id", "_row", "n").agg(F.coalesce(
         F.min(F.when(F.col("shared") >= 1 + F.floor(F.col("n") / 16), F.col("leader"))), "set_id").alias("family"))
     parts = families.groupBy("family").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
     grouped = cut_lineage(families.join(parts, "family").withColumn(
@@ -240,14 +245,16 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
 
 def _contents(source: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """The tokens of the given sets, from the text of one document of each."""
-    rows = source.join(sets.select("_id", "set_id", "grp"), "_id")
+    rows = source.join(sets.select("_row", "set_id", "grp"), "_row")
 
     def run(batches):
+        seen = set()
         for part in _sliced(batches, "_text"):
             found = shingle_sets(part.column("_text"), width)
             ids = part.column("set_id").to_pylist()
-            # A repeated id may bring another text along; its set has another number.
-            right = [k for k, s in enumerate(found) if len(s) and _set_id(s) == ids[k]]
+            # Rows that repeat id and text share a key; one of them is enough.
+            right = [k for k, s in enumerate(found) if len(s) and _set_id(s) == ids[k]
+                     and not (ids[k] in seen or seen.add(ids[k]))]
             yield pa.RecordBatch.from_arrays([
                 part.column("grp").take(pa.array(right, pa.int64())), pa.array([ids[k] for k in right], pa.int64()),
                 pa.array([found[k].tobytes() for k in right], pa.binary())], names=["grp", "set_id", "tokens"])

@@ -104,3 +104,10 @@ def test_short_passages_go_whatever_surrounds_them(spark):
     got = {r.doc_id: r for r in drop_repeated_chunks(df).collect()}
     assert {k: r.text for k, r in got.items()} == rest
     assert [got[100 + i].n_removed for i in range(40)] == [2 + i % 5 for i in range(40)]
+
+
+def test_near_copies_without_an_id_are_linked(spark):
+    words = [f"w{i}" for i in range(80)]
+    rows = [(5, " ".join(words)), (None, " ".join(words[:-1])), (None, " ".join(words[:-1])), (6, "some other text")]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.n_shingles, r.component_id) for r in got) == [(1, 6), (75, 5), (75, 5), (76, 5)]

@@ -89,3 +89,9 @@ def test_dense_groups_leave_few_pairs():
     assert near[i, j].all() and len(i) <= 6 * sum(near.shape)
     root = _united(np.arange(1100), i, j + 600)
     assert set(root[:300]) | set(root[600:850]) == {0} and set(root[300:600]) | set(root[850:]) == {300}
+
+
+def test_near_vectors_without_an_id_are_linked(spark):
+    df = spark.createDataFrame([(5, [1.0, 0.0]), (None, [1.0, 0.1]), (6, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(df).collect()}
+    assert got == {5: (1, 5, True), None: (1, 5, False), 6: (0, 6, True)}
