@@ -7,6 +7,7 @@ whole-stage code generation and never call back into Python.
 from marketflow.functions.text import (
     ACCENTED_LETTERS,
     PLAIN_LETTERS,
+    fold_accents,
     normalize_city,
     normalize_state,
     sentence_case,
@@ -25,6 +26,7 @@ from marketflow.functions.geo import (
 __all__ = [
     "ACCENTED_LETTERS",
     "PLAIN_LETTERS",
+    "fold_accents",
     "normalize_city",
     "normalize_state",
     "sentence_case",

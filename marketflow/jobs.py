@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketflow.operators import sketches
 from marketflow.plans import analyses as _an
-from marketflow.plans import diagnostics, geography, gold, measures, models, quality, refresh, silver
+from marketflow.plans import baskets, cube, diagnostics, geography, gold, history, measures, models
+from marketflow.plans import quality, quarantine, refresh, silver
 from marketflow.plans import insights as _in
 from marketflow.plans.warehouse import Warehouse
 from marketflow.sources.csv import read_raw_csv
@@ -78,17 +79,19 @@ def state_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------- Gold
+# Single dimensions are stored apart from the Gold set: its fact keeps the
+# keys of the dimensions that it was built with.
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location dimension: one keyed row per resolved zip prefix, stored."""
     w = Warehouse.from_parquet(spark, source_dir)
-    return _save(spark, source_dir, "gold", "DimLocation", w.dim_location)
+    return _save(spark, source_dir, "dimensions", "DimLocation", w.dim_location)
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dimension with the orders placed on each day, stored."""
     w = Warehouse.from_parquet(spark, source_dir)
-    return _save(spark, source_dir, "gold", "DimDate", _in.orders_per_day(w.dim_date, w.silver["orders"]))
+    return _save(spark, source_dir, "dimensions", "DimDate", _in.orders_per_day(w.dim_date, w.silver["orders"]))
 
 
 def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,19 +103,25 @@ def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension with dense keys and the place of each zip prefix, stored."""
     w = Warehouse.from_parquet(spark, source_dir)
-    return _save(spark, source_dir, "gold", "DimCustomer", w.dim_customer)
+    return _save(spark, source_dir, "dimensions", "DimCustomer", w.dim_customer)
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller dimension with dense keys and the place of each zip prefix, stored."""
     w = Warehouse.from_parquet(spark, source_dir)
-    return _save(spark, source_dir, "gold", "DimSeller", w.dim_seller)
+    return _save(spark, source_dir, "dimensions", "DimSeller", w.dim_seller)
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension with dense keys and the English category, stored."""
     w = Warehouse.from_parquet(spark, source_dir)
-    return _save(spark, source_dir, "gold", "DimProduct", w.dim_product)
+    return _save(spark, source_dir, "dimensions", "DimProduct", w.dim_product)
+
+
+def dim_person_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person dimension with history: where each person lived over which period, stored."""
+    s = Warehouse.snapshot(spark, source_dir).silver
+    return _save(spark, source_dir, "dimensions", "DimPersonHistory", history.person_history(s["orders"], s["customers"]))
 
 
 def latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,6 +198,28 @@ peak_revenue_days = _on_warehouse(_an.peak_revenue_days, "peak_revenue_days")
 running_revenue_ytd = _on_warehouse(_an.running_revenue_ytd, "running_revenue_ytd")
 category_monthly_growth = _on_warehouse(_an.category_monthly_growth, "category_monthly_growth")
 order_size_distribution = _on_warehouse(_an.order_size_distribution, "order_size_distribution")
+lane_delivery_reliability = _on_warehouse(_an.lane_delivery_reliability, "lane_delivery_reliability")
+
+
+def sales_measures_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All sales measures per year, customer state and category, with every subtotal."""
+    return cube.sales_measures_cube(Warehouse.snapshot(spark, source_dir).star("date", "customer", "seller", "product"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance."""
+    return baskets.products_bought_together(Warehouse.snapshot(spark, source_dir).silver["order_items"])
+
+
+def order_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open orders at the end of each day by stage, and how many are overdue."""
+    w = Warehouse.snapshot(spark, source_dir)
+    return history.order_backlog(w.silver["orders"], w.dim_date)
+
+
+def review_complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that set low reviews apart from high ones."""
+    return _in.review_complaint_words(Warehouse.snapshot(spark, source_dir).silver["reviews"])
 
 
 # ---------------------------------------------------------------------- quality
@@ -213,6 +244,12 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.failed_checks(report)
 
 
+def data_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values and rows that cleaning and the fact build lose, with the reason, stored."""
+    w = Warehouse.snapshot(spark, source_dir)
+    return _save(spark, source_dir, "quality", "quarantine", quarantine.quarantine(w.raw, w.fact))
+
+
 # ---------------------------------------------------------------------- investigations
 
 def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,8 +364,8 @@ def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> Dat
 
 
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products with at least 1% of item rows, found with Misra-Gries
-    summaries and counted exactly."""
+    """Products with at least 1% of item rows, found with Spark's frequent-items
+    sketch and counted exactly."""
     w = Warehouse.snapshot(spark, source_dir)
     return sketches.heavy_hitters(w.silver["order_items"], "product_id")
 

@@ -10,6 +10,8 @@ same numbers, whatever the size of the table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marketflow.operators.iterative import cut_lineage
@@ -31,7 +33,13 @@ def dense_key(df: DataFrame, key: str, name: str) -> DataFrame:
 
     ``key`` must be unique in ``df`` (one row per key, as after cleaning).
     """
-    ranged = _ranged(df, F.col(key).asc())
+    return numbered(df, [key], name)
+
+
+def numbered(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name`` = 1..N, each row's place in the ascending order of the
+    columns ``order`` (NULL first; rows that tie in all of them take any order)."""
+    ranged = _ranged(df, *[F.col(c).asc() for c in order])
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so the offsets table is small and broadcast.
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))

@@ -412,3 +412,31 @@ def state_pair_freight_index(w: Warehouse) -> DataFrame:
     return per.select("seller_state", "customer_state", "month", "items", "freight", "weight_kg",
                       "freight_per_kg", "distance_km", "freight_per_100km",
                       ratio(F.col("freight_per_kg"), base).alias("freight_per_kg_index"))
+
+
+def lane_delivery_reliability(w: Warehouse) -> DataFrame:
+    """Per seller-state to customer-state lane and purchase month: delivered orders, the
+    late share and how far days early spread, to find lanes whose promises slip.
+
+    An order counts once per lane.  Percentiles are exact and interpolated; Spark keeps
+    a count per number of days for them, not the orders.
+    """
+    lane = ["SellerState", "CustomerState", "Year", "Month"]
+    rows = w.star("date", "customer", "seller").where(F.col("IsDelivered") == 1).withColumns(
+        {c: F.upper(c) for c in lane[:2]})
+    orders = rows.select(*lane, "OrderId", "IsLateDelivery", F.col("EstimateAccuracyDays").alias("early")).distinct()
+    found = orders.groupBy(*lane).agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.count_if(F.col("IsLateDelivery") == 1).alias("late_orders"),
+        F.avg("early").alias("avg_days_early"), F.percentile("early", F.array(F.lit(0.1), F.lit(0.9))).alias("_p"))
+    low, high = F.col("_p")[0], F.col("_p")[1]
+    return found.select(
+        *lane, "delivered_orders", "late_orders", ratio(F.col("late_orders"), F.col("delivered_orders")).alias("late_share"),
+        "avg_days_early", low.alias("p10_days_early"), high.alias("p90_days_early"), (high - low).alias("spread_days"))
+
+
+def monthly_dashboard(w: Warehouse) -> DataFrame:
+    """Revenue, orders, late rate and review score per purchase month."""
+    out = M.evaluate(w.star("date"), [M.TOTAL_REVENUE, M.TOTAL_ORDERS, M.LATE_DELIVERY_RATE, M.AVERAGE_REVIEW_SCORE],
+                     by=["Year", "Month"])
+    return out.select("Year", "Month", F.col("total_revenue").alias("revenue"), F.col("total_orders").alias("orders"),
+                      "late_rate", "avg_review_score")

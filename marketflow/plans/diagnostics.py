@@ -3,6 +3,8 @@ disagree.  Each returns a small report DataFrame."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from marketflow.functions import BRAZIL_BOX, inside_box, normalize_city, normalize_state
@@ -190,3 +192,17 @@ def csv_roundtrip(spark, df: DataFrame, path: str, group_col: str) -> DataFrame:
         F.coalesce("rows_in", F.lit(0)).alias("rows_in"), F.coalesce("rows_out", F.lit(0)).alias("rows_out"))
     return per.withColumn("_one", F.lit(1)).join(F.broadcast(diff.withColumn("_one", F.lit(1))), "_one").select(
         group_col, "rows_in", "rows_out", F.when(F.col("_diff") == 0, 1).otherwise(0).alias("same"))
+
+
+def load_audit(originals: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> DataFrame:
+    """Per table the rows loaded, and whether they are the same rows as in the
+    original, copies counted (``same`` = 1).  Empty text counts as missing."""
+    audits = []
+    for name, original in originals.items():
+        sides = [df.replace("", None).withColumn("_side", F.lit(side)) for df, side in ((original, 0), (loaded[name], 1))]
+        rows = sides[0].unionByName(sides[1]).groupBy(*original.columns).agg(
+            F.count_if(F.col("_side") == 0).alias("_expected"), F.sum("_side").alias("_found"))
+        audits.append(rows.agg(F.coalesce(F.sum("_found"), F.lit(0)).alias("rows"),
+                               (F.count_if(F.col("_expected") != F.col("_found")) == 0).cast("int").alias("same")
+                               ).select(F.lit(name.lower()).alias("table_name"), "rows", "same"))
+    return reduce(DataFrame.unionByName, audits)

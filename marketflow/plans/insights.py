@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marketflow.functions import elapsed_seconds, ratio
+from marketflow.functions import elapsed_seconds, fold_accents, ratio
 from marketflow.plans.warehouse import Warehouse
 
 
@@ -298,3 +298,23 @@ def late_delivery_causes(orders: DataFrame, items: DataFrame) -> DataFrame:
     return per.select("Year", "Month", "cause", "late_orders",
                       (F.col("late_orders") / F.sum("late_orders").over(month)).alias("share"),
                       "avg_days_late", "avg_handover_days", "avg_transit_days")
+
+
+def review_complaint_words(reviews: DataFrame) -> DataFrame:
+    """How much more often each word stands in low reviews (score 1 or 2) than in high
+    ones (4 or 5), as smoothed log odds; positive values mark complaints.
+
+    Words are runs of letters, told apart without case and accents, and count once per
+    review.
+    """
+    rated = reviews.where(F.col("review_comment").isNotNull() & F.col("review_score").isin(1, 2, 4, 5)).select(
+        (F.col("review_score") <= 2).alias("low"), F.lower(fold_accents("review_comment")).alias("text"))
+    low, high = F.count_if("low"), F.count_if(~F.col("low"))
+    words = rated.select("low", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"(\p{L}+)")))).alias("word"))
+    counts = words.groupBy("word").agg(low.alias("low_reviews"), high.alias("high_reviews"))
+
+    def log_odds(n: str, total):
+        return F.log((F.col(n) + 0.5) / (total - F.col(n) + 0.5))
+
+    return counts.withColumn("log_odds", log_odds("low_reviews", rated.agg(low).scalar())
+                             - log_odds("high_reviews", rated.agg(high).scalar()))

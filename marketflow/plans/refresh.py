@@ -98,9 +98,10 @@ class Publisher:
     def pointer_dir(self) -> str:
         return f"{self.root}/_published"
 
-    def publish(self, gold_root: str, run_id: str) -> None:
+    def publish(self, gold_root: str, run_id: str, **more) -> None:
+        """Point readers to a Gold set; ``more`` is kept with the pointer."""
         name = f"{time.time_ns():020d}-{run_id}.json"
-        self.fs.write_text(f"{self.pointer_dir}/{name}", json.dumps({"gold": gold_root, "run": run_id}))
+        self.fs.write_text(f"{self.pointer_dir}/{name}", json.dumps({"gold": gold_root, "run": run_id, **more}))
 
     def current(self) -> dict | None:
         names = [n for n in self.fs.list_files(self.pointer_dir) if n.endswith(".json")]

@@ -49,6 +49,7 @@ def ingest_csv(spark: SparkSession, paths: dict[str, str],
 
 def read_raw_csv(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The nine raw extracts from ``<base_dir>/<table>.csv``, with their declared
-    types.  Only reviews hold free text, so only they need multi-line parsing.  Empty text is read as NULL."""
+    types.  Any text may hold line breaks, so no file is split between tasks: large
+    extracts should come as several files.  Empty text is read as NULL."""
     paths = {name: f"{base_dir.rstrip('/')}/{name}.csv" for name in RAW_SCHEMAS}
-    return ingest_csv(spark, paths, RAW_SCHEMAS, multiline={"order_reviews"})
+    return ingest_csv(spark, paths, RAW_SCHEMAS, multiline=set(RAW_SCHEMAS))

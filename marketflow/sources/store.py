@@ -97,6 +97,10 @@ class HadoopFS:
         finally:
             stream.close()
 
+    def delete(self, p: str) -> bool:
+        """Delete a folder that the caller's own run has made."""
+        return bool(self._fs(p).delete(self._path(p), True))
+
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 
