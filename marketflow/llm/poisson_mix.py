@@ -3,8 +3,8 @@
 Each source has a target repetition rate: the share of the mixture it should
 have, over the share it has.  Every document draws its number of copies from a
 Poisson distribution with that mean, by inverting the distribution at a number
-hashed from the document's id.  The draw needs no state and no order, so any
-task can repeat it, and the mixture is the same on every run.
+hashed from the document's id and its stored row number.  The draw needs no state
+and no order, so any task can repeat it.
 """
 
 from __future__ import annotations
@@ -66,8 +66,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *, doc
     The columns are those of ``docs`` and ``copy_no``, from 1.  A document whose
     draw is 0 is left out.  See ``repetition_rates`` for the targets.
 
-    Rows with the same id draw the same number.  Texts may be missing or empty.
-    An empty table gives an empty result; a column named ``copy_no`` is an error.
+    Every row draws for itself, also if its id is missing or repeated.  Texts may be
+    missing or empty.  An empty table gives an empty result; a column named ``copy_no``
+    is an error.
     """
     if "copy_no" in docs.columns:
         raise ValueError("column name taken by the result: copy_no")
@@ -75,24 +76,23 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *, doc
 
     def tables(batches):
         for batch in batches:
-            found = [poisson_table(r) for r in batch["_rate"]]
-            yield pd.DataFrame({"_source": batch["_source"], "_missing": batch["_missing"],
-                                "_first": [f for f, _ in found], "_chances": [c for _, c in found]})
+            found = [poisson_table(r) for r in batch["rate"]]
+            yield pd.DataFrame({"source": batch["source"], "missing": batch["missing"],
+                                "first": [f for f, _ in found], "chances": [c for _, c in found]})
 
     # Stored, so that Spark knows the size of this table of sources and broadcasts it only if it is small.
-    name = F.coalesce(F.col(source).cast("string"), F.lit(""))
-    draws = cut_lineage(rates.select(name.alias("_source"), F.col(source).isNull().alias("_missing"),
-                                     F.col("rate").alias("_rate")).mapInPandas(
-        tables, "_source string, _missing boolean, _first long, _chances array<double>"))
-    draw = uniform(seed, doc_id)
-    keyed = docs.withColumns({"_source": name, "_missing": F.col(source).isNull(), "_draw": draw})
-    copies = keyed.join(draws, ["_source", "_missing"]).withColumn(
-        "_copies", F.col("_first") + F.size(F.filter("_chances", lambda c: c <= F.col("_draw"))))
-    copies = copies.where(F.col("_copies") > 0).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy_no"))
+    name, missing = F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), F.col(source).isNull().alias("missing")
+    draws = cut_lineage(rates.select(name, missing, "rate").mapInPandas(
+        tables, "source string, missing boolean, first long, chances array<double>"))
+    # Numbers tell rows without an id, and repeated ones, apart; they are stored, so that every task sees the same.
+    rows = cut_lineage(docs.select(name, missing, F.col(doc_id).alias("id"), F.monotonically_increasing_id().alias("number"),
+                                   F.struct("*").alias("row")))
+    copies = rows.withColumn("draw", uniform(seed, "id", "number")).join(draws, ["source", "missing"]).withColumn(
+        "copies", F.col("first") + F.size(F.filter("chances", lambda c: c <= F.col("draw")))).where("copies > 0").select(
+        "row", "id", "number", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy_no"))
     # A hashed place for every copy deals them over all partitions and orders them there.
-    place = F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.col("copy_no"))
-    return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    place = F.xxhash64(F.lit(seed + 1), "id", "number", "copy_no")
+    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*", "copy_no")
 
 
 def mix_corpus(spark: SparkSession, source_dir: str) -> DataFrame:

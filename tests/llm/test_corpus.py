@@ -45,6 +45,16 @@ def test_mixture_follows_its_weights(spark):
     assert first == 0 and abs(chances[1] - 3 * 2.718281828459045 ** -2) < 1e-12
 
 
+def test_rows_draw_one_by_one_without_ids_and_when_repeated(spark):
+    rows = [(None, "same", "a", 7)] * 3000 + [(5, "same", "a", 7)] * 3000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, draw int").repartition(5)
+    mixed = mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "copy_no"]
+    for group in mixed.groupBy("doc_id", "draw").agg(F.count("*").alias("n"), F.count_if(F.col("copy_no") == 1).alias("kept")).collect():
+        assert group.draw == 7 and abs(group.n - 3000) < 300 and abs(group.kept - 3000 * (1 - 2.718281828459045 ** -1)) < 200
+    assert mix_sources(docs.limit(0)).collect() == []
+
+
 def test_packing_takes_the_tightest_bin():
     assert best_fit_decreasing([5, 7, 3, 2, 3], 10) == [1, 0, 0, 1, 1]
 
