@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marketflow.llm.tables import read_table, text_of
 
+_SPACES = " \t\x0b\x0c\r"
 #: Columns that this module adds while it works.
 _OWN = ("_row", "_lines", "_repeated", "_starts", "_ends", "_rest")
 
@@ -26,10 +27,10 @@ def _lines(text: str) -> Column:
 def line_pairs(docs: DataFrame) -> DataFrame:
     """``_id``, ``_row``, the place ``_at`` and the digest ``_pair`` of every two neighbouring lines of ``_text``."""
     n = F.size("_lines") - 1
-    digests = F.zip_with(F.slice("_lines", 1, n), F.slice("_lines", 2, n),
-                         lambda a, b: F.unhex(F.sha2(F.concat(a, F.lit("\n"), b), 256)))
+    digests = F.zip_with(F.slice("_lines", 1, n), F.slice("_lines", 2, n), lambda a, b: F.when(
+        F.trim(F.concat(a, b), F.lit(_SPACES)) != "", F.unhex(F.sha2(F.concat(a, F.lit("\n"), b), 256))))
     return docs.where(F.contains("_text", F.lit("\n"))).select("_id", "_row", _lines("_text").alias("_lines")).select(
-        "_id", "_row", F.posexplode(digests).alias("_at", "_pair"))
+        "_id", "_row", F.posexplode(digests).alias("_at", "_pair")).where("_pair IS NOT NULL")
 
 
 def drop_repeated_chunks(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -39,7 +40,9 @@ def drop_repeated_chunks(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     The result has the columns of ``docs``, with the remaining lines as the text,
     and ``n_removed``, the number of lines taken out.
 
-    Texts without a line break stay as they are, as do missing and empty ones.
+    Texts without a line break stay as they are, as do missing and empty ones, and
+    blank lines that follow each other: they part paragraphs and are no passage.
+    A missing id counts as smallest.  An empty table gives an empty result.
     Rows that repeat both id and text count as one document and are treated alike.
     A column of ``docs`` named ``n_removed`` is an error.
     """

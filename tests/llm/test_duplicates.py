@@ -106,6 +106,22 @@ def test_short_passages_go_whatever_surrounds_them(spark):
     assert [got[100 + i].n_removed for i in range(40)] == [2 + i % 5 for i in range(40)]
 
 
+def test_repeated_lines_equal_a_plain_loop(spark):
+    # Made-up texts of few different lines, some of them blank, so that many passages repeat and overlap.
+    rng = random.Random(9)
+    rows = [(i, "\n".join(rng.choice(["", " ", *"abcdefghijklmnopqrstuvwxyz"]) for _ in range(rng.randint(0, 12)))) for i in range(80)]
+    seen, rest = set(), {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            if "".join(pair).strip():
+                gone |= {k, k + 1} if pair in seen else set()
+                seen.add(pair)
+        rest[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    assert {r.doc_id: r.text for r in drop_repeated_chunks(df).collect()} == rest
+
+
 def test_near_copies_without_an_id_are_linked(spark):
     words = [f"w{i}" for i in range(80)]
     rows = [(5, " ".join(words)), (None, " ".join(words[:-1])), (None, " ".join(words[:-1])), (6, "some other text")]
