@@ -35,9 +35,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every class of near duplicates."""
-    others = similar_documents(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every class of near duplicates.
+
+    Rows are told apart by a stored number, so this also holds for documents without
+    an id and for repeated rows.  Documents without words are no duplicates and stay.
+    """
+    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    classes = similar_documents(rows.select("number", "row.text"), doc_id="number")
+    first = classes.where(F.col("component_id") == F.col("number")).select("number")
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
