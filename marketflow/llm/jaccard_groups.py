@@ -82,8 +82,8 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def shared_tokens(docs: DataFrame, common: np.ndarray, width: int, percent: int, buckets: int) -> DataFrame:
-    """``token`` and ``set_id`` for every token that comes early enough in two or more different sets."""
+def first_tokens(docs: DataFrame, common: np.ndarray, width: int, percent: int, buckets: int) -> DataFrame:
+    """The tokens that come early enough in each set, with the ``common`` ones last, packed by ``bucket`` with their sets."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def early(batches):
@@ -109,6 +109,20 @@ def shared_tokens(docs: DataFrame, common: np.ndarray, width: int, percent: int,
                 pa.array([owner[order[at[b]:at[b + 1]]].tobytes() for b in filled], pa.binary())],
                 names=["bucket", "tokens", "owners"])
 
+    return docs.mapInArrow(early, "bucket int, tokens binary, owners binary")
+
+
+def token_counts(packed: DataFrame, least: int) -> DataFrame:
+    """``token`` for every packed token that occurs more than ``least`` times."""
+    def count(table: pa.Table) -> pa.Table:
+        found, n = np.unique(np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.int64), return_counts=True)
+        return pa.table({"token": found[n > least]})
+
+    return packed.select("bucket", "tokens").groupBy("bucket").applyInArrow(count, "token long")
+
+
+def shared_tokens(packed: DataFrame) -> DataFrame:
+    """``token`` and ``set_id`` for every packed token that two or more different sets have."""
     def repeated(table: pa.Table) -> pa.Table:
         token = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.int64)
         owner = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64)
@@ -118,7 +132,6 @@ def shared_tokens(docs: DataFrame, common: np.ndarray, width: int, percent: int,
         kept = np.append(same, False) | np.append(False, same)
         return pa.table({"token": token[kept], "set_id": owner[kept]})
 
-    packed = docs.mapInArrow(early, "bucket int, tokens binary, owners binary")
     found = packed.groupBy("bucket").applyInArrow(repeated, "token long, set_id long")
     return found.distinct()
 
@@ -197,12 +210,21 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     rows = cut_lineage(profile(source, width))
     profiles = rows.where("token IS NULL")
     n_docs, n_tokens = profiles.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    # At most COMMON times the mean size of a set.
-    common = rows.where("token IS NOT NULL").groupBy("token").agg(F.sum("count").alias("n")).where(
-        F.col("n") > max(20, n_docs // COMMON)).select("token").toPandas()["token"].to_numpy(np.int64)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, n_tokens // 4_000_000)
-    matrix = cut_lineage(shared_tokens(source, np.sort(common.view(np.uint64)), width, percent, buckets))
+
+    least = max(20, n_docs // COMMON)
+
+    def values(tokens: DataFrame) -> np.ndarray:
+        # At most COMMON times the mean size of a set.
+        return tokens.toPandas()["token"].to_numpy(np.int64).view(np.uint64)
+
+    # What is common within slices is known by now.  Tokens that are rare in each slice but stand in many are
+    # counted among the first tokens of all sets; these are put in order anew with them at the end.
+    common = np.sort(values(rows.where("token IS NOT NULL").groupBy("token").agg(F.sum("count").alias("n")).where(
+        F.col("n") > least).select("token")))
+    spread = values(token_counts(first_tokens(source, common, width, percent, buckets), least))
+    matrix = cut_lineage(shared_tokens(first_tokens(source, np.union1d(common, spread), width, percent, buckets)))
 
     # Sets gather around the smallest set that shares enough tokens; large families are split into groups.
     sets = profiles.where("n > 0").groupBy("set_id").agg(
