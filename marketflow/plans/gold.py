@@ -82,8 +82,8 @@ def dim_location(silver_geolocation: DataFrame) -> DataFrame:
 
 def _party_dim(parties: DataFrame, locations: DataFrame, role: str, id_col: str,
                zip_col: str, city_col: str, state_col: str) -> DataFrame:
-    """Customer or seller dimension: own city and state cut to size, place
-    looked up by zip prefix (NULL when the zip is unknown)."""
+    """Customer or seller dimension from one row per id: own city and state cut
+    to size, place looked up by zip prefix (NULL when the zip is unknown)."""
     loc = locations.select(
         F.col("ZipCodePrefix").alias("_zip"),
         F.col("StateName").alias(f"{role}StateName"),
@@ -95,7 +95,7 @@ def _party_dim(parties: DataFrame, locations: DataFrame, role: str, id_col: str,
         cut(city_col, 50).alias(f"{role}City"),
         cut(state_col, 2).alias(f"{role}State"),
         F.col(zip_col).alias(f"{role}ZipCodePrefix"),
-    ).distinct()
+    )
     enriched = base.join(loc, base[f"{role}ZipCodePrefix"] == loc["_zip"], "left").drop("_zip")
     keyed = dense_key(enriched, f"{role}Id", f"{role}Key")
     return keyed.select(f"{role}Key", f"{role}Id", f"{role}City", f"{role}State", f"{role}StateName",
@@ -217,19 +217,9 @@ def order_level(items: DataFrame, orders: DataFrame, reviews: DataFrame, payment
     summary.  Every join here is on order_id, so the reductions (already
     hash-partitioned on order_id by their aggregation) join without another
     shuffle."""
-    o = orders.select(
-        "order_id", "customer_id", "order_purchase_timestamp",
-        *delivery_columns(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"),
-                          F.col("order_estimated_delivery_date"), F.col("order_status")),
-    )
     rv = latest_review_per_order(reviews).select("order_id", "review_score")
     pay = order_payment_summary(payments)
-    return (
-        items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-        .join(o, "order_id")
-        .join(rv, "order_id", "left")
-        .join(pay, "order_id", "left")
-    )
+    return items.join(orders, "order_id").join(rv, "order_id", "left").join(pay, "order_id", "left")
 
 
 def fact_order_items(items: DataFrame, orders: DataFrame, reviews: DataFrame, payments: DataFrame,
@@ -241,17 +231,27 @@ def fact_order_items(items: DataFrame, orders: DataFrame, reviews: DataFrame, pa
     The calendar is bounded by its date range, so it is broadcast.  The
     other dimensions are left to adaptive execution, which broadcasts them
     only when their measured size is under the broadcast threshold.
+
+    Items and orders look up their keys before they meet.  From then on a
+    row carries short numbers instead of long ids, and it is shuffled by
+    order only once.
     """
-    base = order_level(items, orders, reviews, payments)
     cal = F.broadcast(dates.select(F.col("Date").alias("_date"), F.col("DateKey").alias("OrderDateKey")))
-    joined = (
-        base
+    keyed_orders = (
+        orders
+        .join(cal, F.to_date("order_purchase_timestamp") == F.col("_date"))
         .join(customers.select(F.col("CustomerId").alias("customer_id"), "CustomerKey"), "customer_id")
+        .select("order_id", "CustomerKey", "OrderDateKey",
+                *delivery_columns(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"),
+                                  F.col("order_estimated_delivery_date"), F.col("order_status")))
+    )
+    keyed_items = (
+        items
         .join(sellers.select(F.col("SellerId").alias("seller_id"), "SellerKey"), "seller_id")
         .join(products.select(F.col("ProductId").alias("product_id"), "ProductKey"), "product_id")
-        .join(cal, F.to_date("order_purchase_timestamp") == F.col("_date"))
+        .select("order_id", "order_item_id", "SellerKey", "ProductKey", "price", "freight_value")
     )
-    return joined.select(
+    return order_level(keyed_items, keyed_orders, reviews, payments).select(
         "CustomerKey", "SellerKey", "ProductKey", "OrderDateKey",
         F.col("order_id").alias("OrderId"),
         F.col("order_item_id").cast("string").alias("OrderItemID"),

@@ -4,11 +4,15 @@ on the JVM and join only the dimensions they use."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketflow import jobs
 from marketflow.plans.snapshot import fingerprint, snapshot_warehouse
+from marketflow.plans.warehouse import Warehouse
 from marketflow.sources.raw import raw_path, read_raw
 from marketflow.sources.schemas import RAW_TABLES
+from marketflow.sources.store import HadoopFS, TableStore, work_root
+from tests.rawdata import marketplace
 
 
 def copy_tables(spark, source: str, target: str) -> None:
@@ -31,6 +35,12 @@ def test_snapshot_reused_until_an_input_changes(spark, tiny, scratch):
     assert snapshot_warehouse(spark, scratch).fact.count() == first + 1
 
 
+def test_fact_rows_meet_by_order_after_their_keys_are_found(spark):
+    plan = Warehouse(spark, marketplace(spark)).fact._jdf.queryExecution().optimizedPlan().toString()
+    outermost = [line for line in plan.splitlines() if "Join " in line][:3]
+    assert all("order_id" in line for line in outermost)
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
