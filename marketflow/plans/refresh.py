@@ -15,6 +15,7 @@ import json
 import logging
 import time
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -54,10 +55,8 @@ def read_silver(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read("silver", name) for name in SILVER_NAMES.values()}
 
 
-def build_and_store_gold(store: TableStore, warehouse: Warehouse) -> dict[str, int]:
-    """Dimensions first, then the fact from the stored dimensions, so the
-    fact's keys are exactly the stored keys; the fact is partitioned by
-    order month."""
+def build_and_store_dimensions(store: TableStore, warehouse: Warehouse) -> dict[str, int]:
+    """Build and store the five dimensions, locations before the parties that look them up."""
     def plan(w: Warehouse, name: str):
         return lambda: getattr(w, GOLD_ATTRS[name])
 
@@ -65,18 +64,29 @@ def build_and_store_gold(store: TableStore, warehouse: Warehouse) -> dict[str, i
     located = Warehouse(warehouse.spark, warehouse.raw, calendar=warehouse.calendar, silver=warehouse.silver,
                         gold={"DimLocation": store.read("gold", "DimLocation")})
     counts.update(store.write_many({n: plan(located, n) for n in ("DimCustomer", "DimSeller")}, "gold"))
-    s = warehouse.silver
+    for k, v in counts.items():
+        log.info("gold.%s: %d rows", k, v)
+    return counts
+
+
+def build_and_store_fact(store: TableStore, silver: Mapping[str, DataFrame], dimensions: TableStore) -> int:
+    """Build the fact from stored dimensions and store it, partitioned by order month."""
     fact = gold.fact_order_items(
-        s["order_items"], s["orders"], s["reviews"], s["payments"],
-        store.read("gold", "DimCustomer"), store.read("gold", "DimSeller"),
-        store.read("gold", "DimProduct"), store.read("gold", "DimDate"),
+        silver["order_items"], silver["orders"], silver["reviews"], silver["payments"],
+        *[dimensions.read("gold", name) for name in ("DimCustomer", "DimSeller", "DimProduct", "DimDate")],
     ).withColumn("OrderMonth", (F.col("OrderDateKey") / 100).cast("int"))
     # Rows of a month meet in few tasks, sized by adaptive execution, so a month gets few files.
     fact = fact.hint("rebalance", "OrderMonth")
-    counts["FactOrderItems"] = store.write(fact, "gold", "FactOrderItems", partition_by=["OrderMonth"])
-    for k, v in counts.items():
-        log.info("gold.%s: %d rows", k, v)
-    return counts
+    rows = store.write(fact, "gold", "FactOrderItems", partition_by=["OrderMonth"])
+    log.info("gold.FactOrderItems: %d rows", rows)
+    return rows
+
+
+def build_and_store_gold(store: TableStore, warehouse: Warehouse) -> dict[str, int]:
+    """Dimensions first, then the fact from the stored dimensions, so the
+    fact's keys are exactly the stored keys."""
+    counts = build_and_store_dimensions(store, warehouse)
+    return {**counts, "FactOrderItems": build_and_store_fact(store, warehouse.silver, store)}
 
 
 def stored_report(store: TableStore) -> DataFrame:

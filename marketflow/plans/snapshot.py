@@ -1,12 +1,13 @@
 """Silver and Gold built once per snapshot of the raw extracts.
 
 Analyses over a data set do not rebuild the star schema each time: the
-first one writes every Silver and Gold table to the shared work folder,
-under a fingerprint of the input files (paths, sizes and modification
-times), and later ones read those tables.  A changed input file gives a new
-fingerprint and a fresh build.  A build is written to a folder of its own,
-marked complete, then renamed into place, so a reader never sees a partial
-build; if two builds race, the first one renamed in is used.
+first one that needs a part of it (the dimensions, the cleaned sales records
+or the fact) writes that part to the shared work folder, under a fingerprint
+of the input files (paths, sizes and modification times), and later ones read
+those tables.  A changed input file gives a new fingerprint and a fresh build.
+A part is written to a folder of its own, marked complete, then renamed into
+place, so a reader never sees a partial build; if two builds race, the first
+one renamed in is used.
 """
 
 from __future__ import annotations
@@ -17,15 +18,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.plans import refresh
+from marketflow.plans import refresh, silver
 from marketflow.plans.warehouse import LazyTables, Warehouse
-from marketflow.sources.raw import raw_path, read_raw, read_raw_tables
+from marketflow.sources.raw import raw_path, read_raw
 from marketflow.sources.schemas import RAW_TABLES, SILVER_NAMES
 from marketflow.sources.store import HadoopFS, TableStore, work_root
 
 log = logging.getLogger("marketflow.snapshot")
 
 COMPLETE = "_COMPLETE"
+FACT = "FactOrderItems"
+#: Cleaned tables that are no part of the dimensions.
+RECORDS = ("orders", "order_items", "payments", "reviews")
 
 
 def fingerprint(spark: SparkSession, base_dir: str) -> str:
@@ -43,32 +47,45 @@ def fingerprint(spark: SparkSession, base_dir: str) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
-def _build(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> None:
-    store = TableStore(spark, target)
-    store.write_many(dict(Warehouse(spark, raw).silver), "silver")
-    silver = refresh.read_silver(store)
-    refresh.build_and_store_gold(store, Warehouse(spark, raw, silver=silver))
-    HadoopFS(spark).write_text(f"{target}/{COMPLETE}", "")
+class Snapshot:
+    """The stored parts of one state of the raw extracts, each built when it is first needed."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        self.spark = spark
+        self.root = f"{work_root(spark)}/marketflow/snapshots"
+        self.key = fingerprint(spark, base_dir)
+        self.raw = LazyTables(RAW_TABLES, lambda name: read_raw(spark, base_dir, name))
+        self.silver = LazyTables(SILVER_NAMES.values(), lambda name: self.part(
+            "records" if name in RECORDS else "dimensions").read("silver", name))
+        # The fact keeps its OrderMonth partition column for pruning.
+        self.gold = LazyTables(refresh.GOLD_TABLES, lambda name: self.part(
+            "fact" if name == FACT else "dimensions").read("gold", name))
+
+    def part(self, name: str) -> TableStore:
+        """The store that holds the part ``name``."""
+        fs, final = HadoopFS(self.spark), f"{self.root}/{self.key}-{name}"
+        if not fs.exists(f"{final}/{COMPLETE}"):
+            staging = f"{self.root}/_building-{uuid.uuid4().hex}"
+            self._build(name, TableStore(self.spark, staging))
+            fs.write_text(f"{staging}/{COMPLETE}", "")
+            if not fs.rename(staging, final) and not fs.exists(f"{final}/{COMPLETE}"):
+                raise RuntimeError(f"could not publish snapshot build {staging}")
+            log.info("%s built at %s", name, final)
+        return TableStore(self.spark, final)
+
+    def _build(self, name: str, store: TableStore) -> None:
+        if name == "fact":
+            refresh.build_and_store_fact(store, self.silver, self.part("dimensions"))
+            return
+        cleaned = {n: df for n, df in silver.build_silver(self.raw).items() if (n in RECORDS) == (name == "records")}
+        store.write_many(cleaned, "silver")
+        if name == "dimensions":
+            stored = LazyTables(cleaned, lambda n: store.read("silver", n))
+            refresh.build_and_store_dimensions(store, Warehouse(self.spark, self.raw, silver=stored))
 
 
 def snapshot_warehouse(spark: SparkSession, base_dir: str) -> Warehouse:
     """A Warehouse whose Silver and Gold tables are read from the snapshot
-    of ``base_dir``, building it first when needed."""
-    fs = HadoopFS(spark)
-    root = f"{work_root(spark)}/marketflow/snapshots"
-    final = f"{root}/{fingerprint(spark, base_dir)}"
-    raw = LazyTables(RAW_TABLES, lambda name: read_raw(spark, base_dir, name))
-    if not fs.exists(f"{final}/{COMPLETE}"):
-        staging = f"{root}/_building-{uuid.uuid4().hex}"
-        _build(spark, read_raw_tables(spark, base_dir), staging)
-        if not fs.rename(staging, final) and not fs.exists(f"{final}/{COMPLETE}"):
-            raise RuntimeError(f"could not publish snapshot build {staging}")
-        log.info("snapshot of %s built at %s", base_dir, final)
-    store = TableStore(spark, final)
-
-    def gold(name: str) -> DataFrame:
-        # The fact keeps its OrderMonth partition column for pruning.
-        return store.read("gold", name)
-
-    silver = LazyTables(SILVER_NAMES.values(), lambda name: store.read("silver", name))
-    return Warehouse(spark, raw, silver=silver, gold=LazyTables(refresh.GOLD_TABLES, gold))
+    of ``base_dir``; what is missing is built first."""
+    stored = Snapshot(spark, base_dir)
+    return Warehouse(spark, stored.raw, silver=stored.silver, gold=stored.gold)

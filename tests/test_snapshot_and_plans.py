@@ -35,6 +35,14 @@ def test_snapshot_reused_until_an_input_changes(spark, tiny, scratch):
     assert snapshot_warehouse(spark, scratch).fact.count() == first + 1
 
 
+def test_analysis_of_dimensions_does_not_build_the_fact(spark, scratch):
+    for name, df in marketplace(spark).items():
+        df.write.parquet(raw_path(scratch, name))
+    assert jobs.bad_coordinates_trace(spark, scratch).collect() == []
+    stored = HadoopFS(spark).list_dirs(f"{work_root(spark)}/marketflow/snapshots")
+    assert [n for n in stored if n.startswith(fingerprint(spark, scratch))] == [f"{fingerprint(spark, scratch)}-dimensions"]
+
+
 def test_fact_rows_meet_by_order_after_their_keys_are_found(spark):
     plan = Warehouse(spark, marketplace(spark)).fact._jdf.queryExecution().optimizedPlan().toString()
     outermost = [line for line in plan.splitlines() if "Join " in line][:3]
