@@ -121,6 +121,8 @@ class TableStore:
         """Replace a table and its schema; return the rows written."""
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(self.fmt)
+        # Ids are random hexadecimal text, which zstd halves and the default codec leaves as it is.
+        writer = writer.option("parquet.compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, name))

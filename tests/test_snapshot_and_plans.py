@@ -49,6 +49,13 @@ def test_fact_rows_meet_by_order_after_their_keys_are_found(spark):
     assert all("order_id" in line for line in outermost)
 
 
+def test_stored_hexadecimal_ids_take_less_space_than_their_text(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write(spark.range(0, 20000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("id")), "silver", "ids")
+    size = spark.read.format("binaryFile").load(store.path("silver", "ids")).agg(F.sum("length")).first()[0]
+    assert size < 0.7 * 64 * 20000
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
