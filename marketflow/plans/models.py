@@ -101,6 +101,8 @@ def _classifier(frame: DataFrame, numeric: list[str], categorical: list[str], la
                 model_path: str, cutoff: dt.date) -> DataFrame:
     data = frame.select("OrderId", "Date", F.col(label).cast("double").alias("label"), *categorical,
                         *_filled(numeric))
+    # Fitting and scoring read the rows several times; the joins behind them run once.
+    data = cut_lineage(data)
     feats = [c for c in data.columns if c.startswith(("f_", "m_"))] + [f"{c}_ix" for c in categorical]
     pipe = Pipeline(stages=[
         *[StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical],
@@ -152,6 +154,7 @@ def freight_value_model(w: Warehouse, model_path: str, cutoff: dt.date = CUTOFF)
                   "CustomerLatitude", "CustomerLongitude", "SellerLatitude", "SellerLongitude"]),
         F.coalesce(haversine_km(F.col("SellerLatitude"), F.col("SellerLongitude"), F.col("CustomerLatitude"),
                                 F.col("CustomerLongitude")), F.lit(MISSING)).alias("f_distance"))
+    rows = cut_lineage(rows)
     feats = [c for c in rows.columns if c.startswith(("f_", "m_"))] + ["c_state_ix", "s_state_ix"]
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="c_state", outputCol="c_state_ix", handleInvalid="keep"),

@@ -30,6 +30,22 @@ def test_low_review_model_auc_and_repeatability(spark, small, scratch):
     assert all(0.0 <= p <= 1.0 for p in a.values())
 
 
+@pytest.mark.parametrize("model", [models.low_review_model, models.freight_value_model])
+def test_fitting_reads_stored_features(small, scratch, monkeypatch, capsys, model):
+    class Planned(Exception):
+        """Ends the run before the model is fitted."""
+
+    def show(pipe, train, path):
+        train.explain()
+        raise Planned
+
+    monkeypatch.setattr(models, "fit_and_store", show)
+    with pytest.raises(Planned):
+        model(small, f"{scratch}/m")
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan
+
+
 def test_kmeans_segments_are_a_fixed_point(small):
     rfm = insights.customer_rfm(small)
     seg = models.kmeans_segments(rfm).toPandas()
