@@ -8,7 +8,10 @@ groups are opened, and their members compared exactly.
 
 The bound loses nothing: sets with a Jaccard similarity of at least t share
 t * n of their n tokens, so of the first (1 - t) * n + k tokens of each, at least
-k are common.
+k are common.  Frequent tokens come last, so a set with fewer than k of them among
+its first ones also shares a rarer token with every similar set.  Its frequent tokens
+are left out and only credited, which keeps passages that very many documents have
+from pairing them all.
 """
 
 from __future__ import annotations
@@ -83,22 +86,28 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
 
 
 def first_tokens(docs: DataFrame, common: np.ndarray, width: int, percent: int, buckets: int) -> DataFrame:
-    """The tokens that come early enough in each set, with the ``common`` ones last, packed by ``bucket`` with their sets."""
+    """The tokens that come early enough in each set, with the ``common`` ones last, packed by ``bucket`` with their
+    sets and with how many common ones (``late``) the set has among them; too few to find a similar set are left out."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def early(batches):
         last = shared.value
         for part in _sliced(batches, "_text"):
             sets = {s.tobytes(): s for s in shingle_sets(part.column("_text"), width) if len(s)}.values()
-            firsts = []
+            firsts, late = [], []
             for s in sets:
                 length = len(s) - _needed(len(s), percent) + _shared_least(len(s))
                 is_common = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s if len(last) else s < s
-                firsts.append(np.concatenate([s[~is_common], s[is_common]])[:length])
+                rare = s[~is_common][:length]
+                late.append(min(length - len(rare), int(is_common.sum())))
+                kept = late[-1] if late[-1] >= _shared_least(_needed(len(s), percent)) else 0
+                firsts.append(np.concatenate([rare, s[is_common][:kept]]))
             if not firsts:
                 continue
             token = np.concatenate(firsts)
-            owner = np.repeat(np.array([_set_id(s) for s in sets], np.int64), [len(f) for f in firsts])
+            lengths = [len(f) for f in firsts]
+            owner = np.repeat(np.array([_set_id(s) for s in sets], np.int64), lengths)
+            late = np.repeat(np.array(late, np.int32), lengths)
             bucket = (token % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             at = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -106,10 +115,11 @@ def first_tokens(docs: DataFrame, common: np.ndarray, width: int, percent: int,
             yield pa.RecordBatch.from_arrays([
                 pa.array(filled, pa.int32()),
                 pa.array([token[order[at[b]:at[b + 1]]].tobytes() for b in filled], pa.binary()),
-                pa.array([owner[order[at[b]:at[b + 1]]].tobytes() for b in filled], pa.binary())],
-                names=["bucket", "tokens", "owners"])
+                pa.array([owner[order[at[b]:at[b + 1]]].tobytes() for b in filled], pa.binary()),
+                pa.array([late[order[at[b]:at[b + 1]]].tobytes() for b in filled], pa.binary())],
+                names=["bucket", "tokens", "owners", "late"])
 
-    return docs.mapInArrow(early, "bucket int, tokens binary, owners binary")
+    return docs.mapInArrow(early, "bucket int, tokens binary, owners binary, late binary")
 
 
 def token_counts(packed: DataFrame, least: int) -> DataFrame:
@@ -122,17 +132,18 @@ def token_counts(packed: DataFrame, least: int) -> DataFrame:
 
 
 def shared_tokens(packed: DataFrame) -> DataFrame:
-    """``token`` and ``set_id`` for every packed token that two or more different sets have."""
+    """``token``, ``set_id`` and the set's ``late`` for every packed token that two or more different sets have."""
     def repeated(table: pa.Table) -> pa.Table:
         token = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.int64)
         owner = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64)
+        late = np.frombuffer(b"".join(table.column("late").to_pylist()), np.int32)
         order = np.argsort(token, kind="stable")
-        token, owner = token[order], owner[order]
+        token, owner, late = token[order], owner[order], late[order]
         same = token[1:] == token[:-1]
         kept = np.append(same, False) | np.append(False, same)
-        return pa.table({"token": token[kept], "set_id": owner[kept]})
+        return pa.table({"token": token[kept], "set_id": owner[kept], "late": late[kept]})
 
-    found = packed.groupBy("bucket").applyInArrow(repeated, "token long, set_id long")
+    found = packed.groupBy("bucket").applyInArrow(repeated, "token long, set_id long, late int")
     return found.distinct()
 
 
@@ -226,24 +237,31 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     spread = values(token_counts(first_tokens(source, common, width, percent, buckets), least))
     matrix = cut_lineage(shared_tokens(first_tokens(source, np.union1d(common, spread), width, percent, buckets)))
 
-    # Sets gather around the smallest set that shares enough tokens; large families are split into groups.
+    # Sets gather around one that shares enough tokens, best one with many common tokens, since all variants of a text
+    # share these; large families are split into groups.
     sets = profiles.where("n > 0").groupBy("set_id").agg(
         F.min("_id").alias("_id"), F.min("_row").alias("_row"), F.first("n").alias("n"))
-    leaders = matrix.groupBy("token").agg(F.min("set_id").alias("leader"))
-    near = matrix.join(leaders, "token").groupBy("set_id", "leader").agg(F.count(F.lit(1)).alias("shared"))
+    leaders = matrix.groupBy("token").agg(F.max(F.struct("late", "set_id"))["set_id"].alias("leader"))
+    near = matrix.join(leaders, "token").groupBy("set_id", "late", "leader").agg(F.count(F.lit(1)).alias("shared"))
+    # A variant with few common tokens left may have some of them from elsewhere; half are enough to place it.
+    enough = (1 + F.floor(F.col("n") / 16)) / F.when(F.col("late") > F.col("n") / 16, 2).otherwise(1)
     families = near.join(sets, "set_id").groupBy("set_id", "_row", "n").agg(F.coalesce(
-        F.min(F.when(F.col("shared") >= 1 + F.floor(F.col("n") / 16), F.col("leader"))), "set_id").alias("family"))
+        F.min(F.when(F.col("shared") >= enough, F.struct(-F.col("shared"), "leader")))["leader"], "set_id").alias("family"))
     parts = families.groupBy("family").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
     grouped = cut_lineage(families.join(parts, "family").withColumn(
         "grp", F.xxhash64("family", F.pmod("set_id", F.col("parts")))).drop("family", "parts"))
 
-    cells = matrix.join(grouped, "set_id").groupBy("token", "grp").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    # Common tokens that were left out may be shared as well.
+    credit = F.when(F.col("late") < 1 + F.floor(F.ceil(F.col("n") * percent / 100) / 16), F.col("late")).otherwise(0)
+    cells = matrix.join(grouped, "set_id").groupBy("token", "grp").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max(credit).alias("credit"))
     cells = cut_lineage(cells)
-    x, y = (cells.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("grp", "least", "most")]) for s in "xy")
+    x, y = (cells.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("grp", "least", "most", "credit")]) for s in "xy")
     # Similar sets have similar sizes, so members holding a token must come close enough to each other.
     near_sizes = (F.col("most_x") * 100 >= F.col("least_y") * percent) & (F.col("most_y") * 100 >= F.col("least_x") * percent)
     pairs = x.join(y, "token").where(F.col("grp_x") < F.col("grp_y")).where(near_sizes).groupBy("grp_x", "grp_y").agg(
-        F.count(F.lit(1)).alias("shared"), F.min(F.least("least_x", "least_y")).alias("least"))
+        (F.count(F.lit(1)) + F.max(F.greatest("credit_x", "credit_y"))).alias("shared"),
+        F.min(F.least("least_x", "least_y")).alias("least"))
     pairs = pairs.where(F.col("shared") >= 1 + F.floor(F.col("least") / 16)).select("grp_x", "grp_y")
     own = grouped.groupBy("grp").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select(
         F.col("grp").alias("grp_x"), F.lit(None).cast("long").alias("grp_y"))

@@ -6,12 +6,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from marketflow.llm.jaccard_groups import similar_documents
+from marketflow.llm.jaccard_groups import first_tokens, shared_tokens, similar_documents
 from marketflow.llm.line_chunks import drop_repeated_chunks
 from marketflow.llm.repeat_intervals import maximal_repeats, suffix_array
 from marketflow.llm.repeated_bytes import remove_repeats
+from marketflow.llm.shingles import shingle_sets
 
 
 @pytest.fixture(scope="module")
@@ -37,19 +39,53 @@ def table(spark, texts):
     return spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
 
 
-def test_jaccard_classes(table, texts):
+def plain_classes(texts):
+    """Set size and class of every text, from comparing all pairs."""
     sets = {}
     for i, t in texts.items():
         words = [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w]
         sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     label = {i: i for i in sets}
     for _ in sets:
+        before = dict(label)
         for i, a in sets.items():
             for j, b in sets.items():
                 if a and 100 * len(a & b) >= 75 * len(a | b):
                     label[i] = label[j] = min(label[i], label[j])
+        if label == before:
+            break
+    return {i: (len(s), label[i]) for i, s in sets.items()}
+
+
+def test_jaccard_classes(table, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(table).collect()}
-    assert got == {i: (len(s), label[i]) for i, s in sets.items()}
+    assert got == plain_classes(texts)
+
+
+def test_jaccard_classes_of_many_variants(spark):
+    # Made-up variants of one text, some changed so much that few or none of the others are similar.
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(150)]
+    texts = {}
+    for i in range(120):
+        words = list(base)
+        for k in rng.sample(range(150), rng.randint(1, 12)):
+            words[k] = f"x{rng.randrange(3)}" if rng.random() < 0.3 else f"y{i}-{k}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
+    expected = plain_classes(texts)
+    assert 1 < len({c for _, c in expected.values()}) < 120
+    assert got == expected
+
+
+def test_a_frequent_passage_alone_pairs_no_texts(spark):
+    # Made-up texts that share a passage, but too little of it comes early enough for them to be similar.
+    passage = " ".join(f"w{k}" for k in range(110))
+    rows = [(i, passage + "".join(f" own{i}-{k}" for k in range(40))) for i in range(30)]
+    docs = spark.createDataFrame(rows, "_id long, _text string")
+    common = shingle_sets(pa.array([passage]))[0]
+    assert shared_tokens(first_tokens(docs, common, 5, 75, 4)).isEmpty()
 
 
 def test_repeated_bytes(table, texts):
